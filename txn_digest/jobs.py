@@ -1,0 +1,94 @@
+"""Job entry points: each takes a session and the folder holding the landed
+tables (``<root>/<table>.parquet``) and returns a DataFrame.
+
+Parameters default to an example run; schedulers pass their own. Jobs that
+write tables put them in a fresh folder under the session's shared
+checkpoint folder unless given ``out``.
+"""
+
+from __future__ import annotations
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from . import config as C
+from .config import RunConfig, Schedule
+from .operators import digests as D
+from .operators import transactions as X
+from .plans import runs as R
+from .session import fresh_dir, prepare
+from .sources.tables import Tables
+
+
+def _tables(spark: SparkSession, root: str) -> Tables:
+    return Tables(prepare(spark), root)
+
+
+# --- confirmation digests -------------------------------------------------
+
+def sip_confirmation_digests(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF
+                             ) -> DataFrame:
+    """One SIP digest per (account, investor, email) for SIPs submitted in the
+    seven days up to ``as_of``."""
+    t = _tables(spark, root)
+    return D.sip_digests(t.client_master, t.sip_registrations, Schedule.single(as_of),
+                         RunConfig(as_of=as_of))
+
+
+def sip_confirmation_digests_compat(spark: SparkSession, root: str,
+                                    as_of: datetime = C.EXAMPLE_AS_OF) -> DataFrame:
+    """SIP digests grouped by (account, investor) and sent to the last item's
+    address, with blank client codes matching each other."""
+    t = _tables(spark, root)
+    return D.sip_digests(t.client_master, t.sip_registrations, Schedule.single(as_of),
+                         RunConfig(as_of=as_of, compat=True), compat=True)
+
+
+def lumpsum_confirmation_digests(spark: SparkSession, root: str,
+                                 as_of: datetime = C.EXAMPLE_AS_OF) -> DataFrame:
+    """One lump-sum digest per recipient for purchases of at least 10,000
+    traded in the week up to the run day."""
+    t = _tables(spark, root)
+    return D.lumpsum_digests(t.client_master, t.lumpsum_txns, Schedule.single(as_of),
+                             RunConfig(as_of=as_of))
+
+
+def lumpsum_confirmation_digests_compat(spark: SparkSession, root: str,
+                                        as_of: datetime = C.EXAMPLE_AS_OF) -> DataFrame:
+    """Lump-sum digests with the legacy mailer's filling, zero guard and grouping by name."""
+    t = _tables(spark, root)
+    return D.lumpsum_digests(t.client_master, t.lumpsum_txns, Schedule.single(as_of),
+                             RunConfig(as_of=as_of, compat=True), compat=True)
+
+
+def digest_items(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF) -> DataFrame:
+    """The run's SIP and lump-sum items in one shape, before grouping."""
+    t = _tables(spark, root)
+    cfg = RunConfig(as_of=as_of)
+    sched = Schedule.single(as_of)
+    sip = D.sip_items(D.sip_pairs(t.client_master, t.sip_registrations, sched, cfg.days))
+    lump = D.lumpsum_items(D.lumpsum_pairs(t.client_master, t.lumpsum_txns, sched, cfg), cfg)
+    return sip.unionByName(lump).drop("run_date")
+
+
+def weekly_outbox_run(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF,
+                      out: str | None = None) -> DataFrame:
+    """One scheduled run for every account, written to the outbox table."""
+    t = _tables(spark, root)
+    out = out or fresh_dir(spark, "outbox")
+    return R.weekly_outbox_run(t.client_master, t.sip_registrations, t.lumpsum_txns, t.accounts,
+                               out, RunConfig(as_of=as_of))
+
+
+def outbox_backfill_weekly(spark: SparkSession, root: str,
+                           first_as_of: datetime = C.EXAMPLE_FIRST_AS_OF,
+                           last_as_of: datetime = C.EXAMPLE_LAST_AS_OF,
+                           out: str | None = None, stop_after=None) -> DataFrame:
+    """Weekly runs over a date range, resumable after a stop."""
+    t = _tables(spark, root)
+    out = out or fresh_dir(spark, "outbox")
+    return R.backfill(t.client_master, t.sip_registrations, t.lumpsum_txns, t.accounts, out,
+                      Schedule(first_as_of, last_as_of), RunConfig(as_of=first_as_of),
+                      stop_after=stop_after)
