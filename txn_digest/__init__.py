@@ -2,4 +2,4 @@
 confirmation digests and related data-quality and activity reports, as Spark
 DataFrame jobs that scale with the number of accounts, clients and trades."""
 
-__all__ = ["config", "session", "jobs"]
+__all__ = ["config", "session"]

@@ -19,6 +19,7 @@ CLOSED_SIP_STATUSES = ("Cancelled", "Rejected")
 # The example run used when a caller names none: a Monday morning inside the
 # period that the sample exports cover.
 EXAMPLE_AS_OF = datetime(2024, 4, 15, 10, 30, 0)
+EXAMPLE_FILES_AS_OF = datetime(2024, 6, 20, 9, 0, 0)
 EXAMPLE_FIRST_AS_OF = datetime(2024, 1, 8, 9, 0, 0)
 EXAMPLE_LAST_AS_OF = datetime(2024, 6, 30, 9, 0, 0)
 EXAMPLE_FIRST_DAY = date(2024, 1, 1)

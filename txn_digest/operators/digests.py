@@ -41,11 +41,15 @@ def sip_pairs(clients: DataFrame, sips: DataFrame, schedule: Schedule, days: int
     return master_rows(clients, compat).join(s, ["account", "ucc"], "inner")
 
 
-def sip_items(pairs: DataFrame) -> DataFrame:
-    """SIP items in the shared item shape; items without a master name are dropped."""
+def sip_items(pairs: DataFrame, extra=()) -> DataFrame:
+    """SIP items in the shared item shape; items without a master name are dropped.
+
+    ``extra`` names pair columns to carry along, such as ``sip_reg_no``.
+    """
     return (pairs.where(F.col("investor").isNotNull())
             .select("run_date", "account", F.lit("sip").alias("family"), "investor", "email",
-                    "scheme", "start_date", F.col("installment_amt").alias("amount"), *ITEM_KEY))
+                    "scheme", "start_date", F.col("installment_amt").alias("amount"), *ITEM_KEY,
+                    *extra))
 
 
 def lumpsum_pairs(clients: DataFrame, lumpsums: DataFrame, schedule: Schedule,
@@ -72,14 +76,14 @@ def lumpsum_pairs(clients: DataFrame, lumpsums: DataFrame, schedule: Schedule,
     return m.join(t, ["account", "ucc"], "inner")
 
 
-def lumpsum_items(pairs: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
+def lumpsum_items(pairs: DataFrame, config: RunConfig = RunConfig(), extra=()) -> DataFrame:
     """Lump-sum items: valid amounts of at least the minimum, per row, with a master name."""
     amount = parse_amount_text("investment_amt")
     return (pairs.where(F.col("investor").isNotNull()
                         & (amount >= F.lit(config.minimum).cast("decimal(18,2)")))
             .select("run_date", "account", F.lit("lumpsum").alias("family"), "investor", "email",
                     "scheme", F.lit(None).cast("string").alias("start_date"),
-                    format_amount(amount).alias("amount"), *ITEM_KEY))
+                    format_amount(amount).alias("amount"), *ITEM_KEY, *extra))
 
 
 def _item_key() -> Column:
