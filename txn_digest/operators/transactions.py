@@ -90,9 +90,12 @@ def _floor_div(a: Column, b: int) -> Column:
 
 
 def _slots(lo: Column, hi: Column, n_runs: int) -> Column:
+    # greatest/least skip NULLs, so a missing time must be ruled out first.
+    known = lo.isNotNull() & hi.isNotNull()
     lo = F.greatest(lo, F.lit(0))
     hi = F.least(hi, F.lit(n_runs - 1))
-    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))
+    return F.when(known & (lo <= hi), F.sequence(lo, hi)).otherwise(
+        F.array().cast("array<long>"))
 
 
 def time_window_slots(ts: Column, schedule: Schedule, days: int) -> Column:
