@@ -64,11 +64,12 @@ def outbox_messages(digests: DataFrame, accounts: DataFrame) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_date")) -> None:
     """Write ``df`` replacing only the partitions it holds.
 
-    Rows keep the partitioning of the step that produced them (hashed by
-    recipient), so a large account's rows spread over many writer tasks; a
-    local sort lets each task write one partition's file at a time.
+    The ``rebalance`` hint shuffles rows by the partition columns so each
+    output partition is written by few tasks (few files), while AQE splits
+    a partition that is too large, such as one big account's week, over
+    several tasks and packs small ones together.
     """
-    (df.sortWithinPartitions(*partition_by)
+    (df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -111,7 +112,7 @@ def _record_runs(spark: SparkSession, out: str, run_dates) -> None:
 
 def backfill(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, accounts: DataFrame,
              out: str, schedule: Schedule, config: RunConfig = RunConfig(),
-             runs_per_job: int = 8, stop_after=None) -> DataFrame:
+             runs_per_job: int = 13, stop_after=None) -> DataFrame:
     """Write every run of ``schedule`` into the outbox, resuming after a stop.
 
     Runs already recorded as complete are skipped. Pending runs are computed
