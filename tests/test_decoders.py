@@ -66,7 +66,7 @@ def test_grid_numbers_every_line_of_every_file(spark):
          bytearray(_xlsx([(0, ["x"]), (1, ["y", "z"])]))), ("p3.csv", "B", bytearray(b""))],
         "path string, account string, content binary")
     rows = sorted((r.path, r.row_no, r.n_rows, tuple(r.cells))
-                  for r in RF.report_grid(files).collect())
+                  for r in RF.scan_report_grid(files).collect())
     assert rows == [("p1.csv", 0, 3, ("t",)), ("p1.csv", 1, 3, ("h1", "h2")),
                     ("p1.csv", 2, 3, ("1", "2")), ("p2.xlsx", 0, 2, ("x",)),
                     ("p2.xlsx", 1, 2, ("y", "z"))]

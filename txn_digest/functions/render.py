@@ -46,7 +46,8 @@ class MessageTemplate:
 DEFAULT_TEMPLATE = MessageTemplate()
 
 
-def render(template: str, fields: dict[str, Column], raw: frozenset[str] = frozenset()) -> Column:
+def render_template(template: str, fields: dict[str, Column], raw: frozenset[str] = frozenset()
+                    ) -> Column:
     """Fill ``{name}`` placeholders with escaped field values (NULL as empty text).
 
     Names in ``raw`` are inserted as they are; they must already be HTML.
@@ -65,22 +66,35 @@ def render(template: str, fields: dict[str, Column], raw: frozenset[str] = froze
     return F.concat(*parts) if parts else F.lit("")
 
 
-def render_items(items: Column, item_template: str) -> Column:
+def concat_item_lines(items: Column, item_template: str) -> Column:
     """Render every element of an ``items`` array and join the fragments in order."""
     def one(x: Column) -> Column:
-        return render(item_template, {"item_no": x["item_no"], "scheme": x["scheme"],
-                                      "start_date": x["start_date"], "amount": x["amount"]})
+        return render_template(item_template, {"item_no": x["item_no"], "scheme": x["scheme"],
+                                               "start_date": x["start_date"],
+                                               "amount": x["amount"]})
     return F.array_join(F.transform(items, one), "")
 
 
-def item_template_for(kind: Column) -> dict[str, str]:
-    return {"sip_single": SIP_SINGLE_ITEM, "sip_multi": SIP_MULTI_ITEM, "lumpsum": LUMPSUM_ITEM}
+def render_single_sip(items: Column) -> Column:
+    """The one unnumbered item of a single-SIP confirmation."""
+    return concat_item_lines(items, SIP_SINGLE_ITEM)
+
+
+def render_multi_sip(items: Column) -> Column:
+    """Numbered items of a multi-SIP confirmation."""
+    return concat_item_lines(items, SIP_MULTI_ITEM)
+
+
+def render_lumpsum(items: Column) -> Column:
+    """Numbered lump-sum items, numbered even when there is one; no date."""
+    return concat_item_lines(items, LUMPSUM_ITEM)
 
 
 def render_body(kind: Column, items: Column, fields: dict[str, Column],
                 template: MessageTemplate = DEFAULT_TEMPLATE) -> Column:
     """A whole HTML body: greeting, the kind's item list, closing and signature."""
-    item_html = (F.when(kind == "sip_single", render_items(items, SIP_SINGLE_ITEM))
-                 .when(kind == "sip_multi", render_items(items, SIP_MULTI_ITEM))
-                 .otherwise(render_items(items, LUMPSUM_ITEM)))
-    return render(template.wrap(), {**fields, "items": item_html}, raw=frozenset({"items"}))
+    item_html = (F.when(kind == "sip_single", render_single_sip(items))
+                 .when(kind == "sip_multi", render_multi_sip(items))
+                 .otherwise(render_lumpsum(items)))
+    return render_template(template.wrap(), {**fields, "items": item_html},
+                           raw=frozenset({"items"}))

@@ -104,13 +104,13 @@ def leading_rows(pairs: DataFrame) -> DataFrame:
             .withColumn("guard_hit", is_zero_amount_text("amount_text")))
 
 
-def lumpsum_items_compat(pairs: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
-    """Lump-sum items under the legacy first-row guard.
+def drop_leading_placeholder(pairs: DataFrame) -> DataFrame:
+    """Drop one copy of each run and account's first joined row when its amount
+    is the zero placeholder, flagging the account's rows with ``guard_hit``.
 
-    When an account's first joined row carries a zero amount, that one row is
-    dropped and the account's other rows skip the threshold, their amounts
-    shown as read (missing as ``0``). Otherwise every row needs a valid amount
-    of at least the minimum and is shown formatted.
+    The per-account lead row is an aggregate joined back (one row per run and
+    account, so broadcast); only the lead row's identical copies are numbered
+    by a window, never a whole account.
     """
     lead = leading_rows(pairs).select("run_date", "account", "first_key", "guard_hit")
     flagged = pairs.join(F.broadcast(lead), ["run_date", "account"], "inner")
@@ -119,9 +119,22 @@ def lumpsum_items_compat(pairs: DataFrame, config: RunConfig = RunConfig()) -> D
     twins = Window.partitionBy("run_date", "account").orderBy(*ITEM_KEY)
     head = flagged.where(is_first).withColumn("copy_no", F.row_number().over(twins))
     rows = rest.unionByName(head)
+    return (rows.where(~(F.col("guard_hit") & (F.col("copy_no") == 1)))
+            .drop("first_key", "copy_no"))
+
+
+def lumpsum_items_compat(pairs: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
+    """Lump-sum items under the legacy first-row guard.
+
+    When an account's first joined row carries a zero amount, that one row is
+    dropped and the account's other rows skip the threshold, their amounts
+    shown as read (missing as ``0``). Otherwise every row needs a valid amount
+    of at least the minimum and is shown formatted.
+    """
+    rows = drop_leading_placeholder(pairs)
     amount = parse_amount_text("investment_amt")
-    kept = F.when(F.col("guard_hit"), F.col("copy_no") > 1).otherwise(
-        F.coalesce(amount >= F.lit(config.minimum).cast("decimal(18,2)"), F.lit(False)))
+    kept = F.col("guard_hit") | F.coalesce(
+        amount >= F.lit(config.minimum).cast("decimal(18,2)"), F.lit(False))
     shown = F.when(F.col("guard_hit"), F.coalesce("investment_amt", F.lit("0"))).otherwise(
         format_amount(amount))
     return (rows.where(kept)
@@ -130,6 +143,61 @@ def lumpsum_items_compat(pairs: DataFrame, config: RunConfig = RunConfig()) -> D
                     shown.alias("amount"), *ITEM_KEY))
 
 
+def select_message_fields(pairs: DataFrame, family: str, config: RunConfig = RunConfig(),
+                          compat: bool = False) -> DataFrame:
+    """Joined rows as items of the shared shape (address, name, scheme, start
+    date and amount as shown, plus the item order key)."""
+    if family == "sip":
+        return sip_items(pairs)
+    return lumpsum_items_compat(pairs, config) if compat else lumpsum_items(pairs, config)
+
+
+def recipient_keys(by_address: bool = True) -> list[str]:
+    """A recipient: (account, investor, email), or (account, investor) by name only."""
+    return ["account", "investor"] + (["email"] if by_address else [])
+
+
+def count_by_investor(items: DataFrame, by_address: bool = True) -> DataFrame:
+    """Items per recipient and run; NULL names were dropped with the items."""
+    return (items.groupBy("run_date", *recipient_keys(by_address))
+            .agg(F.count(F.lit(1)).alias("n_items")))
+
+
+def split_by_frequency(counts: DataFrame) -> DataFrame:
+    """Mark recipients with one item ``single`` and the others ``multi``."""
+    return counts.withColumn("segment", F.when(F.col("n_items") == 1, "single")
+                             .otherwise("multi"))
+
+
+def distinct_investors(items: DataFrame, by_address: bool = True) -> DataFrame:
+    """Every recipient with at least one item; there is no more-than-one test."""
+    return items.select("run_date", *recipient_keys(by_address)).distinct()
+
+
+def collect_items(items: DataFrame, by_address: bool = True) -> DataFrame:
+    """One row per recipient and run with its items' entries in item order.
+
+    ``collect_list`` is combined map-side; ``sort_array`` on the struct, whose
+    first fields are the item order key, then fixes the order.
+    """
+    entry = F.struct(*[F.col(c) for c in ITEM_KEY], "scheme", "start_date", "amount", "email",
+                     "family")
+    return (items.groupBy("run_date", *recipient_keys(by_address))
+            .agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+
+
+def number_items(entries: Column) -> Column:
+    """Entries as ``(item_no, scheme, start_date, amount)``, numbered from 1."""
+    return F.transform(entries, lambda e, i: F.struct(
+        (i + 1).cast("long").alias("item_no"), e["scheme"].alias("scheme"),
+        e["start_date"].alias("start_date"), e["amount"].alias("amount")))
+
+
+def last_recipient(entries: Column) -> Column:
+    """The address on the last item, even when it is NULL."""
+    return F.element_at(entries, -1)["email"]
+
+
 def group_digests(items: DataFrame, by_address: bool = True,
                   template: MessageTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """One digest per recipient and run.
@@ -138,22 +206,16 @@ def group_digests(items: DataFrame, by_address: bool = True,
     email being a value of its own. Without it a recipient is ``(account,
     investor)`` and the message goes to the address of its last item.
     """
-    entry = F.struct(*[F.col(c) for c in ITEM_KEY], "scheme", "start_date", "amount", "email",
-                     "family")
-    keys = ["run_date", "account", "investor"] + (["email"] if by_address else [])
-    grouped = items.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    grouped = collect_items(items, by_address)
     entries = F.col("entries")
     n_items = F.size(entries).cast("long")
     family = F.element_at(entries, 1)["family"]
     kind = (F.when(family == "lumpsum", "lumpsum").when(n_items == 1, "sip_single")
             .otherwise("sip_multi"))
-    to_address = F.col("email") if by_address else F.element_at(entries, -1)["email"]
-    items_col = F.transform(entries, lambda e, i: F.struct(
-        (i + 1).cast("long").alias("item_no"), e["scheme"].alias("scheme"),
-        e["start_date"].alias("start_date"), e["amount"].alias("amount")))
-    out = (grouped.select("run_date", "account", "investor", to_address.alias("to_address"),
-                          n_items.alias("n_items"), kind.alias("kind"),
-                          items_col.alias("items")))
+    to_address = F.col("email") if by_address else last_recipient(entries)
+    out = grouped.select("run_date", "account", "investor", to_address.alias("to_address"),
+                         n_items.alias("n_items"), kind.alias("kind"),
+                         number_items(entries).alias("items"))
     return out.select(
         "account", "run_date", "kind", "investor", "to_address", "n_items", "items",
         render_body(F.col("kind"), F.col("items"), {"investor": F.col("investor")},
@@ -163,12 +225,28 @@ def group_digests(items: DataFrame, by_address: bool = True,
 
 def sip_digests(clients: DataFrame, sips: DataFrame, schedule: Schedule,
                 config: RunConfig = RunConfig(), compat: bool = False) -> DataFrame:
+    """SIP digests of every run in ``schedule``."""
     pairs = sip_pairs(clients, sips, schedule, config.days, compat)
-    return group_digests(sip_items(pairs), by_address=not compat)
+    return group_digests(select_message_fields(pairs, "sip"), by_address=not compat)
 
 
 def lumpsum_digests(clients: DataFrame, lumpsums: DataFrame, schedule: Schedule,
                     config: RunConfig = RunConfig(), compat: bool = False) -> DataFrame:
+    """Lump-sum digests of every run in ``schedule``."""
     pairs = lumpsum_pairs(clients, lumpsums, schedule, config, compat)
-    items = lumpsum_items_compat(pairs, config) if compat else lumpsum_items(pairs, config)
-    return group_digests(items, by_address=not compat)
+    return group_digests(select_message_fields(pairs, "lumpsum", config, compat),
+                         by_address=not compat)
+
+
+def sip_confirmations(clients: DataFrame, sips: DataFrame, as_of, compat: bool = False
+                      ) -> DataFrame:
+    """Confirmations of the SIPs submitted in the seven days up to ``as_of``."""
+    return sip_digests(clients, sips, Schedule.single(as_of),
+                       RunConfig(as_of=as_of, compat=compat), compat)
+
+
+def lumpsum_confirmations(clients: DataFrame, lumpsums: DataFrame, as_of, compat: bool = False
+                          ) -> DataFrame:
+    """Confirmations of the purchases of at least 10,000 traded in the week up to ``as_of``."""
+    return lumpsum_digests(clients, lumpsums, Schedule.single(as_of),
+                           RunConfig(as_of=as_of, compat=compat), compat)

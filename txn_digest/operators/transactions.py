@@ -20,27 +20,24 @@ LUMPSUM_TEXT_COLUMNS = ("ucc", "investor", "scheme", "txn_date", "txn_type")
 _US_PER_DAY = 86_400_000_000
 
 
-def sip_trailing_window(sips: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
-    """SIP rows submitted in ``[as_of - days, as_of]``, both ends inclusive.
-
-    The time of day counts: a date-only submission on the first day falls
-    before the window unless ``as_of`` is at midnight.
-    """
+def filter_trailing_window(df: DataFrame, col: str, as_of: datetime, days: int = 7
+                           ) -> DataFrame:
+    """Rows whose timestamp ``col`` lies in ``[as_of - days, as_of]``, both ends
+    inclusive; NULL times are out. The time of day counts: a date-only value
+    on the first day falls before the window unless ``as_of`` is at midnight."""
     start = as_of - timedelta(days=days)
-    return (sips.withColumn("submitted_at", parse_date_text("submission_date"))
-            .where(F.col("submitted_at").between(ts_lit(start), ts_lit(as_of))))
+    return df.where(F.col(col).between(ts_lit(start), ts_lit(as_of)))
 
 
-def lumpsum_from_date(lumpsums: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
-    """Lump-sum rows traded on or after ``date(as_of) - days``, with no upper bound."""
-    from_day = as_of.date() - timedelta(days=days)
-    return (lumpsums.withColumn("txn_day", parse_date_day("txn_date"))
-            .where(F.col("txn_day") >= F.lit(from_day)))
+def filter_from_date(df: DataFrame, col: str, as_of: datetime, days: int = 7) -> DataFrame:
+    """Rows whose day ``col`` is on or after ``date(as_of) - days``; no upper bound,
+    as the portal's report from-date sets none."""
+    return df.where(F.col(col) >= F.lit(as_of.date() - timedelta(days=days)))
 
 
-def purchase_type_filter(lumpsums: DataFrame, types=("Purchase (PIP)",)) -> DataFrame:
+def filter_txn_type(df: DataFrame, types=("Purchase (PIP)",)) -> DataFrame:
     """Rows whose ``txn_type`` equals one of ``types`` exactly; NULL never matches."""
-    return lumpsums.where(F.col("txn_type").isin(list(types)))
+    return df.where(F.col("txn_type").isin(list(types)))
 
 
 def fill_missing(lumpsums: DataFrame, compat: bool = False) -> DataFrame:
@@ -51,10 +48,28 @@ def fill_missing(lumpsums: DataFrame, compat: bool = False) -> DataFrame:
     return lumpsums.fillna(fills)
 
 
+def filter_min_amount(df: DataFrame, col: str, minimum=10000) -> DataFrame:
+    """Rows whose own amount ``col`` is at least ``minimum`` (per row, not per investor)."""
+    return df.where(F.col(col) >= F.lit(minimum).cast("decimal(18,2)"))
+
+
+def sip_trailing_window(sips: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
+    """SIP rows submitted in the trailing window, with ``submitted_at`` parsed."""
+    return filter_trailing_window(
+        sips.withColumn("submitted_at", parse_date_text("submission_date")), "submitted_at",
+        as_of, days)
+
+
+def lumpsum_from_date(lumpsums: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
+    """Lump-sum rows traded on or after the from-date, with ``txn_day`` parsed."""
+    return filter_from_date(lumpsums.withColumn("txn_day", parse_date_day("txn_date")),
+                            "txn_day", as_of, days)
+
+
 def min_amount(lumpsums: DataFrame, minimum=10000) -> DataFrame:
-    """Rows whose own amount text is valid and at least ``minimum`` (per row)."""
-    return (lumpsums.withColumn("amount", parse_amount_text("investment_amt"))
-            .where(F.col("amount") >= F.lit(minimum).cast("decimal(18,2)")))
+    """Lump-sum rows whose amount text is valid and at least ``minimum``, with ``amount``."""
+    return filter_min_amount(lumpsums.withColumn("amount", parse_amount_text("investment_amt")),
+                             "amount", minimum)
 
 
 def master_rows(clients: DataFrame, compat: bool = False) -> DataFrame:
@@ -65,7 +80,7 @@ def master_rows(clients: DataFrame, compat: bool = False) -> DataFrame:
                           F.col("row_no").alias("master_row"))
 
 
-def client_sip_join(clients: DataFrame, sips: DataFrame) -> DataFrame:
+def join_clients_sips(clients: DataFrame, sips: DataFrame) -> DataFrame:
     """Pairs of a master row and a SIP row with the same account and exact code."""
     s = sips.select("account", "ucc", "sip_reg_no", "scheme", "installment_amt",
                     "submission_date", "start_date",
@@ -75,7 +90,7 @@ def client_sip_join(clients: DataFrame, sips: DataFrame) -> DataFrame:
         "scheme", "installment_amt", "submission_date", "start_date", "sip_file", "sip_row")
 
 
-def client_lumpsum_join(clients: DataFrame, lumpsums: DataFrame) -> DataFrame:
+def join_clients_lumpsums(clients: DataFrame, lumpsums: DataFrame) -> DataFrame:
     """Pairs of a master row and a lump-sum row; the master's name wins."""
     t = lumpsums.select("account", "ucc", F.col("investor").alias("report_investor"),
                         "order_no", "scheme", "investment_amt", "txn_date", "txn_type",
@@ -85,6 +100,23 @@ def client_lumpsum_join(clients: DataFrame, lumpsums: DataFrame) -> DataFrame:
         "order_no", "scheme", "investment_amt", "txn_date", "txn_type", "txn_file", "txn_row")
 
 
+def semi_join_investors(rows: DataFrame, keys: DataFrame, group_key=("account", "investor")
+                        ) -> DataFrame:
+    """Rows whose recipient key appears in ``keys`` (NULL equal to NULL)."""
+    cond = [rows[c].eqNullSafe(keys[c]) for c in group_key]
+    return rows.join(keys.select(*group_key), cond, "left_semi")
+
+
+def union_accounts(frames_by_account: dict[str, DataFrame]) -> DataFrame:
+    """One table from per-account tables, tagged with their account."""
+    frames = [df.withColumn("account", F.lit(account))
+              for account, df in frames_by_account.items()]
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def _floor_div(a: Column, b: int) -> Column:
     return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
 

@@ -97,7 +97,7 @@ def outbox_backfill_weekly(spark: SparkSession, root: str,
 def _messages(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
     """The run's outbox rows, computed without writing them."""
     t = _tables(spark, root)
-    return R.outbox_messages(R.run_digests(t.client_master, t.sip_registrations, t.lumpsum_txns,
+    return R.build_envelope(R.run_digests(t.client_master, t.sip_registrations, t.lumpsum_txns,
                                            Schedule.single(as_of), RunConfig(as_of=as_of)),
                              t.accounts)
 
@@ -122,17 +122,15 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> list:
 def investor_sip_counts(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF
                         ) -> DataFrame:
     """Each recipient's SIP item count in the run, marked single or multi."""
-    counts = (_sip_items(spark, root, as_of).groupBy("account", "investor", "email")
-              .agg(F.count(F.lit(1)).alias("n_items")))
-    return counts.withColumn("segment", F.when(F.col("n_items") == 1, "single")
-                             .otherwise("multi"))
+    counts = D.count_by_investor(_sip_items(spark, root, as_of)).drop("run_date")
+    return D.split_by_frequency(counts)
 
 
 def lumpsum_investor_list(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF
                           ) -> DataFrame:
     """Every recipient with at least one qualifying lump sum, with the item count."""
-    return (_lumpsum_items(spark, root, Schedule.single(as_of))
-            .groupBy("account", "investor", "email").agg(F.count(F.lit(1)).alias("n_items")))
+    return D.count_by_investor(_lumpsum_items(spark, root, Schedule.single(as_of))).drop(
+        "run_date")
 
 
 def investor_frequency_rank(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF
@@ -294,7 +292,7 @@ def lumpsum_from_date(spark: SparkSession, root: str, as_of: datetime = C.EXAMPL
 
 def purchase_type_filter(spark: SparkSession, root: str, types=(C.PURCHASE_TYPE,)) -> DataFrame:
     """Lump-sum rows of the wanted transaction types."""
-    return X.purchase_type_filter(_tables(spark, root).lumpsum_txns, types)
+    return X.filter_txn_type(_tables(spark, root).lumpsum_txns, types)
 
 
 def lumpsum_fill_missing(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
@@ -310,13 +308,13 @@ def lumpsum_min_amount(spark: SparkSession, root: str, minimum=10000) -> DataFra
 def client_sip_join(spark: SparkSession, root: str) -> DataFrame:
     """Every SIP row paired with its client's master rows."""
     t = _tables(spark, root)
-    return X.client_sip_join(t.client_master, t.sip_registrations)
+    return X.join_clients_sips(t.client_master, t.sip_registrations)
 
 
 def client_lumpsum_join(spark: SparkSession, root: str) -> DataFrame:
     """Every lump-sum row paired with its client's master rows."""
     t = _tables(spark, root)
-    return X.client_lumpsum_join(t.client_master, t.lumpsum_txns)
+    return X.join_clients_lumpsums(t.client_master, t.lumpsum_txns)
 
 
 # --- message rendering ------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -30,12 +31,12 @@ def report_file_listing(spark: SparkSession, root: str, name_glob: str = "*.csv"
 
 def report_file_classes(spark: SparkSession, root: str) -> DataFrame:
     """Each report file's class from its path."""
-    return RF.report_file_classes(_files(spark, root))
+    return RF.classify_reports(_files(spark, root))
 
 
 def latest_report_files(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Each account's n newest report files."""
-    return RF.latest_report_files(_files(spark, root), n).select(
+    return RF.latest_files(_files(spark, root), n).select(
         "account", "path", "modified_at", "file_rank")
 
 
@@ -51,7 +52,7 @@ def report_file_choice_compat(spark: SparkSession, root: str) -> DataFrame:
 
 def report_grid_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every report file decoded into numbered lines of text cells."""
-    return RF.report_grid(_files(spark, root)).drop("header")
+    return RF.scan_report_grid(_files(spark, root)).drop("header")
 
 
 def excel_report_decoding(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +61,7 @@ def excel_report_decoding(spark: SparkSession, root: str) -> DataFrame:
     files = _files(spark, root)
     fmt = F.when(F.substring("content", 1, 4) == F.unhex(F.lit("504B0304")), "xlsx").otherwise(
         "csv")
-    grid = RF.report_grid(files.withColumn("format", fmt)).drop("header")
+    grid = RF.scan_report_grid(files.withColumn("format", fmt)).drop("header")
     formats = files.select("path", fmt.alias("format"))
     return grid.join(formats, "path", "inner")
 
@@ -93,48 +94,73 @@ def report_header_check(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.schema(bad.schema).parquet(out)
 
 
-def files_to_outbox(spark: SparkSession, files: DataFrame, accounts: DataFrame, out: str,
-                    config: RunConfig) -> DataFrame:
-    """A run's outbox straight from report files.
+@dataclass
+class ReportRun:
+    """A run's outputs from report files, as lazy DataFrames.
+
+    ``grid`` holds the chosen files' decoded lines, persisted because all
+    three report decoders read it; call :meth:`release` when written.
+    """
+
+    messages: DataFrame
+    sip_rows: DataFrame
+    lumpsum_rows: DataFrame
+    quarantined: DataFrame
+    grid: DataFrame
+
+    def release(self) -> None:
+        self.grid.unpersist()
+
+
+def run_reports(spark: SparkSession, files: DataFrame, accounts: DataFrame,
+                config: RunConfig) -> ReportRun:
+    """Report files to a run's messages for every account.
 
     Files are listed and chosen from metadata (each account's three newest
     up to ``as_of``, the newest per class), and only the chosen ones are
-    decoded, in parallel, one task per file. The decoded lines are kept for
-    the three report decoders. Files missing required headers go to
-    ``out/quarantined_files``; the joined SIP and lump-sum rows to snapshot
-    tables; the messages to ``out/outbox``. Returns the run's outbox rows.
+    decoded, in parallel, one task per file. Decoded rows stand in for the
+    landed tables (``source_file`` = path, ``row_no`` = line); a lump-sum
+    file without a ``Transaction Type`` column passes the type test.
     """
-    as_of = config.as_of
     meta = files.select("path", "account", "modified_at").where(
-        F.col("modified_at") <= ts_lit(as_of))
+        F.col("modified_at") <= ts_lit(config.as_of))
     chosen = RF.report_file_choice(meta, 3, newest=True).select("path")
     # At most three paths per account, so the list is bounded by the accounts
     # table; as a literal filter it reaches the scan and skips other files' bytes.
     paths = [r.path for r in chosen.collect()]
     picked = files.where(F.col("path").isin(paths))
     grid = RF.classified_grid(picked).persist(StorageLevel.MEMORY_AND_DISK)
+    clients = (RF.decode_report(grid, CLIENT_MASTER_LAYOUT)
+               .withColumnRenamed("path", "source_file"))
+    sips = (RF.decode_report(grid, SIP_LAYOUT).withColumnRenamed("path", "source_file")
+            .withColumn("sip_reg_no", F.lit(None).cast("long")))
+    lumpsums = (RF.decode_report(grid, LUMPSUM_LAYOUT).withColumnRenamed("path", "source_file")
+                .withColumn("order_no", F.lit(None).cast("long")))
+    schedule = Schedule.single(config.as_of)
+    sip_rows = D.sip_pairs(clients, sips, schedule, config.days).withColumnsRenamed(
+        {"txn_file": "sip_file", "txn_row": "sip_row"})
+    lumpsum_rows = D.lumpsum_pairs(clients, lumpsums, schedule, config).withColumns({
+        "investment_amt": parse_amount_text("investment_amt"), "txn_date": F.col("txn_day")})
+    messages = R.build_envelope(R.run_digests(clients, sips, lumpsums, schedule, config),
+                                accounts)
+    return ReportRun(messages, sip_rows, lumpsum_rows, RF.report_header_check(picked), grid)
+
+
+def files_to_outbox(spark: SparkSession, files: DataFrame, accounts: DataFrame, out: str,
+                    config: RunConfig) -> DataFrame:
+    """Run :func:`run_reports` and write its outputs under ``out``: files
+    missing required headers to ``quarantined_files``, the joined rows to
+    ``sip_snapshot`` and ``lumpsum_snapshot``, the messages to ``outbox``.
+    Returns the run's outbox rows as written."""
+    run = run_reports(spark, files, accounts, config)
     try:
-        RF.report_header_check(picked).write.mode("overwrite").parquet(
-            out + "/quarantined_files")
-        clients = (RF.decode_report(grid, CLIENT_MASTER_LAYOUT)
-                   .withColumnRenamed("path", "source_file"))
-        sips = (RF.decode_report(grid, SIP_LAYOUT).withColumnRenamed("path", "source_file")
-                .withColumn("sip_reg_no", F.lit(None).cast("long")))
-        lumpsums = (RF.decode_report(grid, LUMPSUM_LAYOUT)
-                    .withColumnRenamed("path", "source_file")
-                    .withColumn("order_no", F.lit(None).cast("long")))
-        schedule = Schedule.single(as_of)
-        sip_pairs = D.sip_pairs(clients, sips, schedule, config.days)
-        write_snapshot(sip_pairs.withColumnsRenamed({"txn_file": "sip_file", "txn_row": "sip_row"}),
-                       out + "/sip_snapshot", SIP_SNAPSHOT_SCHEMA)
-        lump_pairs = D.lumpsum_pairs(clients, lumpsums, schedule, config)
-        write_snapshot(lump_pairs.withColumns({
-            "investment_amt": parse_amount_text("investment_amt"),
-            "txn_date": F.col("txn_day")}), out + "/lumpsum_snapshot", LUMPSUM_SNAPSHOT_SCHEMA)
-        result = R.weekly_outbox_run(clients, sips, lumpsums, accounts, out + "/outbox", config)
+        run.quarantined.write.mode("overwrite").parquet(out + "/quarantined_files")
+        write_snapshot(run.sip_rows, out + "/sip_snapshot", SIP_SNAPSHOT_SCHEMA)
+        write_snapshot(run.lumpsum_rows, out + "/lumpsum_snapshot", LUMPSUM_SNAPSHOT_SCHEMA)
+        R.write_outbox(run.messages, out + "/outbox")
     finally:
-        grid.unpersist()
-    return result
+        run.release()
+    return R.read_outbox(spark, out + "/outbox", [config.run_date])
 
 
 def report_files_to_outbox(spark: SparkSession, root: str,

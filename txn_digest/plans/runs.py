@@ -37,15 +37,22 @@ OUTBOX_COLUMNS = tuple(f.name for f in OUTBOX_SCHEMA.fields)
 COMPLETED_RUNS = "_completed_runs"
 
 
+def union_messages(*digests: DataFrame) -> DataFrame:
+    """All kinds of digests in one table; a recipient of two kinds gets two."""
+    out = digests[0]
+    for d in digests[1:]:
+        out = out.unionByName(d)
+    return out
+
+
 def run_digests(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, schedule: Schedule,
                 config: RunConfig = RunConfig()) -> DataFrame:
-    """SIP and lump-sum digests of every run in ``schedule``; a recipient with
-    both kinds gets two digests."""
-    return sip_digests(clients, sips, schedule, config).unionByName(
-        lumpsum_digests(clients, lumpsums, schedule, config))
+    """SIP and lump-sum digests of every run in ``schedule``."""
+    return union_messages(sip_digests(clients, sips, schedule, config),
+                          lumpsum_digests(clients, lumpsums, schedule, config))
 
 
-def outbox_messages(digests: DataFrame, accounts: DataFrame) -> DataFrame:
+def build_envelope(digests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Wrap digests as messages from their account's sender address.
 
     ``accounts`` has one row per distributor and does not grow with the
@@ -74,6 +81,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_da
      .partitionBy(*partition_by).parquet(path))
 
 
+def write_outbox(messages: DataFrame, path: str) -> None:
+    """Write messages into the outbox at ``path``, replacing only the
+    (account, run_date) partitions they hold."""
+    write_partitioned(messages.select(*OUTBOX_COLUMNS), path)
+
+
 def read_outbox(spark: SparkSession, path: str, run_dates=None) -> DataFrame:
     """Read the outbox with its declared schema, optionally only some runs."""
     df = spark.read.schema(OUTBOX_SCHEMA).parquet(path)
@@ -87,8 +100,8 @@ def weekly_outbox_run(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame,
     """One run: compute its messages, write them into the outbox at ``out`` and
     return the run's rows as written."""
     schedule = Schedule.single(config.as_of)
-    messages = outbox_messages(run_digests(clients, sips, lumpsums, schedule, config), accounts)
-    write_partitioned(messages, out)
+    messages = build_envelope(run_digests(clients, sips, lumpsums, schedule, config), accounts)
+    write_outbox(messages, out)
     return read_outbox(accounts.sparkSession, out, [config.run_date])
 
 
@@ -134,7 +147,7 @@ def backfill(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, accounts:
         if stop_after is not None and i >= stop_after:
             break
         part = Schedule(schedule.as_of(batch[0]), schedule.as_of(batch[-1]), schedule.every_days)
-        messages = outbox_messages(run_digests(clients, sips, lumpsums, part, config), accounts)
-        write_partitioned(messages, out)
+        messages = build_envelope(run_digests(clients, sips, lumpsums, part, config), accounts)
+        write_outbox(messages, out)
         _record_runs(spark, out, [schedule.as_of(k).date() for k in batch])
     return read_outbox(spark, out, schedule.run_dates())

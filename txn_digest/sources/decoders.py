@@ -151,9 +151,10 @@ def decode_any(content: bytes) -> Lines:
     return decode_xlsx(content) if is_xlsx(content) else decode_csv(content)
 
 
-def decode_files(with_header: bool):
+def decode_files(with_header: bool, decoder=decode_any):
     """A ``mapInPandas`` function from file rows ``(path, account, content,
-    header_line)`` to their lines; each file is decoded whole, in one task.
+    header_line)`` to their lines; each file is decoded whole, in one task,
+    by ``decoder`` (bytes to lines).
 
     With ``with_header`` every line also carries the cells of the file's
     ``header_line``-th line (NULL when the file is shorter).
@@ -161,7 +162,7 @@ def decode_files(with_header: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rec in batch.itertuples(index=False):
-                lines = decode_any(bytes(rec.content) if rec.content is not None else b"")
+                lines = decoder(bytes(rec.content) if rec.content is not None else b"")
                 if not lines:
                     continue
                 header = None

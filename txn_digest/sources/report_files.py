@@ -4,9 +4,10 @@ Files are rows of ``(path, account, modified_at, length, content)``, either
 the landed ``report_files`` table or a folder read with Spark's
 ``binaryFile`` source. Listing, ranking and classifying touch metadata only
 (Parquet prunes ``content``). Decoding runs once per file inside a
-``mapInPandas`` task, which also hands every line the header cells of its
-report class, so canonical columns are then picked by header text in the
-JVM without joining lines back to their headers.
+``mapInPandas`` task (Arrow batches are capped by
+``spark.sql.execution.arrow.maxBytesPerBatch``), which also hands every line
+the header cells of its report class, so canonical columns are then picked
+by header text in the JVM without joining lines back to their headers.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from ..config import DEFAULT_REPORT, LAYOUTS, REPORT_MARKERS, ReportLayout
 from ..functions.text import file_name, glob_to_regex, normalize_path
 from ..operators.ranking import top_k_within
-from .decoders import decode_files
+from .decoders import decode_any, decode_files
 
 GRID_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -30,11 +31,13 @@ GRID_SCHEMA = T.StructType([
 ])
 
 
-def list_report_folder(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
-    """Files under ``folder`` (``account=<id>`` sub-folders become a column)
-    as report-file rows; contents are read only if a later step selects them."""
-    df = (spark.read.format("binaryFile").option("pathGlobFilter", name_glob)
-          .option("recursiveFileLookup", "false").load(folder))
+def list_report_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """Files under ``root`` whose name matches ``glob``, as report-file rows.
+
+    ``account=<id>`` sub-folders become the ``account`` column. Contents are
+    read only if a later step selects them.
+    """
+    df = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(root)
     account = F.col("account") if "account" in df.columns else F.lit(None).cast("string")
     return df.select("path", account.alias("account"),
                      F.col("modificationTime").alias("modified_at"), "length", "content")
@@ -46,52 +49,58 @@ def report_file_listing(files: DataFrame, name_glob: str = "*.csv") -> DataFrame
             .where(file_name("path").rlike(glob_to_regex(name_glob))))
 
 
-def classify(path: Column) -> Column:
-    """Report class from the path: the first marker it contains, else SIP."""
+def classify(path: Column, rules=REPORT_MARKERS, default: str = DEFAULT_REPORT) -> Column:
+    """Report class from the path: the class of the first marker it contains
+    (case-sensitive, backslashes read as slashes), else ``default``."""
     p = normalize_path(path)
     out = None
-    for marker, report in REPORT_MARKERS:
+    for marker, report in rules:
         out = (F.when(p.contains(marker), report) if out is None
                else out.when(p.contains(marker), report))
-    return out.otherwise(DEFAULT_REPORT)
+    return out.otherwise(default) if out is not None else F.lit(default)
 
 
-def report_file_classes(files: DataFrame) -> DataFrame:
-    return files.select("path", "account", classify(F.col("path")).alias("report"))
+def classify_reports(files: DataFrame, rules=REPORT_MARKERS, default: str = DEFAULT_REPORT
+                     ) -> DataFrame:
+    """Each file's path, account and report class."""
+    return files.select("path", "account", classify(F.col("path"), rules, default).alias("report"))
 
 
-def latest_report_files(files: DataFrame, n: int = 3) -> DataFrame:
-    """Each account's ``n`` newest files (ties to the smaller path)."""
+def latest_files(files: DataFrame, n: int = 3) -> DataFrame:
+    """Each account's ``n`` newest files (ties to the smaller path), with their rank."""
     meta = files.select("account", "path", "modified_at")
     return top_k_within(meta, ["account"], [F.col("modified_at").desc(), F.col("path").asc()],
                         n, "file_rank")
 
 
-def report_file_choice(files: DataFrame, n: int = 3, newest: bool = True) -> DataFrame:
-    """One file per account and class among the account's ``n`` newest.
-
-    ``newest`` keeps the newest file of a class; otherwise the oldest wins,
-    as when later matches overwrite earlier ones in a newest-first scan.
-    """
-    latest = latest_report_files(files, n).withColumn("report", classify(F.col("path")))
+def one_file_per_report(files: DataFrame, newest: bool = True) -> DataFrame:
+    """One file per account and class: the newest (``newest``) or the oldest,
+    ties to the larger or smaller path."""
     order = F.struct("modified_at", "path")
     pick = F.max if newest else F.min
-    chosen = latest.groupBy("account", "report").agg(pick(order).alias("f"))
+    chosen = (files.withColumn("report", classify(F.col("path")))
+              .groupBy("account", "report").agg(pick(order).alias("f")))
     return chosen.select("account", "report", F.col("f.path").alias("path"),
                          F.col("f.modified_at").alias("modified_at"))
 
 
-def report_grid(files: DataFrame, header_line: Column | None = None) -> DataFrame:
+def report_file_choice(files: DataFrame, n: int = 3, newest: bool = True) -> DataFrame:
+    """One file per account and class among the account's ``n`` newest."""
+    return one_file_per_report(latest_files(files, n), newest)
+
+
+def scan_report_grid(files: DataFrame, decoder=decode_any, header_line: Column | None = None
+                     ) -> DataFrame:
     """Every file decoded into ``(path, account, row_no, n_rows, cells, header)``.
 
-    Each file is decoded whole by one task; files spread over tasks.
-    ``header_line`` (a column over ``files``) names the line whose cells
-    become every line's ``header``; without it ``header`` is NULL. Empty
-    files give no lines.
+    Each file is decoded whole by one task with ``decoder`` (bytes to lines);
+    files spread over tasks. ``header_line`` (a column over ``files``) names
+    the line whose cells become every line's ``header``; without it
+    ``header`` is NULL. Empty files give no lines.
     """
     hl = header_line if header_line is not None else F.lit(None).cast("int")
     src = files.select("path", "account", "content", hl.cast("int").alias("header_line"))
-    return src.mapInPandas(decode_files(header_line is not None), GRID_SCHEMA)
+    return src.mapInPandas(decode_files(header_line is not None, decoder), GRID_SCHEMA)
 
 
 def header_line_of(report: Column) -> Column:
@@ -102,10 +111,10 @@ def header_line_of(report: Column) -> Column:
     return out
 
 
-def classified_grid(files: DataFrame) -> DataFrame:
+def classified_grid(files: DataFrame, decoder=decode_any) -> DataFrame:
     """Decoded lines of every file with its class and its class's header cells."""
     f = files.withColumn("report", classify(F.col("path")))
-    grid = report_grid(f, header_line_of(F.col("report")))
+    grid = scan_report_grid(f, decoder, header_line_of(F.col("report")))
     return grid.withColumn("report", classify(F.col("path")))
 
 
@@ -114,7 +123,10 @@ def _position(header: Column, name: str) -> Column:
 
 
 def cell_by_header(name: str) -> Column:
-    """The line's cell under header ``name``; NULL when absent or blank."""
+    """The line's cell under header ``name``; NULL when absent or blank.
+
+    ``try_element_at`` and a zero-position guard keep blank, repeated or
+    missing header cells from raising."""
     pos = _position(F.col("header"), name)
     value = F.when(pos > 0, F.try_element_at(F.col("cells"), pos))
     return F.when(F.trim(value) != "", value)
@@ -127,22 +139,49 @@ def has_headers(names) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def skip_preamble(grid: DataFrame, header_line: int) -> DataFrame:
+    """Drop the title lines and the header line itself."""
+    return grid.where(F.col("row_no") > header_line)
+
+
+def trim_footer(grid: DataFrame, n: int) -> DataFrame:
+    """Drop each file's last ``n`` lines."""
+    return grid.where(F.col("row_no") < F.col("n_rows") - n)
+
+
+def drop_rows_at(grid: DataFrame, positions) -> DataFrame:
+    """Drop fixed line positions of every file."""
+    return grid.where(~F.col("row_no").isin(list(positions))) if positions else grid
+
+
+def promote_header(grid: DataFrame, columns, required=(), extra=()) -> DataFrame:
+    """Cells picked by header text: one column per ``(header, name)`` pair,
+    named by the header, keeping only files whose header holds every
+    ``required`` name. ``extra`` columns are carried along."""
+    g = grid.where(has_headers(required)) if required else grid
+    return g.select("account", "path", "row_no",
+                    *[cell_by_header(header).alias(header) for header, _ in columns], *extra)
+
+
+def rename_columns(df: DataFrame, mapping) -> DataFrame:
+    """Portal header names to canonical column names."""
+    return df.withColumnsRenamed(dict(mapping))
+
+
 def decode_report(grid: DataFrame, layout: ReportLayout) -> DataFrame:
     """Data lines of one class's files as canonical text columns.
 
     Data lines run from the line after the header to the last line before
-    the footer; files lacking a required header give no rows.
+    the footer; files lacking a required header give no rows. Lump-sum rows
+    also tell whether their file listed a ``Transaction Type`` column.
     """
-    g = grid.where((F.col("report") == layout.report) & has_headers(layout.required))
-    line = F.col("row_no")
-    keep = (line > layout.header_line) & (line < F.col("n_rows") - layout.footer_lines)
-    if layout.dropped_lines:
-        keep = keep & ~line.isin(list(layout.dropped_lines))
-    cols = [cell_by_header(header).alias(name) for header, name in layout.columns]
-    extra = []
-    if layout.report == "lumpsum":
-        extra = [has_headers(["Transaction Type"]).alias("type_listed")]
-    return g.where(keep).select("account", "path", "row_no", *cols, *extra)
+    g = grid.where(F.col("report") == layout.report)
+    g = drop_rows_at(trim_footer(skip_preamble(g, layout.header_line), layout.footer_lines),
+                     layout.dropped_lines)
+    extra = ([has_headers(["Transaction Type"]).alias("type_listed")]
+             if layout.report == "lumpsum" else [])
+    return rename_columns(promote_header(g, layout.columns, layout.required, extra),
+                          layout.columns)
 
 
 def report_header_check(files: DataFrame) -> DataFrame:
@@ -151,7 +190,7 @@ def report_header_check(files: DataFrame) -> DataFrame:
     Only the header line of each file is kept after decoding; an empty file
     or one too short to hold its header line lacks every required header.
     """
-    classes = files.select("path", "account", classify(F.col("path")).alias("report"))
+    classes = classify_reports(files)
     headers = (classified_grid(files).where(F.col("row_no") == 0)
                .select("path", "header"))
     out = classes.join(headers, "path", "left")
