@@ -104,3 +104,22 @@ def test_compat_grouping_sends_namesakes_one_message(spark):
     bo = [r for r in compat.collect() if r.investor == "Bo Example"]
     assert len(bo) == 1 and bo[0].kind == "sip_multi" and bo[0].to_address == "bo2@example.com"
     assert [i.scheme for i in bo[0].items] == ["Gamma", "Beta"]
+
+
+def test_export_health_names_missing_and_broken_exports(spark):
+    from txn_digest.plans.reports import export_health
+    broken = spark.createDataFrame(
+        [("file:/landing/A2/ActiveTrading.csv", "A2", datetime(2024, 3, 15, 9, 0), 3,
+          bytearray(b"t\nClient Code (UCC),Investor\nU1,Ann\n")),
+         ("file:/landing/A2/Lumpsum_Report.csv", "A2", datetime(2024, 3, 15, 9, 1), 0,
+          bytearray(b""))], FILES)
+    files = _files(spark).unionByName(broken)
+    got = {(r.account, r.report): (r.status, r.n_data_lines, list(r.missing))
+           for r in export_health(files, accounts(spark, ["A1", "A2", "A3"]), AS_OF).collect()}
+    assert got[("A1", "client_master")] == ("ok", 5, [])
+    assert got[("A1", "sip")] == ("ok", 6, [])
+    assert got[("A1", "lumpsum")] == ("ok", 4, [])
+    assert got[("A2", "client_master")] == ("missing_columns", 0, ["E-Mail ID"])
+    assert got[("A2", "lumpsum")][0] == "empty"
+    assert got[("A2", "sip")][0] == "no_file"
+    assert got[("A3", "sip")][0] == "no_file"

@@ -21,6 +21,7 @@ from ..config import RunConfig, Schedule
 from ..functions.render import DEFAULT_TEMPLATE, MessageTemplate, render_body
 from ..functions.text import (format_amount, is_good_email, is_zero_amount_text,
                               parse_amount_text, parse_date_day, parse_date_text)
+from ..session import shared_dir
 from .transactions import day_window_slots, master_rows, time_window_slots, with_runs
 
 ITEM_KEY = ("master_file", "master_row", "txn_file", "txn_row")
@@ -112,6 +113,10 @@ def drop_leading_placeholder(pairs: DataFrame) -> DataFrame:
     account, so broadcast); only the lead row's identical copies are numbered
     by a window, never a whole account.
     """
+    shared_dir(pairs.sparkSession)
+    # Three branches read the pairs; the run's pairs (one week, one type) are
+    # written once to the shared folder instead of scanning the table three times.
+    pairs = pairs.checkpoint(eager=True)
     lead = leading_rows(pairs).select("run_date", "account", "first_key", "guard_hit")
     flagged = pairs.join(F.broadcast(lead), ["run_date", "account"], "inner")
     is_first = _item_key() == F.col("first_key")

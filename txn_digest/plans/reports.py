@@ -61,9 +61,7 @@ def excel_report_decoding(spark: SparkSession, root: str) -> DataFrame:
     files = _files(spark, root)
     fmt = F.when(F.substring("content", 1, 4) == F.unhex(F.lit("504B0304")), "xlsx").otherwise(
         "csv")
-    grid = RF.scan_report_grid(files.withColumn("format", fmt)).drop("header")
-    formats = files.select("path", fmt.alias("format"))
-    return grid.join(formats, "path", "inner")
+    return RF.scan_report_grid(files.withColumn("format", fmt), keep=("format",)).drop("header")
 
 
 def decoded_client_master(spark: SparkSession, root: str) -> DataFrame:
@@ -172,3 +170,50 @@ def report_files_to_outbox(spark: SparkSession, root: str,
     accounts = read_table(spark, root, "accounts")
     return files_to_outbox(spark, files, accounts, out or fresh_dir(spark, "files_run"),
                            RunConfig(as_of=as_of))
+
+
+def export_health(files: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
+    """Per account and report class, the export a run would use and its state.
+
+    One row per account of ``accounts`` and class: the chosen path and time
+    (NULL when the three newest files up to ``as_of`` hold none of that
+    class), the number of data lines, the required headers it lacks, and a
+    status: ``no_file``, ``empty``, ``missing_columns`` or ``ok``. The
+    scaffold of classes is exploded per account, not cross-joined.
+    """
+    meta = files.select("path", "account", "modified_at").where(
+        F.col("modified_at") <= ts_lit(as_of))
+    chosen = RF.report_file_choice(meta, 3, newest=True)
+    paths = [r.path for r in chosen.select("path").collect()]
+    picked = files.where(F.col("path").isin(paths))
+    heads = (RF.classified_grid(picked).where(F.col("row_no") == 0)
+             .select("path", "n_rows"))
+    missing = RF.report_header_check(picked).select("path", "missing")
+    classes = F.array(*[F.lit(layout.report) for layout in (CLIENT_MASTER_LAYOUT, SIP_LAYOUT,
+                                                             LUMPSUM_LAYOUT)])
+    scaffold = accounts.select("account", F.explode(classes).alias("report"))
+    data_lines = None
+    for layout in (CLIENT_MASTER_LAYOUT, SIP_LAYOUT, LUMPSUM_LAYOUT):
+        n = F.greatest(F.col("n_rows") - layout.header_line - 1 - layout.footer_lines, F.lit(0))
+        data_lines = (F.when(F.col("report") == layout.report, n) if data_lines is None
+                      else data_lines.when(F.col("report") == layout.report, n))
+    out = (scaffold.join(chosen, ["account", "report"], "left")
+           .join(heads, "path", "left").join(missing, "path", "left"))
+    status = (F.when(F.col("path").isNull(), "no_file")
+              .when(F.col("n_rows").isNull(), "empty")
+              .when(F.col("missing").isNotNull(), "missing_columns")
+              .otherwise("ok"))
+    return out.select(
+        "account", "report", "path", "modified_at",
+        F.when(F.col("missing").isNull(), F.coalesce(data_lines, F.lit(0)))
+        .otherwise(F.lit(0)).cast("long").alias("n_data_lines"),
+        F.coalesce("missing", F.array().cast("array<string>")).alias("missing"),
+        status.alias("status"))
+
+
+def account_export_health(spark: SparkSession, root: str,
+                          as_of: datetime = C.EXAMPLE_FILES_AS_OF) -> DataFrame:
+    """Which export each account's run would use per class, and whether it is usable."""
+    prepare(spark)
+    files = as_timestamps(spark.read.parquet(table_path(root, "report_files")))
+    return export_health(files, read_table(spark, root, "accounts"), as_of)

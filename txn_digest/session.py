@@ -11,7 +11,10 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "txn_digest",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC wall-clock, AQE on."""
+    """A session configured the way the jobs expect: UTC wall-clock, AQE with
+    skew-join splitting, dynamic partition overwrite, and runtime bloom
+    filters, which pre-filter a large join side (the client master) by the
+    keys of a selective one (a week of transactions) before the shuffle."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -21,6 +24,7 @@ def build_session(master: str | None = None, app_name: str = "txn_digest",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+               .config("spark.sql.optimizer.runtime.bloomFilter.enabled", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

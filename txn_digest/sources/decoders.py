@@ -151,13 +151,14 @@ def decode_any(content: bytes) -> Lines:
     return decode_xlsx(content) if is_xlsx(content) else decode_csv(content)
 
 
-def decode_files(with_header: bool, decoder=decode_any):
+def decode_files(with_header: bool, decoder=decode_any, keep=()):
     """A ``mapInPandas`` function from file rows ``(path, account, content,
     header_line)`` to their lines; each file is decoded whole, in one task,
     by ``decoder`` (bytes to lines).
 
     With ``with_header`` every line also carries the cells of the file's
-    ``header_line``-th line (NULL when the file is shorter).
+    ``header_line``-th line (NULL when the file is shorter); columns named in
+    ``keep`` are copied from the file onto each of its lines.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -170,7 +171,10 @@ def decode_files(with_header: bool, decoder=decode_any):
                     k = int(rec.header_line)
                     header = lines[k] if 0 <= k < len(lines) else None
                 n = len(lines)
-                yield pd.DataFrame({"path": rec.path, "account": rec.account,
+                out = pd.DataFrame({"path": rec.path, "account": rec.account,
                                     "row_no": range(n), "n_rows": n, "cells": lines,
                                     "header": [header] * n})
+                for name in keep:
+                    out[name] = getattr(rec, name)
+                yield out
     return run

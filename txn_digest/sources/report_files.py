@@ -89,18 +89,21 @@ def report_file_choice(files: DataFrame, n: int = 3, newest: bool = True) -> Dat
     return one_file_per_report(latest_files(files, n), newest)
 
 
-def scan_report_grid(files: DataFrame, decoder=decode_any, header_line: Column | None = None
-                     ) -> DataFrame:
+def scan_report_grid(files: DataFrame, decoder=decode_any, header_line: Column | None = None,
+                     keep=()) -> DataFrame:
     """Every file decoded into ``(path, account, row_no, n_rows, cells, header)``.
 
     Each file is decoded whole by one task with ``decoder`` (bytes to lines);
     files spread over tasks. ``header_line`` (a column over ``files``) names
     the line whose cells become every line's ``header``; without it
-    ``header`` is NULL. Empty files give no lines.
+    ``header`` is NULL. Columns named in ``keep`` are copied from each file
+    onto its lines. Empty files give no lines.
     """
     hl = header_line if header_line is not None else F.lit(None).cast("int")
-    src = files.select("path", "account", "content", hl.cast("int").alias("header_line"))
-    return src.mapInPandas(decode_files(header_line is not None, decoder), GRID_SCHEMA)
+    src = files.select("path", "account", "content", hl.cast("int").alias("header_line"),
+                       *keep)
+    schema = T.StructType(GRID_SCHEMA.fields + [src.schema[name] for name in keep])
+    return src.mapInPandas(decode_files(header_line is not None, decoder, tuple(keep)), schema)
 
 
 def header_line_of(report: Column) -> Column:
