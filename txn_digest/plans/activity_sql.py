@@ -118,3 +118,22 @@ HEAVY_HITTER_SCHEMES = f"""
 SELECT scheme_key, count(*) AS est_rows
 FROM (SELECT {S.scheme_key('scheme')} AS scheme_key FROM lumpsum_txns)
 GROUP BY scheme_key HAVING count(*) > 0.01 * (SELECT count(*) FROM lumpsum_txns)"""
+
+LUMPSUM_STREAM_ALERTS = f"""
+SELECT order_no, arg_min(account, (exported_at, source_file, row_no)) AS account,
+       arg_min_null(ucc, (exported_at, source_file, row_no)) AS ucc,
+       arg_min(scheme, (exported_at, source_file, row_no)) AS scheme,
+       arg_min(amount, (exported_at, source_file, row_no)) AS amount,
+       arg_min_null(txn_day, (exported_at, source_file, row_no)) AS txn_day,
+       min(exported_at) AS exported_at
+FROM (SELECT *, {S.amount_text('investment_amt')} AS amount, {S.date_day('txn_date')} AS txn_day
+      FROM lumpsum_txns)
+WHERE txn_type = 'Purchase (PIP)' AND amount >= 10000
+GROUP BY order_no"""
+
+SIP_DAILY_COUNTS_STREAM = f"""
+SELECT account, CAST(s AS DATE) AS day, count(*) AS n_rows,
+       count(DISTINCT sip_reg_no) AS n_registrations
+FROM (SELECT *, {S.date_text('submission_date')} AS s FROM sip_registrations)
+WHERE s IS NOT NULL AND exported_at <= s + INTERVAL 7 DAY
+GROUP BY ALL"""

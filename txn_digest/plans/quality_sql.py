@@ -99,3 +99,16 @@ FROM (SELECT *, {S.email_key('email')} AS email_key FROM client_master)
 WHERE email_key IS NOT NULL GROUP BY email_key HAVING count(DISTINCT account) >= 2"""
 
 LUMPSUM_DISTINCT_ROWS = "SELECT DISTINCT * FROM lumpsum_txns"
+
+
+def _first_word(x: str) -> str:
+    return f"upper(nfc_normalize(split_part(trim({x}), ' ', 1)))"
+
+
+INVESTOR_NAME_MISMATCH = f"""
+SELECT m.account, count(*) AS n_pairs,
+       count(*) FILTER (WHERE {_first_word('m.investor')} <> {_first_word('l.investor')})
+         AS n_mismatch
+FROM client_master m JOIN lumpsum_txns l ON m.account = l.account AND m.ucc = l.ucc
+WHERE m.investor IS NOT NULL AND l.investor IS NOT NULL
+GROUP BY m.account"""
