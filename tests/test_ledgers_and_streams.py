@@ -107,3 +107,26 @@ def test_daily_counts_stream_equals_batch_counts(spark, scratch):
     expected = rows.groupBy("account", F.to_date("s").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("sip_reg_no").alias("n_registrations"))
     assert _rows(got.select(*expected.columns)) == _rows(expected)
+
+
+def test_on_arrival_confirms_each_registration_once(spark, scratch):
+    root = data_dir("sf0.001")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    df = _land(spark, root, "sip_registrations", landing, 3)
+    schema = spark.read.parquet(table_path(root, "sip_registrations")).schema
+    clients = read_table(spark, root, "client_master")
+    out = os.path.join(scratch, "out")
+    landed.confirm_on_arrival(spark, landing, schema, clients, out, files_per_batch=1)
+    pq.write_table(pa.Table.from_pandas(df.iloc[:80], preserve_index=False),
+                   os.path.join(landing, "sip_registrations_900.parquet"))
+    landed.confirm_on_arrival(spark, landing, schema, clients, out, files_per_batch=1)
+    confirmed = spark.read.parquet(os.path.join(out, "confirmed"))
+    assert confirmed.count() == confirmed.select("sip_reg_no").distinct().count()
+    from txn_digest.functions.text import parse_date_text
+    valid = (read_table(spark, root, "sip_registrations")
+             .where(parse_date_text("submission_date").isNotNull())
+             .select("sip_reg_no").distinct().count())
+    assert confirmed.count() == valid
+    digests = spark.read.parquet(os.path.join(out, "digests"))
+    assert digests.where(F.col("n_items") < 1).count() == 0

@@ -1,10 +1,11 @@
 """Structured Streaming jobs over landed export rows.
 
 Each job reads a landed table's folder as a file stream (new Parquet files
-are new rows), processes every micro-batch with ``foreachBatch`` into a
-table in the shared folder, and records its progress in a checkpoint. A
-batch's output is keyed by the batch id or deduplicated against what is
-already written, so a batch replayed after a restart changes nothing.
+are new rows) and records its progress in a checkpoint. Keyed state (the
+registry, daily counts) lives in Spark's state store, and each micro-batch
+writes only the keys it changed; alerts and confirmations are deduplicated
+against what earlier batches wrote. Every batch writes its own ``batch_id``
+partition, so a batch replayed after a restart changes nothing.
 
 ``trigger_once=True`` drains what has landed and stops (a scheduled job);
 otherwise the query keeps running and is returned to the caller.
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import PURCHASE_TYPE, RunConfig, Schedule
+from ..config import PURCHASE_TYPE
 from ..functions.text import parse_amount_text, parse_date_day, parse_date_text
 from ..operators import digests as D
 from ..operators import ledger as L
-from ..session import fresh_dir, prepare
+from ..session import prepare
 from ..sources.tables import as_timestamps
 
 
@@ -38,6 +39,10 @@ def landed_stream(spark: SparkSession, folder: str, table: str, schema: T.Struct
 def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool):
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
+    return _start(writer, trigger_once)
+
+
+def _start(writer, trigger_once: bool):
     if trigger_once:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -65,22 +70,53 @@ def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(sink))
 
 
+class ChangeLog:
+    """Per-batch changes of a keyed state, stored as ``batch_id`` partitions.
+
+    Each batch writes the full current state of the keys it changed; the
+    state of a key is its row from the latest batch, so a batch's write is
+    proportional to what changed, and a replayed batch rewrites its own
+    partition identically.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys):
+        self.spark, self.path, self.keys = spark, path, list(keys)
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        _write_batch(changes, self.path, batch_id)
+
+    def state(self) -> DataFrame | None:
+        """The latest row of every key, or None before the first batch."""
+        if not _exists(self.spark, self.path):
+            return None
+        log = self.spark.read.parquet(self.path)
+        values = [c for c in log.columns if c not in self.keys + ["batch_id"]]
+        latest = log.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        return latest.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
+
+
 def keep_registry_current(spark: SparkSession, folder: str, schema: T.StructType, out: str,
-                        trigger_once: bool = True, files_per_batch: int | None = None):
+                          trigger_once: bool = True, files_per_batch: int | None = None):
     """Keep a SIP registry current from landed SIP rows.
 
-    Batch ``n`` writes registry version ``n`` from version ``n - 1``; the merge
-    is an idempotent union, so duplicates and replays change nothing.
+    Spark's state store holds each registration's merged state (latest
+    listing, first export time, the set of sheet rows listing it) and, in
+    update mode, each batch emits only the registrations it changed, which
+    are written to the registry's change log. Merging by max, min and set
+    union makes re-landed rows change nothing.
     """
     prepare(spark)
-    registry = L.versioned_ledger(spark, os.path.join(out, "registry"), "sip_reg_no",
-                                  latest=True)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        registry.merge(L.sip_state(as_timestamps(batch)), version=batch_id)
-
-    query = _run(landed_stream(spark, folder, "sip_registrations", schema, files_per_batch),
-                 upsert, os.path.join(out, "_checkpoint"), trigger_once)
+    registry = ChangeLog(spark, os.path.join(out, "registry"), ["sip_reg_no"])
+    rows = as_timestamps(landed_stream(spark, folder, "sip_registrations", schema,
+                                       files_per_batch))
+    state = rows.groupBy("sip_reg_no").agg(
+        F.max(F.struct("exported_at", "source_file", "row_no", *L.SIP_VALUES)).alias("chosen"),
+        F.min("exported_at").alias("edge_exported_at"),
+        F.collect_set(F.struct("source_file", "row_no")).alias("listings"))
+    writer = (state.writeStream.outputMode("update").foreachBatch(registry.write)
+              .option("checkpointLocation", os.path.join(out, "_checkpoint")))
+    query = _start(writer, trigger_once)
     return query if query is not None else registry
 
 
@@ -123,37 +159,35 @@ def count_daily_submissions(spark: SparkSession, folder: str, schema: T.StructTy
     """Daily SIP submission counts per account, by submission (event) time.
 
     A row counts when it was exported within ``late_days`` of its submission;
-    later rows are dropped as too late. State is a versioned table of counts
-    per (account, day, registration), batch ``n`` building version ``n``.
+    later rows are dropped as too late. The state store keeps a count per
+    (account, submission day, registration); a ``late_days`` watermark on the
+    submission time lets Spark drop rows for days already closed and evict
+    their state. Changed counts are written to a change log per batch.
     """
     prepare(spark)
-
-    def combine(a: DataFrame, b: DataFrame) -> DataFrame:
-        return (a.unionByName(b).groupBy("account", "day", "sip_reg_no")
-                .agg(F.sum("n").cast("long").alias("n")))
-
-    state = L.VersionedTable(spark, os.path.join(out, "state"), combine)
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        rows = (as_timestamps(batch).withColumn("s", parse_date_text("submission_date"))
-                .where(F.col("s").isNotNull()
-                       & (F.col("exported_at") <= F.col("s")
-                          + F.make_dt_interval(F.lit(late_days)))))
-        part = (rows.groupBy("account", F.to_date("s").alias("day"), "sip_reg_no")
-                .agg(F.count(F.lit(1)).alias("n")))
-        state.merge(part, version=batch_id)
-
-    query = _run(landed_stream(spark, folder, "sip_registrations", schema, files_per_batch),
-                 count, os.path.join(out, "_checkpoint"), trigger_once)
-    return query if query is not None else state
+    log = ChangeLog(spark, os.path.join(out, "state"), ["account", "day_window", "sip_reg_no"])
+    rows = (as_timestamps(landed_stream(spark, folder, "sip_registrations", schema,
+                                        files_per_batch))
+            .withColumn("s", parse_date_text("submission_date"))
+            .where(F.col("s").isNotNull()
+                   & (F.col("exported_at") <= F.col("s") + F.make_dt_interval(F.lit(late_days)))))
+    counts = (rows.withWatermark("s", f"{late_days} days")
+              .groupBy("account", F.window("s", "1 day").alias("day_window"), "sip_reg_no")
+              .agg(F.count(F.lit(1)).alias("n")))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(log.write)
+              .option("checkpointLocation", os.path.join(out, "_checkpoint")))
+    query = _start(writer, trigger_once)
+    return query if query is not None else log
 
 
 def daily_counts(state: DataFrame | None) -> DataFrame | None:
+    """Per account and submission day: counted rows and distinct registrations."""
     if state is None:
         return None
-    return state.groupBy("account", "day").agg(
-        F.sum("n").cast("long").alias("n_rows"),
-        F.count_distinct("sip_reg_no").alias("n_registrations"))
+    return (state.withColumn("day", F.to_date(F.col("day_window.start")))
+            .groupBy("account", "day").agg(
+                F.sum("n").cast("long").alias("n_rows"),
+                F.count_distinct("sip_reg_no").alias("n_registrations")))
 
 
 def confirm_on_arrival(spark: SparkSession, folder: str, schema: T.StructType,
