@@ -115,3 +115,14 @@ def test_heavy_hitters_hold_every_key_above_one_percent(spark):
     got = {r.scheme_key: r.est_rows for r in activity.heavy_hitter_schemes(spark, root).collect()}
     assert {k for k, c in exact.items() if c > 0.01 * n} <= got.keys()
     assert all(exact[k] >= 0.009 * n and abs(got[k] - exact[k]) <= 0.001 * n for k in got)
+
+
+def test_identity_groups_resolve_a_long_chain(spark):
+    # Made-up chain: client i shares one address with client i+1, 60 links long.
+    rows = []
+    for i in range(61):
+        rows.append(("A", f"{i:03d}", "P", f"a{i}@h.example", 2 * i + 2))
+        rows.append(("A", f"{i:03d}", "P", f"a{i + 1}@h.example", 2 * i + 3))
+    got = client_identity_groups(clients(spark, rows), max_rounds=20).collect()
+    assert {r.group_id for r in got} == {"A|000"}
+    assert {r.group_size for r in got} == {61}

@@ -3,10 +3,12 @@
 Nodes are ``(account, ucc)``; a node and an address key are linked when a
 master row holds both. Groups are the connected components, found by
 min-label propagation over the node-address graph: each round takes the
-smallest label per address, then per node, until no label changes. Both
-steps are aggregations (map-side combined, so a popular address does not
-pile up in one task), each round is checkpointed to cut lineage, and the
-number of rounds grows with the longest chain of links, not with the data.
+smallest label per address, then per node, and then lets every node jump to
+its label's own label (labels are node ids), which halves long chains, so
+the number of rounds grows with the logarithm of the longest chain of links.
+The propagation steps are aggregations (map-side combined, so a popular
+address does not pile up in one task) and each round is checkpointed to the
+shared folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -33,12 +35,16 @@ def client_identity_groups(clients: DataFrame, max_rounds: int = 100) -> DataFra
                    .agg(F.min("label").alias("addr_label")))
         offered = (edges.join(by_addr, "addr").groupBy("node")
                    .agg(F.min("addr_label").alias("offer")))
-        nxt = (labels.join(offered, "node", "left")
-               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("moved"))
+        stepped = (labels.join(offered, "node", "left")
+                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                           F.col("label").alias("before")))
+        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        nxt = (stepped.join(hop, "label", "left")
+               .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"),
+                       "before")
                .checkpoint(eager=True))
-        changed = nxt.where(F.col("moved")).limit(1).count()
-        labels = nxt.drop("moved")
+        changed = nxt.where(F.col("label") < F.col("before")).limit(1).count()
+        labels = nxt.drop("before")
         if changed == 0:
             break
     else:
