@@ -79,7 +79,9 @@ def test_files_to_outbox_matches_hand_worked_messages(spark, scratch):
     assert "SCHEME 1: Alpha" in lump.body and "₹10,000.00" in lump.body
     assert "SCHEME 2: Beta" in lump.body and "₹123,456.50" in lump.body
     assert lump.from_address == "desk@a1.example"
-    quarantined = spark.read.parquet(scratch + "/quarantined_files")
+    quarantined = spark.read.schema(
+        "path string, account string, report string, missing array<string>, run_date date"
+    ).parquet(scratch + "/quarantined_files")
     assert quarantined.count() == 0
     assert spark.read.parquet(scratch + "/sip_snapshot").count() == 4
 

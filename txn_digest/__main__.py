@@ -55,7 +55,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master)
     result = fn(spark, args.root, **kwargs)
     if args.save:
-        result.write.mode("overwrite").parquet(args.save)
+        result.write.mode("errorifexists").parquet(args.save)
     else:
         result.show(20, truncate=80)
 

@@ -7,14 +7,16 @@ the key, so merging is a commutative, associative and idempotent union: any
 split of the input into batches, in any order, merged any number of times,
 gives the same ledger.
 
-Ledger versions are immutable Parquet folders ``v<number>``; a merge reads
-the newest complete version and writes the next, so a merge cut short
-leaves the previous version intact.
+Ledger versions are immutable Parquet folders ``v<number>-<attempt>``; a
+merge reads the newest complete version and writes the next into a folder of
+its own, so a merge cut short leaves every complete version intact and a
+retry never has to delete anything.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,30 +101,33 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, combine):
         self.spark, self.path, self.combine = spark, path, combine
 
-    def _versions(self) -> list[int]:
+    def _complete(self) -> dict[int, str]:
+        """Complete versions and a folder holding each (attempts are identical)."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = root.getFileSystem(conf)
         if not fs.exists(root):
-            return []
-        found = []
+            return {}
+        found: dict[int, str] = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
+            number = name[1:].split("-")[0]
             done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(done):
-                found.append(int(name[1:]))
-        return sorted(found)
+            if name.startswith("v") and number.isdigit() and fs.exists(done):
+                found.setdefault(int(number), status.getPath().toString())
+        return found
 
-    def _dir(self, version: int) -> str:
-        return os.path.join(self.path, f"v{version:010d}")
+    def _versions(self) -> list[int]:
+        return sorted(self._complete())
 
     def state(self, before: int | None = None) -> DataFrame | None:
         """The newest complete state, or the newest one older than ``before``."""
-        versions = [v for v in self._versions() if before is None or v < before]
+        complete = self._complete()
+        versions = [v for v in sorted(complete) if before is None or v < before]
         if not versions:
             return None
-        return self.spark.read.parquet(self._dir(versions[-1]))
+        return self.spark.read.parquet(complete[versions[-1]])
 
     def merge(self, batch: DataFrame, version: int | None = None) -> DataFrame:
         """Combine a batch into the table as ``version`` (default: the next one)."""
@@ -131,8 +136,9 @@ class VersionedTable:
             version = (versions[-1] + 1) if versions else 0
         current = self.state(before=version)
         merged = batch if current is None else self.combine(current, batch)
-        merged.write.mode("overwrite").parquet(self._dir(version))
-        return self.spark.read.parquet(self._dir(version))
+        target = os.path.join(self.path, f"v{version:010d}-{uuid.uuid4().hex[:12]}")
+        merged.write.mode("errorifexists").parquet(target)
+        return self.spark.read.parquet(target)
 
 
 def versioned_ledger(spark: SparkSession, path: str, key: str, latest: bool) -> VersionedTable:

@@ -88,7 +88,7 @@ def report_header_check(spark: SparkSession, root: str, out: str | None = None)
     """Files that are empty or lack required headers, written to a quarantine list."""
     bad = RF.report_header_check(_files(spark, root))
     out = out or fresh_dir(spark, "quarantined_files")
-    bad.write.mode("overwrite").parquet(out)
+    bad.write.mode("errorifexists").parquet(out)
     return spark.read.schema(bad.schema).parquet(out)
 
 
@@ -152,7 +152,8 @@ def files_to_outbox(spark: SparkSession, files: DataFrame, accounts: DataFrame,
     Returns the run's outbox rows as written."""
     run = run_reports(spark, files, accounts, config)
     try:
-        run.quarantined.write.mode("overwrite").parquet(out + "/quarantined_files")
+        R.write_partitioned(run.quarantined.withColumn("run_date", F.lit(config.run_date)),
+                            out + "/quarantined_files", ("run_date",))
         write_snapshot(run.sip_rows, out + "/sip_snapshot", SIP_SNAPSHOT_SCHEMA)
         write_snapshot(run.lumpsum_rows, out + "/lumpsum_snapshot", LUMPSUM_SNAPSHOT_SCHEMA)
         R.write_outbox(run.messages, out + "/outbox")
