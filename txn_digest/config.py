@@ -33,8 +33,9 @@ class RunConfig:
 
     ``days`` is the look-back of both windows; ``minimum`` the per-row lump-sum
     threshold; ``purchase_types`` the accepted lump-sum transaction types.
-    ``compat`` reproduces the legacy mailer's grouping by name, blank-key
-    matching, text filling and first-row zero guard.
+    ``compat`` selects compatibility mode: grouping by name only, blank client
+    codes matching each other, blank lump-sum text filled with ``0`` and the
+    first-row zero guard, for outputs that must match earlier mail runs.
     """
 
     as_of: datetime = EXAMPLE_AS_OF

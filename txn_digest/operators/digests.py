@@ -129,7 +129,7 @@ def drop_leading_placeholder(pairs: DataFrame) -> DataFrame:
 
 
 def lumpsum_items_compat(pairs: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
-    """Lump-sum items under the legacy first-row guard.
+    """Lump-sum items under the first-row zero guard of compatibility mode.
 
     When an account's first joined row carries a zero amount, that one row is
     dropped and the account's other rows skip the threshold, their amounts

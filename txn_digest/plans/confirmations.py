@@ -57,7 +57,8 @@ def lumpsum_confirmation_digests(spark: SparkSession, root: str,
 
 def lumpsum_confirmation_digests_compat(spark: SparkSession, root: str,
                                         as_of: datetime = C.EXAMPLE_AS_OF) -> DataFrame:
-    """Lump-sum digests with the legacy mailer's filling, zero guard and grouping by name."""
+    """Lump-sum digests in compatibility mode: blank text filled, first-row zero guard,
+    grouping by name with the last address."""
     t = _tables(spark, root)
     return D.lumpsum_digests(t.client_master, t.lumpsum_txns, Schedule.single(as_of),
                              RunConfig(as_of=as_of, compat=True), compat=True)
