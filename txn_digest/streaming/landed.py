@@ -191,35 +191,29 @@ def daily_counts(state: DataFrame | None) -> DataFrame | None:
 
 
 def confirm_on_arrival(spark: SparkSession, folder: str, schema: T.StructType,
-                                 clients: DataFrame, out: str, trigger_once: bool = True,
-                                 files_per_batch: int | None = None):
+                       clients: DataFrame, out: str, trigger_once: bool = True,
+                       files_per_batch: int | None = None):
     """Confirm each SIP registration as the export listing it lands.
 
-    Every batch pairs registrations not confirmed before (first listing, valid
-    submission date) with their master rows and appends one digest per
-    recipient to ``out/digests``, dated by the day the export was made. The
-    confirmed registration numbers go to ``out/confirmed``. Both are written
-    to the batch's own ``batch_id`` partition, replaced by a replay, and
-    earlier batches' numbers are skipped, so a registration is never
-    confirmed twice.
+    The stream keeps the first listing of each registration with a valid
+    submission date (``dropDuplicates`` on the registration number, whose
+    seen set lives in Spark's state store, so no batch rereads earlier
+    output). Every batch pairs its new registrations with their master rows
+    and writes one digest per recipient, dated by the day the export was
+    made, to ``out/digests``, and the registration numbers to
+    ``out/confirmed``; both go to the batch's own ``batch_id`` partition,
+    which a replay rewrites identically.
     """
     prepare(spark)
     digests_sink = os.path.join(out, "digests")
     keys_sink = os.path.join(out, "confirmed")
+    rows = (as_timestamps(landed_stream(spark, folder, "sip_registrations", schema,
+                                        files_per_batch))
+            .withColumn("submitted_at", parse_date_text("submission_date"))
+            .where(F.col("submitted_at").isNotNull())
+            .dropDuplicates(["sip_reg_no"]))
 
-    def confirm(batch: DataFrame, batch_id: int) -> None:
-        rows = (as_timestamps(batch).withColumn("submitted_at",
-                                                parse_date_text("submission_date"))
-                .where(F.col("submitted_at").isNotNull()))
-        first = F.struct("exported_at", "source_file", "row_no", "account", "ucc", "scheme",
-                         "installment_amt", "start_date", "submitted_at")
-        regs = rows.groupBy("sip_reg_no").agg(F.min(first).alias("f")).select(
-            "sip_reg_no", *[F.col("f")[c].alias(c) for c in
-                            ("exported_at", "source_file", "row_no", "account", "ucc", "scheme",
-                             "installment_amt", "start_date", "submitted_at")])
-        seen = _earlier(spark, keys_sink, batch_id)
-        if seen is not None:
-            regs = regs.join(seen.select("sip_reg_no"), "sip_reg_no", "left_anti")
+    def confirm(regs: DataFrame, batch_id: int) -> None:
         regs = regs.persist()
         try:
             pairs = (D.master_rows(clients).join(
@@ -233,6 +227,5 @@ def confirm_on_arrival(spark: SparkSession, folder: str, schema: T.StructType,
         finally:
             regs.unpersist()
 
-    query = _run(landed_stream(spark, folder, "sip_registrations", schema, files_per_batch),
-                 confirm, os.path.join(out, "_checkpoint"), trigger_once)
+    query = _run(rows, confirm, os.path.join(out, "_checkpoint"), trigger_once)
     return query if query is not None else digests_sink
