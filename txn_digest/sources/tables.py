@@ -34,13 +34,17 @@ def as_timestamps(df: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """Lazy handles on the tables under one root folder."""
+    """Lazy handles on the tables under one root folder; each table is read
+    (listed and its schema taken) once per handle."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name not in TABLE_NAMES:
+            raise AttributeError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
