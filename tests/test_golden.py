@@ -125,3 +125,29 @@ def test_export_health_names_missing_and_broken_exports(spark):
     assert got[("A2", "lumpsum")][0] == "empty"
     assert got[("A2", "sip")][0] == "no_file"
     assert got[("A3", "sip")][0] == "no_file"
+
+
+def test_exports_read_from_a_folder_give_the_same_outbox(spark, scratch):
+    import os
+
+    from txn_digest.plans.reports import report_files_to_outbox
+    landing = os.path.join(scratch, "landing", "account=A1")
+    os.makedirs(landing)
+    for i, (name, text) in enumerate([("ActiveTrading.csv", MASTER), ("Status.csv", SIP),
+                                      ("Lumpsum_Report.csv", LUMPSUM)]):
+        path = os.path.join(landing, name)
+        with open(path, "wb") as f:
+            f.write(text.replace("\n", "\r\n").encode())
+        stamp = datetime(2024, 3, 15, 9, i).timestamp()
+        os.utime(path, (stamp, stamp))
+    root = os.path.join(scratch, "tables")
+    accounts(spark, ["A1"]).write.parquet(os.path.join(root, "accounts.parquet"))
+    out = report_files_to_outbox(spark, root, AS_OF, out=os.path.join(scratch, "run"),
+                                 files_dir=os.path.join(scratch, "landing"))
+    assert _summary(out) == [
+        ("lumpsum", "Ann Example", "ann@example.com", 2),
+        ("sip_single", "Ann Example", "ann@example.com", 1),
+        ("sip_single", "Bo Example", "bo2@example.com", 1),
+        ("sip_single", "Bo Example", "bo@example.com", 1),
+        ("sip_single", "Dropped Row", "drop@example.com", 1),
+    ]

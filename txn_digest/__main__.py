@@ -40,6 +40,7 @@ def main(argv=None) -> None:
     parser.add_argument("--first-as-of")
     parser.add_argument("--last-as-of")
     parser.add_argument("--out", help="folder for the tables the job writes")
+    parser.add_argument("--files-dir", help="folder of export files (account=<id>/<file>)")
     parser.add_argument("--save", help="write the job's result here as Parquet")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
@@ -52,6 +53,8 @@ def main(argv=None) -> None:
             kwargs[name] = datetime.fromisoformat(value)
     if args.out and "out" in params:
         kwargs["out"] = args.out
+    if args.files_dir and "files_dir" in params:
+        kwargs["files_dir"] = args.files_dir
     spark = build_session(args.master)
     result = fn(spark, args.root, **kwargs)
     if args.save:

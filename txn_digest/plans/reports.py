@@ -164,10 +164,18 @@ def files_to_outbox(spark: SparkSession, files: DataFrame, accounts: DataFrame,
 
 def report_files_to_outbox(spark: SparkSession, root: str,
                            as_of: datetime = C.EXAMPLE_FILES_AS_OF,
-                           out: str | None = None) -> DataFrame:
-    """End to end from each account's newest export files to the run's outbox."""
+                           out: str | None = None, files_dir: str | None = None) -> DataFrame:
+    """End to end from each account's newest export files to the run's outbox.
+
+    The files come from the landed ``report_files`` table under ``root``, or,
+    with ``files_dir``, straight from a folder of exports laid out as
+    ``account=<id>/<file>``.
+    """
     prepare(spark)
-    files = as_timestamps(spark.read.parquet(table_path(root, "report_files")))
+    if files_dir:
+        files = RF.list_report_files(spark, files_dir)
+    else:
+        files = as_timestamps(spark.read.parquet(table_path(root, "report_files")))
     accounts = read_table(spark, root, "accounts")
     return files_to_outbox(spark, files, accounts, out or fresh_dir(spark, "files_run"),
                            RunConfig(as_of=as_of))
