@@ -55,7 +55,7 @@ def _components(pairs):
 
 
 def test_identity_groups_equal_union_find(spark):
-    # A chain across accounts (A|1 - B|2 - C|3) plus a lone client and a bad address.
+    # Made-up clients: a chain across accounts (A|1 - B|2 - C|3), a lone client, a bad address.
     master = clients(spark, [
         ("A", "1", "P", "x@h.example", 2), ("B", "2", "P", " X@H.example", 2),
         ("B", "2", "P", "y@h.example", 3), ("C", "3", "Q", "y@h.example", 2),
