@@ -22,6 +22,7 @@ from ..functions.render import DEFAULT_TEMPLATE, MessageTemplate, render_body
 from ..functions.text import (format_amount, is_good_email, is_zero_amount_text,
                               parse_amount_text, parse_date_day, parse_date_text)
 from ..session import shared_dir
+from .ranking import rank_within
 from .transactions import day_window_slots, master_rows, time_window_slots, with_runs
 
 ITEM_KEY = ("master_file", "master_row", "txn_file", "txn_row")
@@ -174,6 +175,17 @@ def split_by_frequency(counts: DataFrame) -> DataFrame:
                              .otherwise("multi"))
 
 
+def rank_by_frequency(counts: DataFrame) -> DataFrame:
+    """Each account's recipients ranked by item count, most first, then by
+    name and address (NULL first); ranks run 1.. without gaps or ties.
+
+    Accounts can be very large, so the ranking spreads each account over
+    many tasks (:func:`rank_within`) instead of one window partition.
+    """
+    return rank_within(counts, ["account"], [F.col("n_items").desc(), F.col("investor").asc(),
+                                             F.col("email").asc_nulls_first()], "freq_rank")
+
+
 def distinct_investors(items: DataFrame, by_address: bool = True) -> DataFrame:
     """Every recipient with at least one item; there is no more-than-one test."""
     return items.select("run_date", *recipient_keys(by_address)).distinct()

@@ -137,11 +137,7 @@ def lumpsum_investor_list(spark: SparkSession, root: str, as_of: datetime = C.EX
 def investor_frequency_rank(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF
                             ) -> DataFrame:
     """Each account's SIP recipients ranked by item count, most first."""
-    from ..operators.ranking import rank_within
-    counts = investor_sip_counts(spark, root, as_of).drop("segment")
-    return rank_within(counts, ["account"],
-                       [F.col("n_items").desc(), F.col("investor").asc(),
-                        F.col("email").asc_nulls_first()], "freq_rank")
+    return D.rank_by_frequency(investor_sip_counts(spark, root, as_of).drop("segment"))
 
 
 def sip_rows_by_segment(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF
