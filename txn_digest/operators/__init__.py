@@ -1,0 +1,2 @@
+"""DataFrame operators: filters and joins, digests, quality checks, ledgers,
+activity reports, ranking and identity groups."""

@@ -1,0 +1,2 @@
+"""Readers and writers: landed tables, export files and their decoders, and
+snapshot tables."""
