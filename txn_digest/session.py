@@ -14,7 +14,10 @@ def build_session(master: str | None = None, app_name: str = "txn_digest",
     """A session configured the way the jobs expect: UTC wall-clock, AQE with
     skew-join splitting, dynamic partition overwrite, and runtime bloom
     filters, which pre-filter a large join side (the client master) by the
-    keys of a selective one (a week of transactions) before the shuffle."""
+    keys of a selective one (a week of transactions) before the shuffle.
+    Streaming state (the SIP registry keeps every registration) lives in
+    RocksDB off the JVM heap; its partition count is fixed by a stream's
+    checkpoint at the first run, from ``spark.sql.shuffle.partitions``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -25,6 +28,9 @@ def build_session(master: str | None = None, app_name: str = "txn_digest",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.sql.optimizer.runtime.bloomFilter.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state."
+                       "RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
