@@ -112,3 +112,16 @@ SELECT m.account, count(*) AS n_pairs,
 FROM client_master m JOIN lumpsum_txns l ON m.account = l.account AND m.ucc = l.ucc
 WHERE m.investor IS NOT NULL AND l.investor IS NOT NULL
 GROUP BY m.account"""
+
+CLIENT_IDENTITY_GROUPS = f"""
+WITH RECURSIVE
+  nodes AS (SELECT DISTINCT account, ucc, account || '|' || ucc AS node
+            FROM client_master WHERE ucc IS NOT NULL),
+  keyed AS (SELECT DISTINCT account || '|' || ucc AS node, {S.email_key('email')} AS k
+            FROM client_master WHERE ucc IS NOT NULL AND {S.email_key('email')} IS NOT NULL),
+  links AS (SELECT DISTINCT a.node AS x, b.node AS y FROM keyed a JOIN keyed b ON a.k = b.k),
+  reach(x, y) AS (SELECT node, node FROM nodes
+                  UNION SELECT r.x, l.y FROM reach r JOIN links l ON r.y = l.x),
+  groups AS (SELECT x, min(y) AS group_id FROM reach GROUP BY x)
+SELECT n.account, n.ucc, g.group_id, count(*) OVER (PARTITION BY g.group_id) AS group_size
+FROM nodes n JOIN groups g ON g.x = n.node"""
