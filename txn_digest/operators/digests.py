@@ -191,16 +191,18 @@ def distinct_investors(items: DataFrame, by_address: bool = True) -> DataFrame:
     return items.select("run_date", *recipient_keys(by_address)).distinct()
 
 
-def collect_items(items: DataFrame, by_address: bool = True) -> DataFrame:
-    """One row per recipient and run with its items' entries in item order.
+def collect_items(items: DataFrame, by_address: bool = True, by_family: bool = False
+                  ) -> DataFrame:
+    """One row per recipient and run (and family, with ``by_family``) with its
+    items' entries in item order.
 
     ``collect_list`` is combined map-side; ``sort_array`` on the struct, whose
     first fields are the item order key, then fixes the order.
     """
     entry = F.struct(*[F.col(c) for c in ITEM_KEY], "scheme", "start_date", "amount", "email",
                      "family")
-    return (items.groupBy("run_date", *recipient_keys(by_address))
-            .agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+    keys = ["run_date", *recipient_keys(by_address)] + (["family"] if by_family else [])
+    return items.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
 
 def number_items(entries: Column) -> Column:
@@ -216,14 +218,16 @@ def last_recipient(entries: Column) -> Column:
 
 
 def group_digests(items: DataFrame, by_address: bool = True,
-                  template: MessageTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """One digest per recipient and run.
+                  template: MessageTemplate = DEFAULT_TEMPLATE, by_family: bool = False
+                  ) -> DataFrame:
+    """One digest per recipient and run (and per family of items, with
+    ``by_family``, when SIP and lump-sum items come in one table).
 
     With ``by_address`` a recipient is ``(account, investor, email)``, a NULL
     email being a value of its own. Without it a recipient is ``(account,
     investor)`` and the message goes to the address of its last item.
     """
-    grouped = collect_items(items, by_address)
+    grouped = collect_items(items, by_address, by_family)
     entries = F.col("entries")
     n_items = F.size(entries).cast("long")
     family = F.element_at(entries, 1)["family"]
@@ -240,6 +244,54 @@ def group_digests(items: DataFrame, by_address: bool = True,
         is_good_email("to_address").alias("deliverable"))
 
 
+def run_pairs(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, schedule: Schedule,
+              config: RunConfig = RunConfig()) -> DataFrame:
+    """Both kinds' qualifying transactions, routed to their runs, joined to the
+    master in a single join, so the master is read and shuffled once.
+
+    ``amount_text`` holds each row's amount as exported; ``family`` tells
+    the kinds apart.
+    """
+    s = sips.select("account", "ucc", F.lit("sip").alias("family"), "scheme",
+                    F.col("installment_amt").alias("amount_text"), "start_date",
+                    parse_date_text("submission_date").alias("submitted_at"),
+                    F.col("source_file").alias("txn_file"), F.col("row_no").alias("txn_row"))
+    s = with_runs(s, time_window_slots(F.col("submitted_at"), schedule, config.days),
+                  schedule).drop("submitted_at")
+    type_ok = F.col("txn_type").isin(list(config.purchase_types))
+    if "type_listed" in lumpsums.columns:
+        type_ok = type_ok | ~F.col("type_listed")
+    lump = (lumpsums.where(type_ok)
+            .select("account", "ucc", F.lit("lumpsum").alias("family"), "scheme",
+                    F.col("investment_amt").alias("amount_text"),
+                    F.lit(None).cast("string").alias("start_date"),
+                    parse_date_day("txn_date").alias("txn_day"),
+                    F.col("source_file").alias("txn_file"), F.col("row_no").alias("txn_row")))
+    lump = with_runs(lump, day_window_slots(F.col("txn_day"), schedule, config.days),
+                     schedule).drop("txn_day")
+    return master_rows(clients).join(s.unionByName(lump), ["account", "ucc"], "inner")
+
+
+def run_items(pairs: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
+    """Items of both kinds from :func:`run_pairs`: SIP amounts as exported,
+    lump sums of at least the minimum shown formatted; no master name, no item."""
+    value = parse_amount_text("amount_text")
+    is_sip = F.col("family") == "sip"
+    keep = F.col("investor").isNotNull() & (
+        is_sip | F.coalesce(value >= F.lit(config.minimum).cast("decimal(18,2)"), F.lit(False)))
+    amount = F.when(is_sip, F.col("amount_text")).otherwise(format_amount(value))
+    return pairs.where(keep).select("run_date", "account", "family", "investor", "email",
+                                    "scheme", "start_date", amount.alias("amount"), *ITEM_KEY)
+
+
+def run_digest_table(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame,
+                     schedule: Schedule, config: RunConfig = RunConfig()) -> DataFrame:
+    """SIP and lump-sum digests of every run from one join and one grouping;
+    a recipient with both kinds gets one digest of each."""
+    items = run_items(run_pairs(clients, sips, lumpsums, schedule, config), config)
+    return group_digests(items, by_family=True)
+
+
 def sip_digests(clients: DataFrame, sips: DataFrame, schedule: Schedule,
                 config: RunConfig = RunConfig(), compat: bool = False) -> DataFrame:
     """SIP digests of every run in ``schedule``."""

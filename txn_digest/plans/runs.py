@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..config import CONTENT_TYPE, LUMPSUM_SUBJECT, SIP_SUBJECT, RunConfig, Schedule
 from ..functions.text import message_id
-from ..operators.digests import lumpsum_digests, sip_digests
+from ..operators.digests import lumpsum_digests, run_digest_table, sip_digests
 
 OUTBOX_SCHEMA = T.StructType([
     T.StructField("account", T.StringType()),
@@ -47,9 +47,15 @@ def union_messages(*digests: DataFrame) -> DataFrame:
 
 def run_digests(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, schedule: Schedule,
                 config: RunConfig = RunConfig()) -> DataFrame:
-    """SIP and lump-sum digests of every run in ``schedule``."""
-    return union_messages(sip_digests(clients, sips, schedule, config),
-                          lumpsum_digests(clients, lumpsums, schedule, config))
+    """SIP and lump-sum digests of every run in ``schedule``.
+
+    By default both kinds share one join to the master and one grouping; in
+    compatibility mode each kind runs its own plan, as their rules differ.
+    """
+    if not config.compat:
+        return run_digest_table(clients, sips, lumpsums, schedule, config)
+    return union_messages(sip_digests(clients, sips, schedule, config, compat=True),
+                          lumpsum_digests(clients, lumpsums, schedule, config, compat=True))
 
 
 def build_envelope(digests: DataFrame, accounts: DataFrame) -> DataFrame:
