@@ -159,16 +159,19 @@ def sip_rows_by_segment(spark: SparkSession, root: str, as_of: datetime = C.EXAM
 
 def dual_kind_investors(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF
                         ) -> DataFrame:
-    """Recipients who get both a SIP and a lump-sum confirmation in the run."""
+    """Recipients who get both a SIP and a lump-sum confirmation in the run.
+
+    One aggregation over the run's digests per recipient (NULL name or
+    address being a value of its own) replaces a join of two digest sets.
+    """
     t = _tables(spark, root)
-    sched, cfg = Schedule.single(as_of), RunConfig(as_of=as_of)
-    keys = ["account", "investor", "to_address"]
-    s = D.sip_digests(t.client_master, t.sip_registrations, sched, cfg).select(
-        *keys, F.col("n_items").alias("sip_items")).alias("s")
-    lump = D.lumpsum_digests(t.client_master, t.lumpsum_txns, sched, cfg).select(
-        *keys, F.col("n_items").alias("lumpsum_items")).alias("l")
-    return s.join(lump, _null_safe_on(s, lump, keys), "inner").select(
-        *[F.col(f"s.{c}") for c in keys], "sip_items", "lumpsum_items")
+    digests = R.run_digests(t.client_master, t.sip_registrations, t.lumpsum_txns,
+                            Schedule.single(as_of), RunConfig(as_of=as_of))
+    is_lump = F.col("kind") == "lumpsum"
+    return (digests.groupBy("account", "investor", "to_address")
+            .agg(F.max(F.when(~is_lump, F.col("n_items"))).alias("sip_items"),
+                 F.max(F.when(is_lump, F.col("n_items"))).alias("lumpsum_items"))
+            .where(F.col("sip_items").isNotNull() & F.col("lumpsum_items").isNotNull()))
 
 
 def undeliverable_digests(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF
