@@ -31,6 +31,9 @@ ORDER_LEDGER_COLUMNS = ("order_no",) + ORDER_VALUES + ("exported_at", "last_expo
 
 
 def _listing() -> Column:
+    """A sheet row listing a key. Gathered with ``collect_set``, which drops
+    re-landed copies already in the map-side partial aggregation, so a key
+    landed many times costs only its distinct listings."""
     return F.struct("source_file", "row_no")
 
 
@@ -41,7 +44,7 @@ def sip_state(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sip_reg_no").agg(
         F.max(latest).alias("chosen"),
         F.min("exported_at").alias("edge_exported_at"),
-        F.array_distinct(F.collect_list(_listing())).alias("listings"))
+        F.collect_set(_listing()).alias("listings"))
 
 
 def order_state(rows: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def order_state(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_no").agg(
         F.min(earliest).alias("chosen"),
         F.max("exported_at").alias("edge_exported_at"),
-        F.array_distinct(F.collect_list(_listing())).alias("listings"))
+        F.collect_set(_listing()).alias("listings"))
 
 
 def merge_states(a: DataFrame, b: DataFrame, key: str, latest: bool) -> DataFrame:
