@@ -2,10 +2,11 @@
 
 Each job reads a landed table's folder as a file stream (new Parquet files
 are new rows) and records its progress in a checkpoint. Keyed state (the
-registry, daily counts) lives in Spark's state store, and each micro-batch
-writes only the keys it changed; alerts and confirmations are deduplicated
-against what earlier batches wrote. Every batch writes its own ``batch_id``
-partition, so a batch replayed after a restart changes nothing.
+registry, daily counts, which orders have alerted, which registrations are
+confirmed) lives in Spark's state store, so no batch reads earlier output
+back, and each micro-batch writes only what it changed, into its own
+``batch_id`` partition or through the file sink's commit log, so a batch
+replayed after a restart changes nothing.
 
 ``trigger_once=True`` drains what has landed and stops (a scheduled job);
 otherwise the query keeps running and is returned to the caller.
@@ -27,6 +28,17 @@ from ..session import prepare
 from ..sources.tables import as_timestamps
 
 
+ALERT_SCHEMA = T.StructType([
+    T.StructField("order_no", T.LongType()),
+    T.StructField("account", T.StringType()),
+    T.StructField("ucc", T.StringType()),
+    T.StructField("scheme", T.StringType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+    T.StructField("txn_day", T.DateType()),
+    T.StructField("exported_at", T.TimestampType()),
+])
+
+
 def landed_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                   files_per_batch: int | None = None) -> DataFrame:
     """Rows of ``<folder>/<table>*.parquet`` files as they land."""
@@ -56,13 +68,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _earlier(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    """Rows that batches before ``batch_id`` wrote to ``sink``."""
-    if not _exists(spark, sink):
-        return None
-    return spark.read.parquet(sink).where(F.col("batch_id") < batch_id)
-
-
 def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write a batch's rows as the sink's ``batch_id`` partition, replacing it."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -123,33 +128,31 @@ def keep_registry_current(spark: SparkSession, folder: str, schema: T.StructType
 def alert_large_purchases(spark: SparkSession, folder: str, schema: T.StructType, out: str,
                           minimum=10000, trigger_once: bool = True,
                           files_per_batch: int | None = None):
-    """Add one alert per large purchase order to ``out/alerts``.
+    """Append one alert per large purchase order to ``out/alerts``.
 
-    Within a batch an order alerts on its earliest qualifying listing; orders
-    alerted by earlier batches are skipped by an anti-join with the sink.
-    Each batch writes its own ``batch_id`` partition, which a replay of that
-    batch replaces, so no order alerts twice.
+    Orders are grouped with ``applyInPandasWithState``: the state store
+    remembers which orders have alerted, and the first batch in which an
+    order qualifies emits its earliest qualifying listing of that batch. No
+    earlier output is read back, and the file sink's commit log makes a
+    replayed batch add nothing.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from .stateful import alert_once
     prepare(spark)
     sink = os.path.join(out, "alerts")
-
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        rows = (as_timestamps(batch)
-                .withColumn("amount", parse_amount_text("investment_amt"))
-                .where((F.col("txn_type") == PURCHASE_TYPE)
-                       & (F.col("amount") >= F.lit(minimum).cast("decimal(18,2)"))))
-        first = F.struct("exported_at", "source_file", "row_no", "account", "ucc", "scheme",
-                         "amount", parse_date_day("txn_date").alias("txn_day"))
-        alerts = rows.groupBy("order_no").agg(F.min(first).alias("f")).select(
-            "order_no", *[F.col("f")[c].alias(c) for c in
-                          ("account", "ucc", "scheme", "amount", "txn_day", "exported_at")])
-        seen = _earlier(spark, sink, batch_id)
-        if seen is not None:
-            alerts = alerts.join(seen.select("order_no"), "order_no", "left_anti")
-        _write_batch(alerts, sink, batch_id)
-
-    query = _run(landed_stream(spark, folder, "lumpsum_txns", schema, files_per_batch),
-                 alert, os.path.join(out, "_checkpoint"), trigger_once)
+    rows = (as_timestamps(landed_stream(spark, folder, "lumpsum_txns", schema, files_per_batch))
+            .withColumn("amount", parse_amount_text("investment_amt"))
+            .where((F.col("txn_type") == PURCHASE_TYPE)
+                   & (F.col("amount") >= F.lit(minimum).cast("decimal(18,2)")))
+            .select("order_no", "account", "ucc", "scheme", "amount",
+                    parse_date_day("txn_date").alias("txn_day"), "exported_at", "source_file",
+                    "row_no"))
+    alerts = rows.groupBy("order_no").applyInPandasWithState(
+        alert_once, ALERT_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout)
+    writer = (alerts.writeStream.format("parquet").outputMode("append")
+              .option("path", sink).option("checkpointLocation", os.path.join(out, "_checkpoint")))
+    query = _start(writer, trigger_once)
     return query if query is not None else sink
 
 

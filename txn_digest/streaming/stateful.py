@@ -1,0 +1,33 @@
+"""Per-key stateful steps for streams, run with ``applyInPandasWithState``.
+
+The module is shipped to executors by value with the task that uses it.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ALERT_ORDER = ["exported_at", "source_file", "row_no"]
+ALERT_COLUMNS = ["order_no", "account", "ucc", "scheme", "amount", "txn_day", "exported_at"]
+
+
+def alert_once(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit one alert for an order the first time it qualifies, carrying its
+    earliest qualifying listing among the rows of that batch; afterwards the
+    order's state says it has alerted and its rows are ignored."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    if rows.empty:
+        return
+    first = rows.sort_values(ALERT_ORDER, kind="mergesort").iloc[[0]]
+    state.update((True,))
+    yield first[ALERT_COLUMNS].reset_index(drop=True)
