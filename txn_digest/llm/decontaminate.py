@@ -7,6 +7,10 @@ offset in the window turns its postings into possible window starts; starts
 that both lists agree on are exact-phrase candidates, which are then compared
 word for word. Common words are never looked up, so the index stores postings
 only for the words that windows need.
+
+The benchmark's words and windows and the candidates are written before they are
+joined to the corpus, so Spark knows their sizes: it sends them to the documents
+where they are small and shuffles where they are not.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import ascii_lower, corpus_table, fingerprints
+from .common import ascii_lower, corpus_table, fingerprints, saved
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 13
@@ -45,7 +49,8 @@ def rarest_words(windows: DataFrame, tokens: DataFrame) -> DataFrame:
     terms = windows.select("window_id", F.size(F.array_distinct("window")).alias("n_terms"),
                            F.posexplode("window").alias("offset", "word"))
     terms = terms.groupBy("window_id", "n_terms", "word").agg(F.min("offset").alias("offset"))
-    counts = (tokens.join(terms.select("word").distinct(), "word")
+    vocabulary = saved(terms.select("word").distinct(), "vocabulary")
+    counts = (tokens.join(vocabulary, "word")
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     ranked = (terms.join(counts, "word").groupBy("window_id", "n_terms")
               .agg(F.sort_array(F.collect_list(F.struct("n", "word", "offset"))).alias("found"))
@@ -94,15 +99,15 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
     words; repeated rows are each reported; benchmark rows without an id are
     left out. Input columns with these names are replaced.
     """
-    rows = docs.select(F.struct("*").alias("row"), words(F.col(text_col)).alias("words"),
-                       *[k.alias(n) for k, n in zip(fingerprints(F.col(id_col), F.col(text_col)),
-                                                    ("r1", "r2"))])
-    windows = benchmark_windows(benchmark, size)
-    postings = rows.select("r1", "r2", F.posexplode("words").alias("pos", "word"))
-    anchors = rarest_words(windows, postings.select("word"))
-    found = (index_matches(postings, anchors, slop).join(windows, "window_id")
-             .groupBy("r1", "r2").agg(F.collect_set(F.struct(
-                 "start", "distance", "window", "items")).alias("found")))
+    r1, r2 = fingerprints(F.col(id_col), F.col(text_col))
+    rows = docs.select(F.struct("*").alias("row"), r1.alias("r1"), r2.alias("r2"))
+    windows = saved(benchmark_windows(benchmark, size), "windows")
+    postings = docs.select(r1.alias("r1"), r2.alias("r2"),
+                           F.posexplode(words(F.col(text_col))).alias("pos", "word"))
+    anchors = saved(rarest_words(windows, postings.select("word")), "anchors")
+    found = saved(index_matches(postings, anchors, slop).join(windows, "window_id")
+                  .groupBy("r1", "r2").agg(F.collect_set(F.struct(
+                      "start", "distance", "window", "items")).alias("found")), "candidates")
 
     exact = F.filter("found", lambda m: (m["distance"] == 0) & (
         F.slice("words", m["start"] + 1, F.size(m["window"])) == m["window"]))
@@ -114,6 +119,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
             a["n"] + F.greatest(s["stop"] - F.greatest(a["stop"], s["start"]), F.lit(0))).alias("n")),
         lambda a: a["n"].cast("long"))
     return (rows.join(found, ["r1", "r2"], "left")
+            .withColumn("words", words(F.col("row")[text_col]))
             .withColumn("found", F.coalesce("found", F.array()))
             .withColumn("phrases", F.transform(exact, lambda m: F.struct(
                 m["start"].alias("start"), F.size(m["window"]).alias("length"),
