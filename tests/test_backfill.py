@@ -44,3 +44,17 @@ def test_each_backfilled_run_equals_the_run_alone(spark, scratch):
         alone = R.weekly_outbox_run(*args, os.path.join(scratch, f"run{k}"),
                                     RunConfig(as_of=as_of))
         assert _rows(full.where(full.run_date == as_of.date())) == _rows(alone)
+
+
+def test_a_rerun_withdraws_messages_that_no_longer_hold(spark, scratch):
+    t = Tables(spark, data_dir("sf0.001"))
+    config, earlier = RunConfig(as_of=LAST), RunConfig(as_of=FIRST)
+    args = (t.client_master, t.sip_registrations, t.lumpsum_txns, t.accounts)
+    before = _rows(R.weekly_outbox_run(*args, scratch, earlier))
+    whole = R.weekly_outbox_run(*args, scratch, config)
+    gone = whole.select("account").first().account
+    kept = _rows(whole.where(whole.account != gone))
+    fewer = (t.client_master.where(t.client_master.account != gone), *args[1:])
+    assert _rows(R.weekly_outbox_run(*fewer, scratch, config)) == kept
+    assert _rows(R.weekly_outbox_run(t.client_master.limit(0), *args[1:], scratch, config)) == []
+    assert _rows(R.read_outbox(spark, scratch, [earlier.run_date])) == before

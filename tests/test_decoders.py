@@ -84,3 +84,7 @@ def test_header_check_names_missing_columns(spark):
                                             "Investment Amt", "Transaction Date"]
     assert got["x/SIP_Status_1.csv"] == ["UCC", "Scheme", "Installment Amt",
                                         "SIP Submission Date", "SIP Start Date"]
+
+
+def test_csv_cells_of_any_length():
+    assert decode_csv(b"a," + b"x" * 200_000) == [["a", "x" * 200_000]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -75,10 +76,8 @@ def test_alerts_stream_never_alerts_an_order_twice(spark, scratch):
     df = _land(spark, root, "lumpsum_txns", landing, 4)
     schema = spark.read.parquet(table_path(root, "lumpsum_txns")).schema
     out = os.path.join(scratch, "out")
-    sink = landed.alert_large_purchases(spark, landing, schema, out, files_per_batch=1)
-    first = spark.read.parquet(sink).count()
-    landed.alert_large_purchases(spark, landing, schema, out, files_per_batch=1)
-    alerts = spark.read.parquet(sink)
+    first = landed.alert_large_purchases(spark, landing, schema, out, files_per_batch=1).state().count()
+    alerts = landed.alert_large_purchases(spark, landing, schema, out, files_per_batch=1).state()
     assert alerts.count() == first
     assert alerts.select("order_no").distinct().count() == first
     rows = read_table(spark, root, "lumpsum_txns")
@@ -126,7 +125,46 @@ def test_on_arrival_confirms_each_registration_once(spark, scratch):
     from txn_digest.functions.text import parse_date_text
     valid = (read_table(spark, root, "sip_registrations")
              .where(parse_date_text("submission_date").isNotNull())
+             .join(clients, ["account", "ucc"], "left_semi")
              .select("sip_reg_no").distinct().count())
     assert confirmed.count() == valid
     digests = spark.read.parquet(os.path.join(out, "digests"))
     assert digests.where(F.col("n_items") < 1).count() == 0
+
+
+SIP_SCHEMA = ("sip_reg_no long, account string, ucc string, scheme string, installment_amt string, "
+              "frequency string, submission_date string, start_date string, sip_status string, "
+              "exported_at timestamp, row_no long, source_file string")
+
+
+def _land_sips(spark, landing, name, *rows):
+    """Made-up registrations ``(number, client code, submission date, export day)``, landed
+    as a folder of part files."""
+    full = [(n, "A", ucc, "Fund", "500", "Monthly", day, "01-02-2024", "Active",
+             datetime(2024, 1, exported), n, name) for n, ucc, day, exported in rows]
+    spark.createDataFrame(full, SIP_SCHEMA).write.parquet(
+        os.path.join(landing, f"sip_registrations_{name}.parquet"))
+
+
+def test_a_future_date_does_not_shut_out_later_rows(spark, scratch):
+    schema = spark.createDataFrame([], SIP_SCHEMA).schema
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _land_sips(spark, landing, "a", (1, "7", "05-01-2042", 6))
+    landed.count_daily_submissions(spark, landing, schema, out)
+    _land_sips(spark, landing, "b", (2, "8", "05-01-2024", 6))
+    days = landed.daily_counts(landed.count_daily_submissions(spark, landing, schema, out).state())
+    assert sorted(r.day.year for r in days.collect()) == [2024, 2042]
+
+
+def test_a_corrected_client_code_is_confirmed(spark, scratch):
+    schema = spark.createDataFrame([], SIP_SCHEMA).schema
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    clients = spark.createDataFrame(
+        [("A", "7", "Asha", "asha@example.com", None, 2, "m")],
+        "account string, ucc string, investor string, email string, tax_status string, row_no long, "
+        "source_file string")
+    _land_sips(spark, landing, "a", (1, "7x", "05-01-2024", 6))
+    landed.confirm_on_arrival(spark, landing, schema, clients, out)
+    _land_sips(spark, landing, "b", (1, "7", "05-01-2024", 9))
+    digests = spark.read.parquet(landed.confirm_on_arrival(spark, landing, schema, clients, out))
+    assert [r.investor for r in digests.collect()] == ["Asha"]

@@ -123,6 +123,6 @@ def test_identity_groups_resolve_a_long_chain(spark):
     for i in range(61):
         rows.append(("A", f"{i:03d}", "P", f"a{i}@h.example", 2 * i + 2))
         rows.append(("A", f"{i:03d}", "P", f"a{i + 1}@h.example", 2 * i + 3))
-    got = client_identity_groups(clients(spark, rows), max_rounds=20).collect()
+    got = client_identity_groups(clients(spark, rows)).collect()
     assert {r.group_id for r in got} == {"A|000"}
     assert {r.group_size for r in got} == {61}

@@ -20,7 +20,7 @@ from ..functions.text import email_key
 from ..session import shared_dir
 
 
-def client_identity_groups(clients: DataFrame, max_rounds: int = 100) -> DataFrame:
+def client_identity_groups(clients: DataFrame) -> DataFrame:
     """One row per node with ``group_id`` (smallest ``account|ucc`` of its
     component, binary order) and ``group_size``."""
     shared_dir(clients.sparkSession)
@@ -30,7 +30,7 @@ def client_identity_groups(clients: DataFrame, max_rounds: int = 100) -> DataFra
     edges = (rows.select(node_id.alias("node"), email_key("email").alias("addr"))
              .where(F.col("addr").isNotNull()).distinct().checkpoint(eager=True))
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         by_addr = (edges.join(labels, "node").groupBy("addr")
                    .agg(F.min("label").alias("addr_label")))
         offered = (edges.join(by_addr, "addr").groupBy("node")
@@ -47,8 +47,6 @@ def client_identity_groups(clients: DataFrame, max_rounds: int = 100) -> DataFra
         labels = nxt.drop("before")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (nodes.join(labels, "node").join(sizes, "label")
             .select("account", "ucc", F.col("label").alias("group_id"), "group_size"))

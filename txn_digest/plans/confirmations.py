@@ -250,7 +250,8 @@ def sip_window_snapshot(spark: SparkSession, root: str, as_of: datetime = C.EXAM
     """Write the run's joined SIP rows, null names included, as an audit snapshot."""
     from ..sources.snapshots import SIP_SNAPSHOT_SCHEMA, read_snapshot, write_snapshot
     out = out or fresh_dir(spark, "sip_snapshot")
-    write_snapshot(_sip_snapshot_rows(spark, root, as_of), out, SIP_SNAPSHOT_SCHEMA)
+    write_snapshot(_sip_snapshot_rows(spark, root, as_of), out, SIP_SNAPSHOT_SCHEMA,
+                   [as_of.date()])
     return read_snapshot(spark, out, SIP_SNAPSHOT_SCHEMA, [as_of.date()])
 
 
@@ -266,7 +267,7 @@ def lumpsum_join_snapshot(spark: SparkSession, root: str, as_of: datetime = C.EX
     rows = pairs.withColumns({"investment_amt": parse_amount_text("investment_amt"),
                               "txn_date": F.col("txn_day")})
     out = out or fresh_dir(spark, "lumpsum_snapshot")
-    write_snapshot(rows, out, LUMPSUM_SNAPSHOT_SCHEMA)
+    write_snapshot(rows, out, LUMPSUM_SNAPSHOT_SCHEMA, [as_of.date()])
     return read_snapshot(spark, out, LUMPSUM_SNAPSHOT_SCHEMA, [as_of.date()])
 
 

@@ -154,9 +154,11 @@ def files_to_outbox(spark: SparkSession, files: DataFrame, accounts: DataFrame,
     try:
         R.write_partitioned(run.quarantined.withColumn("run_date", F.lit(config.run_date)),
                             out + "/quarantined_files", ("run_date",))
-        write_snapshot(run.sip_rows, out + "/sip_snapshot", SIP_SNAPSHOT_SCHEMA)
-        write_snapshot(run.lumpsum_rows, out + "/lumpsum_snapshot", LUMPSUM_SNAPSHOT_SCHEMA)
-        R.write_outbox(run.messages, out + "/outbox")
+        write_snapshot(run.sip_rows, out + "/sip_snapshot", SIP_SNAPSHOT_SCHEMA,
+                       [config.run_date])
+        write_snapshot(run.lumpsum_rows, out + "/lumpsum_snapshot", LUMPSUM_SNAPSHOT_SCHEMA,
+                       [config.run_date])
+        R.write_outbox(run.messages, out + "/outbox", [config.run_date])
     finally:
         run.release()
     return R.read_outbox(spark, out + "/outbox", [config.run_date])

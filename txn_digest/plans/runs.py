@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,28 +75,52 @@ def build_envelope(digests: DataFrame, accounts: DataFrame) -> DataFrame:
                     F.lit(CONTENT_TYPE).alias("content_type"), "body", "n_items", "deliverable")
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_date")) -> None:
-    """Write ``df`` replacing only the partitions it holds.
+def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_date"),
+                      run_dates=()) -> None:
+    """Write ``df`` replacing only the partitions it holds and those of ``run_dates``.
+
+    A partition that an earlier attempt at one of these runs wrote and ``df`` lacks is
+    replaced by one blank row, which :func:`without_blanks` leaves out. So a rerun
+    withdraws what no longer holds, other runs stay as they are, and a write that is
+    cut short is made good by the next. There is at most one such partition per
+    account and run.
 
     The ``rebalance`` hint shuffles rows by the partition columns so each
     output partition is written by few tasks (few files), while AQE splits
     a partition that is too large, such as one big account's week, over
     several tasks and packs small ones together.
     """
+    if run_dates:
+        keys = df.select(*partition_by)
+        try:
+            old = (df.sparkSession.read.schema(df.schema).parquet(path).select(*partition_by)
+                   .where(F.col("run_date").isin(list(run_dates))).distinct().collect())
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            old = []
+        df = df.unionByName(df.sparkSession.createDataFrame(old, keys.schema),
+                            allowMissingColumns=True)
     (df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
-def write_outbox(messages: DataFrame, path: str) -> None:
-    """Write messages into the outbox at ``path``, replacing only the
-    (account, run_date) partitions they hold."""
-    write_partitioned(messages.select(*OUTBOX_COLUMNS), path)
+def without_blanks(df: DataFrame, partition_by=("account", "run_date")) -> DataFrame:
+    """Rows that hold more than their partition's keys."""
+    return df.where(F.coalesce(*[F.col(c).cast("string") for c in df.columns
+                                 if c not in partition_by]).isNotNull())
+
+
+def write_outbox(messages: DataFrame, path: str, run_dates=()) -> None:
+    """Write the messages of ``run_dates`` into the outbox at ``path``, replacing all
+    that these runs wrote before."""
+    write_partitioned(messages.select(*OUTBOX_COLUMNS), path, run_dates=run_dates)
 
 
 def read_outbox(spark: SparkSession, path: str, run_dates=None) -> DataFrame:
     """Read the outbox with its declared schema, optionally only some runs."""
-    df = spark.read.schema(OUTBOX_SCHEMA).parquet(path)
+    df = spark.read.schema(OUTBOX_SCHEMA).parquet(path).where(F.col("message_id").isNotNull())
     if run_dates is not None:
         df = df.where(F.col("run_date").isin(list(run_dates)))
     return df.select(*OUTBOX_COLUMNS)
@@ -107,7 +132,7 @@ def weekly_outbox_run(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame,
     return the run's rows as written."""
     schedule = Schedule.single(config.as_of)
     messages = build_envelope(run_digests(clients, sips, lumpsums, schedule, config), accounts)
-    write_outbox(messages, out)
+    write_outbox(messages, out, [config.run_date])
     return read_outbox(accounts.sparkSession, out, [config.run_date])
 
 
@@ -154,6 +179,7 @@ def backfill(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, accounts:
             break
         part = Schedule(schedule.as_of(batch[0]), schedule.as_of(batch[-1]), schedule.every_days)
         messages = build_envelope(run_digests(clients, sips, lumpsums, part, config), accounts)
-        write_outbox(messages, out)
-        _record_runs(spark, out, [schedule.as_of(k).date() for k in batch])
+        dates = [schedule.as_of(k).date() for k in batch]
+        write_outbox(messages, out, dates)
+        _record_runs(spark, out, dates)
     return read_outbox(spark, out, schedule.run_dates())

@@ -42,6 +42,7 @@ def _cell(text: str) -> str | None:
 
 def decode_csv(content: bytes) -> Lines:
     """UTF-8 CSV: comma separated, double-quote quoting, CRLF or LF line ends."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))  # cells of any length
     text = content.decode("utf-8", errors="replace")
     if text.startswith("\ufeff"):
         text = text[1:]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..plans.runs import write_partitioned
+from ..plans.runs import without_blanks, write_partitioned
 
 SIP_SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("account", T.StringType()),
@@ -52,10 +52,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_snapshot(df: DataFrame, path: str, schema: T.StructType | None = None) -> None:
-    """Write a snapshot, replacing only the (account, run_date) partitions it
-    holds; with ``schema`` the columns are first cast to it, in its order."""
-    write_partitioned(conform(df, schema) if schema is not None else df, path)
+def write_snapshot(df: DataFrame, path: str, schema: T.StructType | None = None,
+                   run_dates=()) -> None:
+    """Write a snapshot, replacing the (account, run_date) partitions it holds and
+    all that ``run_dates`` wrote before; with ``schema`` the columns are first cast to it, in its order."""
+    write_partitioned(conform(df, schema) if schema is not None else df, path,
+                      run_dates=run_dates)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -63,7 +65,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None =
     """Read a snapshot back, with its declared schema when given (no type is
     inferred again, so text codes keep their leading zeros)."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
+    df = without_blanks(reader.parquet(path))
     if run_dates is not None:
         df = df.where(F.col("run_date").isin(list(run_dates)))
     return df.select(*[f.name for f in schema.fields]) if schema is not None else df

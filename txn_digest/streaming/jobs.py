@@ -36,9 +36,12 @@ def lumpsum_stream_alerts(spark: SparkSession, root: str, out: str | None = None
     """One alert per large purchase order from the stream of landed lump-sum rows."""
     prepare(spark)
     out = out or fresh_dir(spark, "lumpsum_alerts")
-    sink = landed.alert_large_purchases(spark, root, _schema(spark, root, "lumpsum_txns"), out)
-    return spark.read.parquet(sink).select("order_no", "account", "ucc", "scheme", "amount",
-                                           "txn_day", "exported_at")
+    alerts = landed.alert_large_purchases(
+        spark, root, _schema(spark, root, "lumpsum_txns"), out).state()
+    if alerts is None:
+        return spark.createDataFrame([], "order_no bigint, account string, ucc string, scheme string, "
+                                         "amount decimal(18,2), txn_day date, exported_at timestamp")
+    return alerts.select("order_no", "account", "ucc", "scheme", "amount", "txn_day", "exported_at")
 
 
 def sip_daily_counts_stream(spark: SparkSession, root: str, out: str | None = None

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,11 +30,12 @@ from ..sources.tables import as_timestamps
 
 def landed_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                   files_per_batch: int | None = None) -> DataFrame:
-    """Rows of ``<folder>/<table>*.parquet`` files as they land."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Rows of ``<folder>/<table>*.parquet`` as they land, whether each is one file or a
+    folder of part files."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{table}*.parquet"))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool):
@@ -56,11 +58,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _earlier(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    """Rows that batches before ``batch_id`` wrote to ``sink``."""
+def _written(spark: SparkSession, sink: str) -> DataFrame | None:
+    """What the batches so far wrote to ``sink``, or None if no batch had any rows."""
     if not _exists(spark, sink):
         return None
-    return spark.read.parquet(sink).where(F.col("batch_id") < batch_id)
+    try:
+        return spark.read.parquet(sink)
+    except AnalysisException as err:
+        if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
 
 
 def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
@@ -87,9 +94,9 @@ class ChangeLog:
 
     def state(self) -> DataFrame | None:
         """The latest row of every key, or None before the first batch."""
-        if not _exists(self.spark, self.path):
+        log = _written(self.spark, self.path)
+        if log is None:
             return None
-        log = self.spark.read.parquet(self.path)
         values = [c for c in log.columns if c not in self.keys + ["batch_id"]]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), "batch_id").alias("_v"))
@@ -123,34 +130,25 @@ def keep_registry_current(spark: SparkSession, folder: str, schema: T.StructType
 def alert_large_purchases(spark: SparkSession, folder: str, schema: T.StructType, out: str,
                           minimum=10000, trigger_once: bool = True,
                           files_per_batch: int | None = None):
-    """Add one alert per large purchase order to ``out/alerts``.
+    """Keep one alert per large purchase order, with the values of its earliest
+    qualifying listing, in the change log ``out/alerts``.
 
-    Within a batch an order alerts on its earliest qualifying listing; orders
-    alerted by earlier batches are skipped by an anti-join with the sink.
-    Each batch writes its own ``batch_id`` partition, which a replay of that
-    batch replaces, so no order alerts twice.
+    The state store holds each order's earliest listing. An export that lands late
+    but lists an order earlier corrects the order's alert instead of adding another.
     """
     prepare(spark)
-    sink = os.path.join(out, "alerts")
-
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        rows = (as_timestamps(batch)
-                .withColumn("amount", parse_amount_text("investment_amt"))
-                .where((F.col("txn_type") == PURCHASE_TYPE)
-                       & (F.col("amount") >= F.lit(minimum).cast("decimal(18,2)"))))
-        first = F.struct("exported_at", "source_file", "row_no", "account", "ucc", "scheme",
-                         "amount", parse_date_day("txn_date").alias("txn_day"))
-        alerts = rows.groupBy("order_no").agg(F.min(first).alias("f")).select(
-            "order_no", *[F.col("f")[c].alias(c) for c in
-                          ("account", "ucc", "scheme", "amount", "txn_day", "exported_at")])
-        seen = _earlier(spark, sink, batch_id)
-        if seen is not None:
-            alerts = alerts.join(seen.select("order_no"), "order_no", "left_anti")
-        _write_batch(alerts, sink, batch_id)
-
-    query = _run(landed_stream(spark, folder, "lumpsum_txns", schema, files_per_batch),
-                 alert, os.path.join(out, "_checkpoint"), trigger_once)
-    return query if query is not None else sink
+    log = ChangeLog(spark, os.path.join(out, "alerts"), ["order_no"])
+    rows = (as_timestamps(landed_stream(spark, folder, "lumpsum_txns", schema, files_per_batch))
+            .withColumn("amount", parse_amount_text("investment_amt"))
+            .where((F.col("txn_type") == PURCHASE_TYPE)
+                   & (F.col("amount") >= F.lit(minimum).cast("decimal(18,2)"))))
+    first = F.struct("exported_at", "source_file", "row_no", "account", "ucc", "scheme",
+                     "amount", parse_date_day("txn_date").alias("txn_day"))
+    alerts = rows.groupBy("order_no").agg(F.min(first).alias("f")).select("order_no", "f.*")
+    writer = (alerts.writeStream.outputMode("update").foreachBatch(log.write)
+              .option("checkpointLocation", os.path.join(out, "_checkpoint")))
+    query = _start(writer, trigger_once)
+    return query if query is not None else log
 
 
 def count_daily_submissions(spark: SparkSession, folder: str, schema: T.StructType, out: str,
@@ -160,9 +158,9 @@ def count_daily_submissions(spark: SparkSession, folder: str, schema: T.StructTy
 
     A row counts when it was exported within ``late_days`` of its submission;
     later rows are dropped as too late. The state store keeps a count per
-    (account, submission day, registration); a ``late_days`` watermark on the
-    submission time lets Spark drop rows for days already closed and evict
-    their state. Changed counts are written to a change log per batch.
+    (account, submission day, registration). There is no watermark: one mistyped
+    future date would move it on and shut out every valid row after it. Changed
+    counts are written to a change log per batch.
     """
     prepare(spark)
     log = ChangeLog(spark, os.path.join(out, "state"), ["account", "day_window", "sip_reg_no"])
@@ -171,8 +169,7 @@ def count_daily_submissions(spark: SparkSession, folder: str, schema: T.StructTy
             .withColumn("s", parse_date_text("submission_date"))
             .where(F.col("s").isNotNull()
                    & (F.col("exported_at") <= F.col("s") + F.make_dt_interval(F.lit(late_days)))))
-    counts = (rows.withWatermark("s", f"{late_days} days")
-              .groupBy("account", F.window("s", "1 day").alias("day_window"), "sip_reg_no")
+    counts = (rows.groupBy("account", F.window("s", "1 day").alias("day_window"), "sip_reg_no")
               .agg(F.count(F.lit(1)).alias("n")))
     writer = (counts.writeStream.outputMode("update").foreachBatch(log.write)
               .option("checkpointLocation", os.path.join(out, "_checkpoint")))
@@ -195,14 +192,12 @@ def confirm_on_arrival(spark: SparkSession, folder: str, schema: T.StructType,
                        files_per_batch: int | None = None):
     """Confirm each SIP registration as the export listing it lands.
 
-    The stream keeps the first listing of each registration with a valid
-    submission date (``dropDuplicates`` on the registration number, whose
-    seen set lives in Spark's state store, so no batch rereads earlier
-    output). Every batch pairs its new registrations with their master rows
-    and writes one digest per recipient, dated by the day the export was
-    made, to ``out/digests``, and the registration numbers to
-    ``out/confirmed``; both go to the batch's own ``batch_id`` partition,
-    which a replay rewrites identically.
+    Every batch takes the earliest listing of each registration that has a valid
+    submission date, a client in the master and no confirmation yet, and writes one
+    digest per recipient, dated by the day the export was made, to ``out/digests``,
+    and the registration numbers to ``out/confirmed``. A registration whose client code
+    matches nobody stays open until a later export corrects it. Both tables go to the
+    batch's own ``batch_id`` partition, which a replay rewrites identically.
     """
     prepare(spark)
     digests_sink = os.path.join(out, "digests")
@@ -210,11 +205,19 @@ def confirm_on_arrival(spark: SparkSession, folder: str, schema: T.StructType,
     rows = (as_timestamps(landed_stream(spark, folder, "sip_registrations", schema,
                                         files_per_batch))
             .withColumn("submitted_at", parse_date_text("submission_date"))
-            .where(F.col("submitted_at").isNotNull())
-            .dropDuplicates(["sip_reg_no"]))
+            .where(F.col("submitted_at").isNotNull()))
 
     def confirm(regs: DataFrame, batch_id: int) -> None:
-        regs = regs.persist()
+        known = D.master_rows(clients).select("account", "ucc").distinct()
+        listing = F.struct("exported_at", "source_file", "row_no")
+        regs = regs.join(known, ["account", "ucc"], "left_semi")
+        seen = _written(spark, keys_sink)
+        if seen is not None:
+            earlier = seen.where(F.col("batch_id") < batch_id).select("sip_reg_no")
+            regs = regs.join(earlier, "sip_reg_no", "left_anti")
+        regs = regs.groupBy("sip_reg_no").agg(
+            F.min_by(F.struct(*[c for c in regs.columns if c != "sip_reg_no"]), listing).alias("r")
+        ).select("sip_reg_no", "r.*").persist()
         try:
             pairs = (D.master_rows(clients).join(
                 regs.select("account", "ucc", "sip_reg_no", "scheme", "installment_amt",
