@@ -94,14 +94,15 @@ def fit_scorer(features: list[np.ndarray], bad: np.ndarray, rounds: int = 150, d
     the weights and the intercept; with one class only, nothing is rejected."""
     if not len(bad) or bad.min() >= 0.5 or bad.max() < 0.5:
         return {}, -1.0
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    column = np.concatenate(features)
-    in_bad = np.bincount(column, bad[row], DIMENSIONS)
-    seen = np.bincount(column, minlength=DIMENSIONS)
+    in_bad, seen = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)
+    for own, share in zip(features, bad):
+        in_bad[own] += share
+        seen[own] += 1
     scale = (np.log((in_bad + 1) / (bad.sum() + 2))
              - np.log((seen - in_bad + 1) / ((1 - bad).sum() + 2)))
     telling = (np.abs(scale) > 1) & (seen >= 5)
-    row, column = row[telling[column]], column[telling[column]]
+    used = [own[telling[own]] for own in features]
+    row, column = np.repeat(np.arange(len(used)), [len(own) for own in used]), np.concatenate(used)
     weight, squares = np.zeros(DIMENSIONS), np.full(DIMENSIONS, 1e-6)
     intercept, square = -2.0, 1e-6
     for _ in range(rounds):

@@ -75,7 +75,9 @@ def links_through_neighbours(prints: DataFrame) -> DataFrame:
     hubs = (around.groupBy("centre").agg(F.min("print").alias("a"), F.max("print").alias("b"),
                                          F.count(F.lit(1)).alias("n")).where("n > 1"))
     few = hubs.where("n = 2").select("a", "b")
-    many = (around.join(hubs.where("n > 2").select("centre", "a"), "centre")
+    # Spark's size estimates leave out what explode adds, so it must be told not to
+    # broadcast these rows.
+    many = (around.hint("merge").join(hubs.where("n > 2").select("centre", "a"), "centre")
             .select("a", F.col("print").alias("b")))
     return few.union(many).where("a != b")
 
@@ -89,7 +91,7 @@ def links_through_segments(prints: DataFrame, max_bits: int) -> DataFrame:
                 for s, mask in list(enumerate(_masks()))[:-1] for i in range(64) if mask >> i & 1]
     keyed = prints.select("print", "grp", F.explode(F.array(*exact, *variants)).alias("k")).select(
         "print", "grp", "k.*")
-    a, b = keyed.alias("a"), keyed.alias("b")
+    a, b = keyed.alias("a").hint("merge"), keyed.alias("b")
     # A variant's two sides differ in the bit left out; equal bits are the exact
     # segment's case. So a pair appears at most once per segment.
     side = F.when(F.col("a.part") < len(SEGMENTS), F.col("a.print") < F.col("b.print")).otherwise(
