@@ -142,7 +142,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, id_col:
     sample = (rows.where(chosen).where(F.col("pattern") != silent)
               .select("pattern", _features_of(F.col("text")).alias("features")).toPandas())
     bad = posteriors(counts)
-    return fit_scorer(list(sample["features"]), sample["pattern"].map(bad).to_numpy(dtype=float))
+    features = [np.frombuffer(own, np.int32) for own in sample["features"]]
+    return fit_scorer(features, sample["pattern"].map(bad).to_numpy(dtype=float))
 
 
 def _votes_of(text: Column) -> Column:
@@ -152,10 +153,12 @@ def _votes_of(text: Column) -> Column:
 
 
 def _features_of(text: Column) -> Column:
+    """Each text's features as packed 32-bit integers: a tenth of the memory that lists
+    of numbers take on the driver."""
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique([*chain.from_iterable(map(word_features, set(t.split()))),
-                                     *text_features(t)]) for t in texts])
-    return F.pandas_udf(of, "array<int>")(text)
+        return pd.Series([np.unique(np.array([*chain.from_iterable(map(word_features, set(t.split()))),
+                                              *text_features(t)], np.int32)).tobytes() for t in texts])
+    return F.pandas_udf(of, "binary")(text)
 
 
 def with_badness(docs: DataFrame, model: tuple[dict[int, float], float], text_col: str = "text"
