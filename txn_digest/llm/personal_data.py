@@ -92,25 +92,33 @@ def disclosing_terms(rows: DataFrame, base: DataFrame, threshold: float, min_con
     near = base.select(value.alias("entity"), F.xxhash64("before", "after").alias("context"), F.explode(
         F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit(WORD),
                                               F.lit(0)))).alias("term"))
-    pairs = saved(near.groupBy("entity", "term").agg(
+    entities = base.groupBy(value.alias("entity")).agg(F.count(F.lit(1)).alias("n_entity"))
+    words = saved(rows.agg(F.sum(F.char_length("text") - F.char_length(F.translate("text", " ", "")) + 1)
+                           .alias("n_words")), "words")
+    information = F.greatest(F.log("n_words") - F.log("n_entity"), F.lit(1e-9))
+
+    def telling(pairs: DataFrame, n_term: str) -> DataFrame:
+        share = F.least("together", n_term) / F.col(n_term)
+        return pairs.withColumn("disclosure", 1 + F.log(share) / information).where(
+            F.col("disclosure") >= threshold)
+
+    # A word occurs at least as often as it stands near any value. That bound already
+    # rules out common words, before the corpus is searched for the others.
+    nearby = near.groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
+    pairs = (near.groupBy("entity", "term").agg(
         F.count_distinct("context").alias("contexts"), F.count(F.lit(1)).alias("together"))
-        .where(F.col("contexts") >= min_contexts), "pairs")
+        .where(F.col("contexts") >= min_contexts)
+        .join(entities, "entity").join(nearby, "term").join(F.broadcast(words)))
+    pairs = saved(telling(pairs, "n_near").drop("disclosure"), "pairs")
     # The candidates are a written table, so Spark broadcasts them only if they are small.
     tokens = rows.select("r1", "r2", F.explode(
         F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
     places = saved(tokens.join(pairs.select("term").distinct(), "term")
                    .groupBy("r1", "r2", "term").agg(F.count(F.lit(1)).alias("n")), "places")
-    entities = base.groupBy(value.alias("entity")).agg(F.count(F.lit(1)).alias("n_entity"))
-    terms = places.groupBy("term").agg(F.sum("n").alias("n_term"))
-    words = rows.agg(F.sum(F.char_length("text") - F.char_length(F.translate("text", " ", "")) + 1)
-                     .alias("n_words"))
-    information = F.log("n_words") - F.log("n_entity")
-    mutual = F.log(F.least("together", "n_term")) - F.log("n_term") + information
-    telling = (pairs.join(entities, "entity").join(terms, "term").join(F.broadcast(words))
-               .withColumn("disclosure", mutual / F.greatest(information, F.lit(1e-9)))
-               .where(F.col("disclosure") >= threshold)
-               .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
-    return places.join(telling, "term").select("r1", "r2", "term", "disclosure")
+    totals = places.groupBy("term").agg(F.sum("n").alias("n_term"))
+    terms = (telling(pairs.join(totals, "term"), "n_term")
+             .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+    return places.join(terms, "term").select("r1", "r2", "term", "disclosure")
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 3,

@@ -51,7 +51,9 @@ def posteriors(counts: dict[int, int], rounds: int = 100) -> dict[int, float]:
 
     ``counts`` maps patterns (``votes`` + 32 x the reviewers' vote, 2 where they
     abstain) to numbers of documents. Labellers are taken to err independently. The
-    first guess trusts every rejection; a few virtual votes keep rates off 0 and 1.
+    first guess trusts every rejection. Virtual votes keep rates off 0 and 1: one for each
+    heuristic, and as many as they gave for reviewers, who are taken to be right in 95 of
+    100 cases unless the other labellers speak against them.
     """
     patterns = np.array(sorted(counts), dtype=np.int64)
     n = np.array([counts[p] for p in patterns.tolist()], dtype=float)
@@ -61,8 +63,9 @@ def posteriors(counts: dict[int, int], rounds: int = 100) -> dict[int, float]:
         odds = np.log((n @ bad + 1) / (n @ (1 - bad) + 1)) * np.ones(len(n))
         for j in range(LABELLERS):
             spoke = vote[:, j] != ABSTAIN
-            rate = [(n * c * spoke @ (vote[:, j] == 1) + prior) / (n * c @ spoke + 1)
-                    for c, prior in ((bad, 0.5), (1 - bad, 0.01))]
+            expected, weight = ((0.5, 0.01), 1) if j < LABELLERS - 1 else ((0.95, 0.05), n @ spoke + 1)
+            rate = [(n * c * spoke @ (vote[:, j] == 1) + prior * weight) / (n * c @ spoke + weight)
+                    for c, prior in zip((bad, 1 - bad), expected)]
             odds += np.where(spoke, np.where(vote[:, j] == 1, np.log(rate[0] / rate[1]),
                                              np.log((1 - rate[0]) / (1 - rate[1]))), 0)
         bad = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
@@ -172,7 +175,7 @@ def with_badness(docs: DataFrame, model: tuple[dict[int, float], float], text_co
 
         def telling(word: str) -> tuple[int, ...]:
             if word not in known:
-                if len(known) > 500_000:  # bounds the memory for rare words
+                if len(known) > 100_000:  # bounds the memory for rare words
                     known.clear()
                 known[word] = tuple(f for f in word_features(word) if f in weights)
             return known[word]

@@ -82,33 +82,24 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def runs(text: bytes, _) -> Iterator[tuple]:
         for first, last, at in zip(*(x.tolist() for x in runs_of_windows(text, length, shared))):
-            yield first, last, xxhash.xxh3_64_intdigest(text[at:at + shared]) - (1 << 63)
-
-    def whole(text: bytes, todo: list) -> Iterator[tuple]:
-        for run in todo:
-            yield (run["start"], run["stop"], run["core"],
-                   *_halves(text[run["start"]:run["stop"] + length]))
+            yield (first, last, xxhash.xxh3_64_intdigest(text[at:at + shared]) - (1 << 63),
+                   *_halves(text[first:last + length]))
 
     def single(text: bytes, todo: list) -> Iterator[tuple]:
         for run in todo:
             for at in range(run["start"], run["stop"] + 1):
                 yield at, *_halves(text[at:at + length])
 
-    def again(found: DataFrame, *columns: str) -> DataFrame:
-        return docs.join(saved(found.groupBy("r1", "r2").agg(
-            F.collect_set(F.struct(*columns)).alias("todo")), "todo"), ["r1", "r2"])
-
-    found = saved(_over(docs, RUN + ", core long", runs), "runs")
+    found = saved(_over(docs, RUN + ", core long, h1 long, h2 long", runs), "runs")
     shared_cores = found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    found = saved(_over(again(found.join(shared_cores, "core"), "start", "stop", "core"),
-                        RUN + ", core long, h1 long, h2 long", whole), "whole-runs")
+    found = saved(found.join(shared_cores, "core"), "shared-runs")
 
     classes = saved(found.groupBy("h1", "h2", "core").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("r1", "r2", "start", "stop")).alias("one")), "classes")
     unclear = classes.where("n = 1").select("core").distinct()
-    edges = _over(again(classes.join(unclear, "core").select("one.*"), "start", "stop"),
-                  "at int, h1 long, h2 long", single)
-    edges = saved(edges, "windows")
+    todo = saved(classes.join(unclear, "core").select("one.*").groupBy("r1", "r2").agg(
+        F.collect_set(F.struct("start", "stop")).alias("todo")), "todo")
+    edges = saved(_over(docs.join(todo, ["r1", "r2"]), "at int, h1 long, h2 long", single), "windows")
     twice = edges.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
 
     whole_runs = found.join(classes.where("n > 1").select("h1", "h2", "core"), ["h1", "h2", "core"])

@@ -24,7 +24,7 @@ from .common import ascii_lower, corpus_table
 ALPHABET = string.ascii_lowercase + string.digits + "./-_?="
 SYMBOLS = len(ALPHABET) + 1
 CONTEXT = 3
-BINS = 200  # of the score, from -5 to 5
+LIMIT, BINS = 20.0, 1600  # of the score, from -LIMIT to LIMIT
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
          ("allow", "com/fr/"), ("block", "com/de/"))
 
@@ -108,14 +108,14 @@ def train(judged: DataFrame) -> tuple[np.ndarray, float]:
 
     score = spelling_score(F.col("address"), difference)
     bins = (judged.where(held_out).select("verdict", F.width_bucket(
-        score, F.lit(-5.0), F.lit(5.0), F.lit(BINS)).alias("bin")).groupBy("verdict", "bin").count().toPandas())
+        score, F.lit(-LIMIT), F.lit(LIMIT), F.lit(BINS)).alias("bin")).groupBy("verdict", "bin").count().toPandas())
     share = {v: np.zeros(BINS + 2) for v in sides}
     for verdict, own in bins.groupby("verdict"):
         share[verdict][own["bin"]] = own["count"] / own["count"].sum()
     # Below bin b: accepted addresses lost, rejected ones caught.
     errors = np.cumsum(share["allow"]) - np.cumsum(share["block"])
-    best = int(np.argmin(errors))
-    return difference, -5 + 10 * best / BINS
+    best = np.flatnonzero(errors <= errors.min() + 1e-9).mean()  # the middle of the gap
+    return difference, float(LIMIT * (2 * best / BINS - 1))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_col: str = "url"
