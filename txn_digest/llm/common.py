@@ -13,7 +13,14 @@ from ..sources.tables import table_path
 BLANKS = " \t\n\x0b\x0c\r"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of a few megabytes. Counted in rows, as by default,
+    a batch of long texts can take most of an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
+
+
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -35,6 +42,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared folder and read
     it back: later steps neither recompute it nor depend on the executors that
     made it."""
+    limit_batches(df.sparkSession)
     path = fresh_dir(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

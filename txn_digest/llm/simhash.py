@@ -65,12 +65,20 @@ def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE, text_col: str = "
     return docs.withColumn("fingerprint", compute(F.coalesce(F.col(text_col), F.lit(""))))
 
 
+def spread(prints: DataFrame) -> DataFrame:
+    """``prints`` over as many tasks as a shuffle has. They are few bytes in few files,
+    but each is about to become dozens of rows."""
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return prints.repartition(tasks, "print")
+
+
 def links_through_neighbours(prints: DataFrame) -> DataFrame:
     """Links that connect all fingerprints at most two bits apart: each one is
     linked to the smallest fingerprint around every value one bit from it."""
     flips = F.array(F.lit(0).cast("long"), *[F.lit(_signed(1 << i)) for i in range(64)])
-    around = prints.select("print", F.explode(F.transform(
-        flips, lambda f: F.col("print").bitwiseXOR(f))).alias("centre"))
+    # Counting centres and joining them back both use this one shuffle.
+    around = spread(prints).select("print", F.explode(F.transform(
+        flips, lambda f: F.col("print").bitwiseXOR(f))).alias("centre")).repartition("centre")
     # Only a centre with several fingerprints around it links anything.
     hubs = (around.groupBy("centre").agg(F.min("print").alias("a"), F.max("print").alias("b"),
                                          F.count(F.lit(1)).alias("n")).where("n > 1"))
@@ -89,7 +97,7 @@ def links_through_segments(prints: DataFrame, max_bits: int) -> DataFrame:
     variants = [F.struct(F.lit(64 * (s + 1) + i).alias("part"), _masked(mask & ~(1 << i)).alias("value"),
                          (_masked(1 << i) != 0).alias("bit"))
                 for s, mask in list(enumerate(_masks()))[:-1] for i in range(64) if mask >> i & 1]
-    keyed = prints.select("print", "grp", F.explode(F.array(*exact, *variants)).alias("k")).select(
+    keyed = spread(prints).select("print", "grp", F.explode(F.array(*exact, *variants)).alias("k")).select(
         "print", "grp", "k.*")
     a, b = keyed.alias("a").hint("merge"), keyed.alias("b")
     # A variant's two sides differ in the bit left out; equal bits are the exact
