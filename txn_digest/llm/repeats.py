@@ -4,12 +4,15 @@ A byte goes if a string of a given length covers it that also starts somewhere e
 Looking at every start would move the corpus hundreds of times over, so starts are
 handled in runs. Each window is anchored at the smallest hash of the short grams in its
 first part; equal windows have equal anchors, and consecutive windows with the same
-anchor form a run. Three steps then narrow the search down, each by counting equal
-hashes:
+anchor form a run. Four steps then narrow the search down, each by counting equal
+keys:
 
 1. the bytes that all windows of a run share: if they are unique, so are the windows;
 2. the whole run: if it is repeated, all its windows are;
-3. single windows, only where a repeated passage begins or ends inside a run.
+3. cells of a few windows, cut at fixed distances from the anchor, where a repeated
+   passage begins or ends inside a run;
+4. single windows, only where it does so inside a cell. A cell's windows share all but a
+   few bytes, which the cell carries along, so the texts are not needed again.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from .common import corpus_table, fingerprints, saved
 
 LENGTH = 400
 GRAM = 8
+CELL = 16
 RUN = "start int, stop int"
 
 
@@ -85,10 +89,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield (first, last, xxhash.xxh3_64_intdigest(text[at:at + shared]) - (1 << 63),
                    *_halves(text[first:last + length]))
 
-    def single(text: bytes, todo: list) -> Iterator[tuple]:
+    cell = min(CELL, length - shared + 1)
+
+    def cells(text: bytes, todo: list) -> Iterator[tuple]:
         for run in todo:
-            for at in range(run["start"], run["stop"] + 1):
-                yield at, *_halves(text[at:at + length])
+            start, stop = run["start"], run["stop"]
+            anchor = start + int(runs_of_windows(text[start:stop + length], length, shared)[2][0])
+            for last in range(anchor - (anchor - stop) // cell * cell, start - 1, -cell):
+                first = last - cell + 1  # of the whole cell, which the run may cut
+                a, b = max(first, start), min(last, stop)
+                yield (a, b, last, *_halves(text[last:first + length]),
+                       text[a:last], text[first + length:b + length])
 
     found = saved(_over(docs, RUN + ", core long, h1 long, h2 long", runs), "runs")
     shared_cores = found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
@@ -99,13 +110,27 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     unclear = classes.where("n = 1").select("core").distinct()
     todo = saved(classes.join(unclear, "core").select("one.*").groupBy("r1", "r2").agg(
         F.collect_set(F.struct("start", "stop")).alias("todo")), "todo")
-    edges = saved(_over(docs.join(todo, ["r1", "r2"]), "at int, h1 long, h2 long", single), "windows")
-    twice = edges.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-
-    whole_runs = found.join(classes.where("n > 1").select("h1", "h2", "core"), ["h1", "h2", "core"])
-    covered = (whole_runs.select("r1", "r2", "start", (F.col("stop") + length).alias("stop"))
-               .union(edges.join(twice, ["h1", "h2"]).select(
-                   "r1", "r2", F.col("at").alias("start"), (F.col("at") + length).alias("stop"))))
+    parts = saved(_over(docs.join(todo, ["r1", "r2"]), RUN + ", last int, h1 long, h2 long, "
+                        "before binary, after binary", cells), "cells")
+    kind = ["h1", "h2", "before", "after"]
+    kinds = saved(parts.groupBy(kind).agg(F.count(F.lit(1)).alias("n"), F.min(
+        F.struct("r1", "r2", "start", "stop", "last")).alias("one")), "cell-kinds")
+    unclear = (kinds.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+               .where("kinds > 1 and least = 1").select("h1", "h2"))
+    # What a window adds to the bytes that its cell shares: some before, the rest after.
+    own = F.concat(F.expr("substring(before, at - start + 1, last - at)"),
+                   F.expr(f"substring(after, 1, at - last + {cell - 1})"))
+    windows = saved(kinds.join(unclear, ["h1", "h2"]).select(
+        *kind, "one.*", F.explode(F.sequence("one.start", "one.stop")).alias("at"))
+        .select("r1", "r2", "at", "h1", "h2", (F.col("last") - F.col("at")).alias("ahead"), own.alias("own")), "windows")
+    window = ["h1", "h2", "ahead", "own"]
+    twice = windows.groupBy(window).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(window)
+
+    covered = (found.join(classes.where("n > 1").select("h1", "h2", "core"), ["h1", "h2", "core"])
+               .select("r1", "r2", "start", "stop")
+               .union(parts.join(kinds.where("n > 1").select(kind), kind).select("r1", "r2", "start", "stop"))
+               .union(windows.join(twice, window).select("r1", "r2", "at", "at"))
+               .withColumn("stop", F.col("stop") + length))
     return covered.groupBy("r1", "r2").agg(
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
