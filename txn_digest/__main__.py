@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from datetime import datetime
+from decimal import Decimal
 
 from .plans import activity, confirmations, quality, reports, text
 from .session import build_session
@@ -42,6 +43,11 @@ def main(argv=None) -> None:
     parser.add_argument("--out", help="folder for the tables the job writes")
     parser.add_argument("--files-dir", help="folder of export files (account=<id>/<file>)")
     parser.add_argument("--save", help="write the job's result here as Parquet")
+    parser.add_argument("--days", type=int, help="look-back of a run")
+    parser.add_argument("--minimum", type=Decimal, help="smallest lump sum to confirm")
+    parser.add_argument("--purchase-types", nargs="+", help="lump-sum transaction types to confirm")
+    parser.add_argument("--compat", action="store_true", default=None,
+                        help="match the messages of earlier mail runs")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     fn = jobs()[args.job]
@@ -55,6 +61,11 @@ def main(argv=None) -> None:
         kwargs["out"] = args.out
     if args.files_dir and "files_dir" in params:
         kwargs["files_dir"] = args.files_dir
+    for name in ("days", "minimum", "purchase_types", "compat"):
+        if getattr(args, name) is not None:
+            if name not in params and "settings" not in params:
+                parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
+            kwargs[name] = getattr(args, name)
     spark = build_session(args.master)
     result = fn(spark, args.root, **kwargs)
     if args.save:

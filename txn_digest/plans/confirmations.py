@@ -9,6 +9,7 @@ checkpoint folder unless given ``out``.
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +48,12 @@ def sip_confirmation_digests_compat(spark: SparkSession, root: str,
 
 
 def lumpsum_confirmation_digests(spark: SparkSession, root: str,
-                                 as_of: datetime = C.EXAMPLE_AS_OF) -> DataFrame:
-    """One lump-sum digest per recipient for purchases of at least 10,000
+                                 as_of: datetime = C.EXAMPLE_AS_OF, minimum=10000) -> DataFrame:
+    """One lump-sum digest per recipient for purchases of at least ``minimum``
     traded in the week up to the run day."""
     t = _tables(spark, root)
     return D.lumpsum_digests(t.client_master, t.lumpsum_txns, Schedule.single(as_of),
-                             RunConfig(as_of=as_of))
+                             RunConfig(as_of=as_of, minimum=Decimal(minimum)))
 
 
 def lumpsum_confirmation_digests_compat(spark: SparkSession, root: str,
@@ -75,23 +76,25 @@ def digest_items(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_
 
 
 def weekly_outbox_run(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF,
-                      out: str | None = None) -> DataFrame:
-    """One scheduled run for every account, written to the outbox table."""
+                      out: str | None = None, **settings) -> DataFrame:
+    """One scheduled run for every account, written to the outbox table.
+    ``settings`` are those of :class:`RunConfig`."""
     t = _tables(spark, root)
     out = out or fresh_dir(spark, "outbox")
     return R.weekly_outbox_run(t.client_master, t.sip_registrations, t.lumpsum_txns, t.accounts,
-                               out, RunConfig(as_of=as_of))
+                               out, RunConfig(as_of=as_of, **settings))
 
 
 def outbox_backfill_weekly(spark: SparkSession, root: str,
                            first_as_of: datetime = C.EXAMPLE_FIRST_AS_OF,
                            last_as_of: datetime = C.EXAMPLE_LAST_AS_OF,
-                           out: str | None = None, stop_after=None) -> DataFrame:
-    """Weekly runs over a date range, resumable after a stop."""
+                           out: str | None = None, stop_after=None, **settings) -> DataFrame:
+    """Weekly runs over a date range, resumable after a stop. ``settings`` are those
+    of :class:`RunConfig`."""
     t = _tables(spark, root)
     out = out or fresh_dir(spark, "outbox")
     return R.backfill(t.client_master, t.sip_registrations, t.lumpsum_txns, t.accounts, out,
-                      Schedule(first_as_of, last_as_of), RunConfig(as_of=first_as_of),
+                      Schedule(first_as_of, last_as_of), RunConfig(as_of=first_as_of, **settings),
                       stop_after=stop_after)
 
 

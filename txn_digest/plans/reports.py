@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..config import CLIENT_MASTER_LAYOUT, LUMPSUM_LAYOUT, SIP_LAYOUT, RunConfig, Schedule
+from ..config import (CLIENT_MASTER_LAYOUT, LUMPSUM_LAYOUT, SIP_LAYOUT, ReportLayout, RunConfig,
+                      Schedule)
 from ..functions.text import parse_amount_text, parse_date_day, parse_date_text, ts_lit
 from ..operators import digests as D
 from ..session import fresh_dir, prepare
@@ -64,21 +65,27 @@ def excel_report_decoding(spark: SparkSession, root: str) -> DataFrame:
     return RF.scan_report_grid(files.withColumn("format", fmt), keep=("format",)).drop("header")
 
 
+def _decoded(spark: SparkSession, root: str, layout: ReportLayout) -> DataFrame:
+    """Canonical rows of one class's exports; files of other classes are not decoded."""
+    own = _files(spark, root).where(RF.classify(F.col("path")) == layout.report)
+    return RF.decode_report(RF.classified_grid(own), layout)
+
+
 def decoded_client_master(spark: SparkSession, root: str) -> DataFrame:
     """Canonical client rows from every client-master export."""
-    return RF.decode_report(RF.classified_grid(_files(spark, root)), CLIENT_MASTER_LAYOUT)
+    return _decoded(spark, root, CLIENT_MASTER_LAYOUT)
 
 
 def decoded_sip_report(spark: SparkSession, root: str) -> DataFrame:
     """Canonical SIP rows from every SIP export, submission time parsed."""
-    rows = RF.decode_report(RF.classified_grid(_files(spark, root)), SIP_LAYOUT)
+    rows = _decoded(spark, root, SIP_LAYOUT)
     return rows.select("account", "path", "row_no", "ucc", "scheme", "installment_amt",
                        parse_date_text("submission_date").alias("submitted_at"), "start_date")
 
 
 def decoded_lumpsum_report(spark: SparkSession, root: str) -> DataFrame:
     """Canonical lump-sum rows from every lump-sum export, amount and day parsed."""
-    rows = RF.decode_report(RF.classified_grid(_files(spark, root)), LUMPSUM_LAYOUT)
+    rows = _decoded(spark, root, LUMPSUM_LAYOUT)
     return rows.select("account", "path", "row_no", "ucc", "investor", "scheme",
                        parse_amount_text("investment_amt").alias("investment_amt"),
                        parse_date_day("txn_date").alias("txn_date"), "txn_type")
@@ -115,14 +122,14 @@ def run_reports(spark: SparkSession, files: DataFrame, accounts: DataFrame,
     """Report files to a run's messages for every account.
 
     Files are listed and chosen from metadata (each account's three newest
-    up to ``as_of``, the newest per class), and only the chosen ones are
-    decoded, in parallel, one task per file. Decoded rows stand in for the
+    up to ``as_of``, the newest per class, in compatibility mode the oldest),
+    and only the chosen ones are decoded, in parallel. Decoded rows stand in for the
     landed tables (``source_file`` = path, ``row_no`` = line); a lump-sum
     file without a ``Transaction Type`` column passes the type test.
     """
     meta = files.select("path", "account", "modified_at").where(
         F.col("modified_at") <= ts_lit(config.as_of))
-    chosen = RF.report_file_choice(meta, 3, newest=True).select("path")
+    chosen = RF.report_file_choice(meta, 3, newest=not config.compat).select("path")
     # At most three paths per account, so the list is bounded by the accounts
     # table; as a literal filter it reaches the scan and skips other files' bytes.
     paths = [r.path for r in chosen.collect()]
@@ -166,8 +173,10 @@ def files_to_outbox(spark: SparkSession, files: DataFrame, accounts: DataFrame,
 
 def report_files_to_outbox(spark: SparkSession, root: str,
                            as_of: datetime = C.EXAMPLE_FILES_AS_OF,
-                           out: str | None = None, files_dir: str | None = None) -> DataFrame:
+                           out: str | None = None, files_dir: str | None = None,
+                           **settings) -> DataFrame:
     """End to end from each account's newest export files to the run's outbox.
+    ``settings`` are those of :class:`RunConfig`.
 
     The files come from the landed ``report_files`` table under ``root``, or,
     with ``files_dir``, straight from a folder of exports laid out as
@@ -180,7 +189,7 @@ def report_files_to_outbox(spark: SparkSession, root: str,
         files = as_timestamps(spark.read.parquet(table_path(root, "report_files")))
     accounts = read_table(spark, root, "accounts")
     return files_to_outbox(spark, files, accounts, out or fresh_dir(spark, "files_run"),
-                           RunConfig(as_of=as_of))
+                           RunConfig(as_of=as_of, **settings))
 
 
 def export_health(files: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:

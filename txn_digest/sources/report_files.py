@@ -93,8 +93,9 @@ def scan_report_grid(files: DataFrame, decoder=decode_any, header_line: Column |
                      keep=()) -> DataFrame:
     """Every file decoded into ``(path, account, row_no, n_rows, cells, header)``.
 
-    Each file is decoded whole by one task with ``decoder`` (bytes to lines);
-    files spread over tasks. ``header_line`` (a column over ``files``) names
+    Each file is decoded whole by one task with ``decoder`` (bytes to lines).
+    Files are spread over as many tasks as a shuffle has, since a scan puts
+    many small ones into one. ``header_line`` (a column over ``files``) names
     the line whose cells become every line's ``header``; without it
     ``header`` is NULL. Columns named in ``keep`` are copied from each file
     onto its lines. Empty files give no lines.
@@ -103,7 +104,9 @@ def scan_report_grid(files: DataFrame, decoder=decode_any, header_line: Column |
     src = files.select("path", "account", "content", hl.cast("int").alias("header_line"),
                        *keep)
     schema = T.StructType(GRID_SCHEMA.fields + [src.schema[name] for name in keep])
-    return src.mapInPandas(decode_files(header_line is not None, decoder, tuple(keep)), schema)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return src.repartition(tasks, "path").mapInPandas(
+        decode_files(header_line is not None, decoder, tuple(keep)), schema)
 
 
 def header_line_of(report: Column) -> Column:
