@@ -88,3 +88,11 @@ def test_header_check_names_missing_columns(spark):
 
 def test_csv_cells_of_any_length():
     assert decode_csv(b"a," + b"x" * 200_000) == [["a", "x" * 200_000]]
+
+
+def test_legacy_workbooks_are_listed_not_decoded(spark):
+    legacy = bytes.fromhex("d0cf11e0a1b11ae1") + b"made up, not a real workbook\n"
+    files = spark.createDataFrame([("x/SIP_Status_1.xls", "A", bytearray(legacy))],
+                                  "path string, account string, content binary")
+    assert RF.scan_report_grid(files).count() == 0
+    assert [r.path for r in RF.report_header_check(files).collect()] == ["x/SIP_Status_1.xls"]

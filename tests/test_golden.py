@@ -151,3 +151,43 @@ def test_exports_read_from_a_folder_give_the_same_outbox(spark, scratch):
         ("sip_single", "Bo Example", "bo@example.com", 1),
         ("sip_single", "Dropped Row", "drop@example.com", 1),
     ]
+
+
+def test_folder_runs_open_only_the_chosen_files(spark, scratch):
+    import os
+
+    from txn_digest.plans.reports import report_files_to_outbox
+    landing = os.path.join(scratch, "landing", "account=A1")
+    os.makedirs(landing)
+    exports = [("ActiveTrading [1].csv", MASTER), ("Status.csv", SIP), ("Lumpsum_Report.csv", LUMPSUM),
+               ("Status_later.csv", SIP)]
+    for i, (name, text) in enumerate(exports):
+        path = os.path.join(landing, name)
+        with open(path, "wb") as f:
+            f.write(text.encode())
+        stamp = datetime(2024, 3, 15 if i < 3 else 30, 9, i).timestamp()
+        os.utime(path, (stamp, stamp))
+    with open(os.path.join(landing, "Status_later.csv"), "ab") as f:
+        f.write(b" " * 100_000)
+    os.utime(os.path.join(landing, "Status_later.csv"), (stamp, stamp))
+    root = os.path.join(scratch, "tables")
+    accounts(spark, ["A1"]).write.parquet(os.path.join(root, "accounts.parquet"))
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "50000")  # opening the later file would fail
+    try:
+        out = report_files_to_outbox(spark, root, AS_OF, out=os.path.join(scratch, "run"),
+                                     files_dir=os.path.join(scratch, "landing"))
+        assert out.count() == 5
+    finally:
+        spark.conf.unset(limit)
+
+
+def test_a_rerun_withdraws_files_from_the_quarantine_list(spark, scratch):
+    from txn_digest.sources.snapshots import read_snapshot
+    files = _files(spark)
+    emptied = files.withColumn("content", F.when(~F.col("path").contains("Lumpsum"), F.col("content")))
+    listed = []
+    for version in (emptied, files):
+        files_to_outbox(spark, version, accounts(spark, ["A1"]), scratch, RunConfig(as_of=AS_OF))
+        listed.append(read_snapshot(spark, scratch + "/quarantined_files").count())
+    assert listed[0] > 0 and listed[1] == 0

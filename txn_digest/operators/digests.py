@@ -292,6 +292,20 @@ def run_digest_table(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame,
     return group_digests(items, by_family=True)
 
 
+def run_digest_counts(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame,
+                      schedule: Schedule, config: RunConfig = RunConfig()) -> DataFrame:
+    """The rows of :func:`run_digest_table` without items and body: items are counted,
+    not gathered."""
+    items = run_items(run_pairs(clients, sips, lumpsums, schedule, config), config)
+    counts = (items.groupBy("run_date", "account", "family", "investor",
+                            F.col("email").alias("to_address"))
+              .agg(F.count(F.lit(1)).alias("n_items")))
+    kind = (F.when(F.col("family") == "lumpsum", "lumpsum")
+            .when(F.col("n_items") == 1, "sip_single").otherwise("sip_multi"))
+    return counts.select("account", "run_date", kind.alias("kind"), "investor", "to_address",
+                         "n_items", is_good_email("to_address").alias("deliverable"))
+
+
 def sip_digests(clients: DataFrame, sips: DataFrame, schedule: Schedule,
                 config: RunConfig = RunConfig(), compat: bool = False) -> DataFrame:
     """SIP digests of every run in ``schedule``."""

@@ -99,11 +99,11 @@ def outbox_backfill_weekly(spark: SparkSession, root: str,
 
 
 def _messages(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
-    """The run's outbox rows, computed without writing them."""
+    """The run's messages with their ids and numbers of items, but without their text."""
     t = _tables(spark, root)
-    return R.build_envelope(R.run_digests(t.client_master, t.sip_registrations, t.lumpsum_txns,
-                                           Schedule.single(as_of), RunConfig(as_of=as_of)),
-                             t.accounts)
+    counts = D.run_digest_counts(t.client_master, t.sip_registrations, t.lumpsum_txns,
+                                 Schedule.single(as_of), RunConfig(as_of=as_of))
+    return counts.withColumn("message_id", R.digest_id())
 
 
 def _sip_items(spark: SparkSession, root: str, as_of: datetime, extra=()) -> DataFrame:
@@ -164,14 +164,11 @@ def dual_kind_investors(spark: SparkSession, root: str, as_of: datetime = C.EXAM
                         ) -> DataFrame:
     """Recipients who get both a SIP and a lump-sum confirmation in the run.
 
-    One aggregation over the run's digests per recipient (NULL name or
-    address being a value of its own) replaces a join of two digest sets.
+    One aggregation over the run's messages per recipient (NULL name or
+    address being a value of its own) replaces a join of two sets of them.
     """
-    t = _tables(spark, root)
-    digests = R.run_digests(t.client_master, t.sip_registrations, t.lumpsum_txns,
-                            Schedule.single(as_of), RunConfig(as_of=as_of))
     is_lump = F.col("kind") == "lumpsum"
-    return (digests.groupBy("account", "investor", "to_address")
+    return (_messages(spark, root, as_of).groupBy("account", "investor", "to_address")
             .agg(F.max(F.when(~is_lump, F.col("n_items"))).alias("sip_items"),
                  F.max(F.when(is_lump, F.col("n_items"))).alias("lumpsum_items"))
             .where(F.col("sip_items").isNotNull() & F.col("lumpsum_items").isNotNull()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -117,15 +118,16 @@ class ReportRun:
         self.grid.unpersist()
 
 
-def run_reports(spark: SparkSession, files: DataFrame, accounts: DataFrame,
-                config: RunConfig) -> ReportRun:
+def run_reports(spark: SparkSession, files: DataFrame, accounts: DataFrame, config: RunConfig,
+                load: Callable[[list[str]], DataFrame] | None = None) -> ReportRun:
     """Report files to a run's messages for every account.
 
     Files are listed and chosen from metadata (each account's three newest
     up to ``as_of``, the newest per class, in compatibility mode the oldest),
     and only the chosen ones are decoded, in parallel. Decoded rows stand in for the
     landed tables (``source_file`` = path, ``row_no`` = line); a lump-sum
-    file without a ``Transaction Type`` column passes the type test.
+    file without a ``Transaction Type`` column passes the type test. ``load`` reads
+    the files with the given paths, for sources that a filter on ``path`` does not reach.
     """
     meta = files.select("path", "account", "modified_at").where(
         F.col("modified_at") <= ts_lit(config.as_of))
@@ -133,7 +135,7 @@ def run_reports(spark: SparkSession, files: DataFrame, accounts: DataFrame,
     # At most three paths per account, so the list is bounded by the accounts
     # table; as a literal filter it reaches the scan and skips other files' bytes.
     paths = [r.path for r in chosen.collect()]
-    picked = files.where(F.col("path").isin(paths))
+    picked = load(paths) if load and paths else files.where(F.col("path").isin(paths))
     grid = RF.classified_grid(picked).persist(StorageLevel.MEMORY_AND_DISK)
     clients = (RF.decode_report(grid, CLIENT_MASTER_LAYOUT)
                .withColumnRenamed("path", "source_file"))
@@ -148,19 +150,21 @@ def run_reports(spark: SparkSession, files: DataFrame, accounts: DataFrame,
         "investment_amt": parse_amount_text("investment_amt"), "txn_date": F.col("txn_day")})
     messages = R.build_envelope(R.run_digests(clients, sips, lumpsums, schedule, config),
                                 accounts)
-    return ReportRun(messages, sip_rows, lumpsum_rows, RF.report_header_check(picked), grid)
+    return ReportRun(messages, sip_rows, lumpsum_rows, RF.report_header_check(picked, grid), grid)
 
 
 def files_to_outbox(spark: SparkSession, files: DataFrame, accounts: DataFrame, out: str,
-                    config: RunConfig) -> DataFrame:
+                    config: RunConfig, load: Callable[[list[str]], DataFrame] | None = None
+                    ) -> DataFrame:
     """Run :func:`run_reports` and write its outputs under ``out``: files
     missing required headers to ``quarantined_files``, the joined rows to
     ``sip_snapshot`` and ``lumpsum_snapshot``, the messages to ``outbox``.
-    Returns the run's outbox rows as written."""
-    run = run_reports(spark, files, accounts, config)
+    Each replaces what the same run wrote before; read the first three with
+    ``read_snapshot``. Returns the run's outbox rows as written."""
+    run = run_reports(spark, files, accounts, config, load)
     try:
         R.write_partitioned(run.quarantined.withColumn("run_date", F.lit(config.run_date)),
-                            out + "/quarantined_files", ("run_date",))
+                            out + "/quarantined_files", ("run_date",), [config.run_date])
         write_snapshot(run.sip_rows, out + "/sip_snapshot", SIP_SNAPSHOT_SCHEMA,
                        [config.run_date])
         write_snapshot(run.lumpsum_rows, out + "/lumpsum_snapshot", LUMPSUM_SNAPSHOT_SCHEMA,
@@ -183,13 +187,15 @@ def report_files_to_outbox(spark: SparkSession, root: str,
     ``account=<id>/<file>``.
     """
     prepare(spark)
+    load = None
     if files_dir:
         files = RF.list_report_files(spark, files_dir)
+        load = lambda paths: RF.list_report_files(spark, files_dir, paths=paths)
     else:
         files = as_timestamps(spark.read.parquet(table_path(root, "report_files")))
     accounts = read_table(spark, root, "accounts")
     return files_to_outbox(spark, files, accounts, out or fresh_dir(spark, "files_run"),
-                           RunConfig(as_of=as_of, **settings))
+                           RunConfig(as_of=as_of, **settings), load)
 
 
 def export_health(files: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
@@ -207,8 +213,7 @@ def export_health(files: DataFrame, accounts: DataFrame, as_of: datetime) -> Dat
     paths = [r.path for r in chosen.select("path").collect()]
     picked = files.where(F.col("path").isin(paths))
     heads = (RF.classified_grid(picked).where(F.col("row_no") == 0)
-             .select("path", "n_rows"))
-    missing = RF.report_header_check(picked).select("path", "missing")
+             .select("path", "n_rows", "header"))
     classes = F.array(*[F.lit(layout.report) for layout in (CLIENT_MASTER_LAYOUT, SIP_LAYOUT,
                                                              LUMPSUM_LAYOUT)])
     scaffold = accounts.select("account", F.explode(classes).alias("report"))
@@ -218,17 +223,19 @@ def export_health(files: DataFrame, accounts: DataFrame, as_of: datetime) -> Dat
         data_lines = (F.when(F.col("report") == layout.report, n) if data_lines is None
                       else data_lines.when(F.col("report") == layout.report, n))
     out = (scaffold.join(chosen, ["account", "report"], "left")
-           .join(heads, "path", "left").join(missing, "path", "left"))
+           .join(heads, "path", "left"))
+    lacking = F.when(F.col("path").isNotNull(),
+                     RF.missing_headers(F.col("report"), F.col("header")))
+    out = out.withColumn("missing", F.coalesce(lacking, F.array().cast("array<string>")))
     status = (F.when(F.col("path").isNull(), "no_file")
               .when(F.col("n_rows").isNull(), "empty")
-              .when(F.col("missing").isNotNull(), "missing_columns")
+              .when(F.size("missing") > 0, "missing_columns")
               .otherwise("ok"))
     return out.select(
         "account", "report", "path", "modified_at",
-        F.when(F.col("missing").isNull(), F.coalesce(data_lines, F.lit(0)))
+        F.when(F.size("missing") == 0, F.coalesce(data_lines, F.lit(0)))
         .otherwise(F.lit(0)).cast("long").alias("n_data_lines"),
-        F.coalesce("missing", F.array().cast("array<string>")).alias("missing"),
-        status.alias("status"))
+        "missing", status.alias("status"))
 
 
 def account_export_health(spark: SparkSession, root: str,

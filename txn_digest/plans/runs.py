@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +60,12 @@ def run_digests(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, schedu
                           lumpsum_digests(clients, lumpsums, schedule, config, compat=True))
 
 
+def digest_id() -> Column:
+    """The id of a digest's message, from what tells digests apart."""
+    return message_id(F.col("account"), F.date_format("run_date", "yyyy-MM-dd"), F.col("kind"),
+                      F.col("investor"), F.col("to_address"))
+
+
 def build_envelope(digests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Wrap digests as messages from their account's sender address.
 
@@ -68,9 +75,7 @@ def build_envelope(digests: DataFrame, accounts: DataFrame) -> DataFrame:
     senders = accounts.select("account", F.col("sender_email").alias("from_address"))
     d = digests.join(F.broadcast(senders), "account", "left")
     subject = F.when(F.col("kind") == "lumpsum", LUMPSUM_SUBJECT).otherwise(SIP_SUBJECT)
-    mid = message_id(F.col("account"), F.date_format("run_date", "yyyy-MM-dd"), F.col("kind"),
-                     F.col("investor"), F.col("to_address"))
-    return d.select("account", "run_date", mid.alias("message_id"), "kind", "investor",
+    return d.select("account", "run_date", digest_id().alias("message_id"), "kind", "investor",
                     "from_address", "to_address", subject.alias("subject"),
                     F.lit(CONTENT_TYPE).alias("content_type"), "body", "n_items", "deliverable")
 
@@ -90,6 +95,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_da
     a partition that is too large, such as one big account's week, over
     several tasks and packs small ones together.
     """
+    held = None
     if run_dates:
         keys = df.select(*partition_by)
         try:
@@ -99,11 +105,18 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_da
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
             old = []
-        df = df.unionByName(df.sparkSession.createDataFrame(old, keys.schema),
-                            allowMissingColumns=True)
-    (df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+        if old:
+            held = df = df.persist(StorageLevel.MEMORY_AND_DISK)  # for its keys, then its rows
+            stale = set(old) - set(df.select(*partition_by).distinct().collect())
+            df = df.unionByName(df.sparkSession.createDataFrame(list(stale), keys.schema),
+                                allowMissingColumns=True)
+    try:
+        (df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(path))
+    finally:
+        if held is not None:
+            held.unpersist()
 
 
 def without_blanks(df: DataFrame, partition_by=("account", "run_date")) -> DataFrame:

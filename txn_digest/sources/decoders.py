@@ -18,6 +18,7 @@ import sys
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -34,19 +35,22 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 _BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 _EPOCH = datetime(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+_BINARY_WORKBOOK = b"\xd0\xcf\x11\xe0"  # how legacy .xls files begin
 
 
 def _cell(text: str) -> str | None:
     return text if text != "" else None
 
 
-def decode_csv(content: bytes) -> Lines:
-    """UTF-8 CSV: comma separated, double-quote quoting, CRLF or LF line ends."""
+def decode_csv(content: bytes, most: int | None = None) -> Lines:
+    """UTF-8 CSV: comma separated, double-quote quoting, CRLF or LF line ends.
+    With ``most``, only so many lines from the top."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))  # cells of any length
     text = content.decode("utf-8", errors="replace")
     if text.startswith("\ufeff"):
         text = text[1:]
-    return [[_cell(c) for c in record] for record in csv.reader(io.StringIO(text, newline=""))]
+    records = csv.reader(io.StringIO(text, newline=""))
+    return [[_cell(c) for c in record] for record in islice(records, most)]
 
 
 def is_xlsx(content: bytes) -> bool:
@@ -145,11 +149,15 @@ def decode_xlsx(content: bytes) -> Lines:
     return lines
 
 
-def decode_any(content: bytes) -> Lines:
-    """Spreadsheet workbooks by their zip signature, CSV otherwise."""
-    if not content:
+def decode_any(content: bytes, most: int | None = None) -> Lines:
+    """Spreadsheet workbooks by their zip signature, CSV otherwise.
+
+    Legacy ``.xls`` workbooks cannot be read and give no lines, so the header check
+    lists them. ``most`` is as in :func:`decode_csv`; workbooks are read whole.
+    """
+    if not content or content.startswith(_BINARY_WORKBOOK):
         return []
-    return decode_xlsx(content) if is_xlsx(content) else decode_csv(content)
+    return decode_xlsx(content) if is_xlsx(content) else decode_csv(content, most)
 
 
 def decode_files(with_header: bool, decoder=decode_any, keep=()):

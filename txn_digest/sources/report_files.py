@@ -12,6 +12,9 @@ by header text in the JVM without joining lines back to their headers.
 
 from __future__ import annotations
 
+import re
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,13 +34,20 @@ GRID_SCHEMA = T.StructType([
 ])
 
 
-def list_report_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+def list_report_files(spark: SparkSession, root: str, glob: str = "*", paths=None) -> DataFrame:
     """Files under ``root`` whose name matches ``glob``, as report-file rows.
 
     ``account=<id>`` sub-folders become the ``account`` column. Contents are
-    read only if a later step selects them.
+    read only if a later step selects them, and then those of every listed file,
+    since a filter on ``path`` does not reach this source. To open some files only,
+    name them in ``paths``.
     """
-    df = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(root)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
+    if paths is None:
+        df = reader.load(root)
+    else:
+        literal = [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in paths]
+        df = reader.option("basePath", root).load(literal)
     account = F.col("account") if "account" in df.columns else F.lit(None).cast("string")
     return df.select("path", account.alias("account"),
                      F.col("modificationTime").alias("modified_at"), "length", "content")
@@ -190,22 +200,28 @@ def decode_report(grid: DataFrame, layout: ReportLayout) -> DataFrame:
                           layout.columns)
 
 
-def report_header_check(files: DataFrame) -> DataFrame:
+def missing_headers(report: Column, header: Column) -> Column:
+    """The required headers of a report class that a header line lacks: all of them
+    when there is no such line."""
+    required = None
+    for layout in LAYOUTS.values():
+        names = F.array(*[F.lit(h) for h in layout.required])
+        required = (F.when(report == layout.report, names) if required is None
+                    else required.when(report == layout.report, names))
+    return F.filter(required, lambda h: F.coalesce(~F.array_contains(header, h), F.lit(True)))
+
+
+def report_header_check(files: DataFrame, grid: DataFrame | None = None) -> DataFrame:
     """Files that are empty or lack required headers of their class, naming them.
 
-    Only the header line of each file is kept after decoding; an empty file
+    ``grid`` holds the files' lines from :func:`classified_grid` if they are decoded
+    already; otherwise each file is decoded down to its header line. An empty file
     or one too short to hold its header line lacks every required header.
     """
-    classes = classify_reports(files)
-    headers = (classified_grid(files).where(F.col("row_no") == 0)
-               .select("path", "header"))
-    out = classes.join(headers, "path", "left")
-    required = None
-    for layout in LAYOUTS.values():
-        names = F.array(*[F.lit(h) for h in layout.required])
-        required = (F.when(F.col("report") == layout.report, names) if required is None
-                    else required.when(F.col("report") == layout.report, names))
-    missing = F.filter(required, lambda h: F.coalesce(~F.array_contains(F.col("header"), h),
-                                                      F.lit(True)))
-    return (out.withColumn("missing", missing).where(F.size("missing") > 0)
-            .select("path", "account", "report", "missing"))
+    if grid is None:
+        top = 1 + max(layout.header_line for layout in LAYOUTS.values())
+        grid = classified_grid(files, partial(decode_any, most=top))
+    headers = grid.where(F.col("row_no") == 0).select("path", "header")
+    return (classify_reports(files).join(headers, "path", "left")
+            .withColumn("missing", missing_headers(F.col("report"), F.col("header")))
+            .where(F.size("missing") > 0).select("path", "account", "report", "missing"))
