@@ -96,3 +96,10 @@ def test_legacy_workbooks_are_listed_not_decoded(spark):
                                   "path string, account string, content binary")
     assert RF.scan_report_grid(files).count() == 0
     assert [r.path for r in RF.report_header_check(files).collect()] == ["x/SIP_Status_1.xls"]
+
+
+def test_lines_dropped_by_position(spark):
+    files = spark.createDataFrame([("a.csv", "A", bytearray(b"0\n1\n2\n3\n")), ("b.csv", "A", bytearray(b"0\n"))],
+                                  "path string, account string, content binary")
+    left = RF.drop_rows_at(RF.scan_report_grid(files), [0, 2])
+    assert sorted((r.path, r.cells[0]) for r in left.collect()) == [("a.csv", "1"), ("a.csv", "3")]

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rows import accounts, clients, lumpsums, sips
 from txn_digest.config import RunConfig, Schedule
-from txn_digest.functions.text import parse_amount_text, parse_date_text
+from txn_digest.functions.text import (format_day_first, normalize_key, parse_amount_text,
+                                       parse_date_text)
+from txn_digest.operators import activity, quality
 from txn_digest.operators import digests as D
 from txn_digest.plans import runs as R
 
@@ -166,3 +168,50 @@ def test_same_run_written_twice_keeps_rows_and_ids(spark, scratch):
     second = R.weekly_outbox_run(master, s, lump, acc, scratch, CFG).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     assert spark.read.parquet(scratch).where(F.col("run_date") == AS_OF.date()).count() == 2
+
+
+def test_client_codes_typed_as_numbers_read_as_their_digits(spark):
+    codes = spark.createDataFrame([(12345678.0,), (1.5,), (None,)], "code double")
+    assert [r[0] for r in codes.select(normalize_key("code", numeric=True)).collect()] == [
+        "12345678", "1.5", None]
+    texts = spark.createDataFrame([(" 007a",), (None,)], "code string")
+    assert [r[0] for r in texts.select(normalize_key("code")).collect()] == [" 007a", None]
+
+
+def test_dates_print_day_first(spark):
+    days = spark.createDataFrame([(datetime(2024, 3, 9, 23, 59),), (None,)], "day timestamp")
+    assert [r[0] for r in days.select(format_day_first("day")).collect()] == ["09-03-2024", None]
+
+
+def test_digest_counts_equal_the_digests(spark):
+    master = clients(spark, [("A", "U1", "Ann Example", "ann@example.com", 2),
+                             ("A", "U2", "Bo Example", None, 3)])
+    sip_rows = sips(spark, [(1, "A", "U1", "Alpha", "500", "15-03-2024", 2),
+                            (2, "A", "U1", "Beta", "500", "14-03-2024", 3),
+                            (3, "A", "U2", "Alpha", "500", "15-03-2024", 4)])
+    lump_rows = lumpsums(spark, [(1, "A", "U1", "ANN", "Alpha", "20,000.00", "14-03-2024", 3),
+                                 (2, "A", "U2", "BO", "Alpha", "9,999.99", "14-03-2024", 4)])
+    columns = ["account", "run_date", "kind", "investor", "to_address", "n_items", "deliverable"]
+    args = (master, sip_rows, lump_rows, RUN, CFG)
+    counted = D.run_digest_counts(*args).select(columns).collect()
+    assert len(counted) == 3
+    assert sorted(counted, key=str) == sorted(D.run_digest_table(*args).select(columns).collect(), key=str)
+
+
+def test_unknown_client_codes_name_their_only_near_match(spark):
+    master = clients(spark, [("A", "AB1", "Ann", None, 2), ("A", "cd2", "Bo", None, 3),
+                             ("A", "CD2", "Cy", None, 4), ("B", "EF3", "Di", None, 2)])
+    rows = sips(spark, [(n, "A", code, "Alpha", "500", "15-03-2024", n) for n, code in enumerate(
+        ["AB1", " ab1", " ab1", "Cd2", "EF3", None])])
+    found = quality.orphan_client_codes(master, rows, "sip").collect()
+    assert sorted((r.ucc, r.n_rows, r.near_match) for r in found) == [
+        (" ab1", 2, "AB1"), ("Cd2", 1, None), ("EF3", 1, None)]
+
+
+def test_registrations_are_late_after_more_than_seven_days(spark):
+    rows = sips(spark, [(1, "A", "U1", "Alpha", "500", "05-03-2024", 2),
+                        (2, "A", "U1", "Alpha", "500", "08-03-2024 08:00:00", 3),  # seven days to the second
+                        (3, "A", "U1", "Alpha", "500", "31-02-2024", 4)])
+    found = activity.late_sip_registrations(rows).collect()
+    assert [(str(r.week_start)[:10], r.n_registrations, r.n_late, r.late_share) for r in found] == [
+        ("2024-03-04", 2, 1, 0.5)]

@@ -9,7 +9,6 @@ ANSI mode from aborting a whole run over one bad cell.
 from __future__ import annotations
 
 import re
-from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,21 +91,11 @@ def normalize_key(c: Column | str, numeric: bool = False) -> Column:
         c.cast("string"))
 
 
-def window_start(as_of: datetime, days: int = 7) -> datetime:
-    """The start of the trailing window: ``as_of`` minus ``days``, time kept."""
-    return as_of - timedelta(days=days)
-
-
 def format_day_first(c: Column | str) -> Column:
     """A date as ``dd-mm-yyyy``, as the portal's from-date prints it."""
     return F.date_format(_col(c), "dd-MM-yyyy")
 
 
-def parse_day_first(c: Column | str) -> Column:
-    """Alias of :func:`parse_date_text`: day-first date text to a TIMESTAMP."""
-    return parse_date_text(c)
-
-
 def parse_date_day(c: Column | str) -> Column:
     """Calendar day of a date text, NULL when invalid."""
     return F.to_date(parse_date_text(c))
@@ -123,11 +112,6 @@ def parse_amount_text(c: Column | str) -> Column:
     return F.when(s.rlike(_AMOUNT), s.try_cast(AMOUNT_TYPE))
 
 
-def parse_amount(c: Column | str) -> Column:
-    """Alias of :func:`parse_amount_text`."""
-    return parse_amount_text(c)
-
-
 def format_amount(c: Column | str) -> Column:
     """A decimal as shown in digests: commas every three digits, two decimals."""
     return F.format_number(_col(c).cast(AMOUNT_TYPE), 2)

@@ -186,11 +186,6 @@ def rank_by_frequency(counts: DataFrame) -> DataFrame:
                                              F.col("email").asc_nulls_first()], "freq_rank")
 
 
-def distinct_investors(items: DataFrame, by_address: bool = True) -> DataFrame:
-    """Every recipient with at least one item; there is no more-than-one test."""
-    return items.select("run_date", *recipient_keys(by_address)).distinct()
-
-
 def collect_items(items: DataFrame, by_address: bool = True, by_family: bool = False
                   ) -> DataFrame:
     """One row per recipient and run (and family, with ``by_family``) with its
@@ -319,17 +314,3 @@ def lumpsum_digests(clients: DataFrame, lumpsums: DataFrame, schedule: Schedule,
     pairs = lumpsum_pairs(clients, lumpsums, schedule, config, compat)
     return group_digests(select_message_fields(pairs, "lumpsum", config, compat),
                          by_address=not compat)
-
-
-def sip_confirmations(clients: DataFrame, sips: DataFrame, as_of, compat: bool = False
-                      ) -> DataFrame:
-    """Confirmations of the SIPs submitted in the seven days up to ``as_of``."""
-    return sip_digests(clients, sips, Schedule.single(as_of),
-                       RunConfig(as_of=as_of, compat=compat), compat)
-
-
-def lumpsum_confirmations(clients: DataFrame, lumpsums: DataFrame, as_of, compat: bool = False
-                          ) -> DataFrame:
-    """Confirmations of the purchases of at least 10,000 traded in the week up to ``as_of``."""
-    return lumpsum_digests(clients, lumpsums, Schedule.single(as_of),
-                           RunConfig(as_of=as_of, compat=compat), compat)

@@ -100,23 +100,6 @@ def join_clients_lumpsums(clients: DataFrame, lumpsums: DataFrame) -> DataFrame:
         "order_no", "scheme", "investment_amt", "txn_date", "txn_type", "txn_file", "txn_row")
 
 
-def semi_join_investors(rows: DataFrame, keys: DataFrame, group_key=("account", "investor")
-                        ) -> DataFrame:
-    """Rows whose recipient key appears in ``keys`` (NULL equal to NULL)."""
-    cond = [rows[c].eqNullSafe(keys[c]) for c in group_key]
-    return rows.join(keys.select(*group_key), cond, "left_semi")
-
-
-def union_accounts(frames_by_account: dict[str, DataFrame]) -> DataFrame:
-    """One table from per-account tables, tagged with their account."""
-    frames = [df.withColumn("account", F.lit(account))
-              for account, df in frames_by_account.items()]
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
-
-
 def _floor_div(a: Column, b: int) -> Column:
     return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
 
