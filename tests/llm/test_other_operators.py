@@ -58,6 +58,31 @@ def test_main_text_leaves_out_the_template(spark):
     assert {r.page_id: r.text for r in got.collect()} == {1: "One & text", 2: "Two & text", 3: "", 4: "T\n\na b", 5: ""}
 
 
+def test_template_around_different_articles_is_left_out(spark):
+    page = "<div>Site name</div><article><p>{}</article><p>Imprint</p>"
+    loose = "<div>Shop</div><p>{}</p><p>{}</p>"
+    pages = [(1, "http://a.b/1", page.format("One")), (2, "http://a.b/2", page.format("Two")),
+             # The nearest path of /x/2 is /x/3, past a copy; of /y it is a page that shares less.
+             (3, "http://c.d/w", loose.format("W", "Offers")), (4, "http://c.d/x/2", loose.format("X", "News")),
+             (5, "http://c.d/x/21", loose.format("X", "News")), (6, "http://c.d/x/3", loose.format("Y", "News")),
+             (7, "http://e.f/1", "<p>Same"), (8, "http://e.f/2", "<p>Same"),
+             (9, "http://g.h/?id=1", loose.format("P", "Q")), (10, "http://g.h/?id=2", loose.format("R", "S"))]
+    got = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {
+        1: "One", 2: "Two", 3: "W\n\nOffers", 4: "X", 5: "X", 6: "Y", 7: "Same", 8: "Same", 9: "P\n\nQ", 10: "R\n\nS"}
+
+
+def test_nearest_different_page_matches_brute_force(spark):
+    rng = np.random.default_rng(6)
+    rows = sorted({("h", f"/{rng.integers(4)}/{rng.integers(300):b}", int(rng.choice([1, 2, 3], p=[.9, .05, .05])))
+                   for _ in range(900)} | {("one", "/", 1), ("one", "/a", 1)})
+    got = main_text.nearest_others(spark.createDataFrame(rows, "host string, path string, page int")).collect()
+    assert len(got) == sum(r[0] == "h" for r in rows) > 2 * main_text.NEAR
+    for r in got:
+        near = {p: len(os.path.commonprefix([r.path, p])) for h, p, c in rows if h == r.host and c != r.page}
+        assert r.other != r.page and near[r.other_path] == max(near.values())
+
+
 def test_links_between_embeddings_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((40, 32))

@@ -2,22 +2,23 @@
 
 Blocks of text inside elements that are declared to be something else (navigation,
 footers, forms, adverts, comments) are skipped while a page is parsed. What is left
-is compared with the page of the same host whose URL path is nearest: the longest
-common subsequence of their lines is the host's template and is deleted, except
-inside an article that the page itself marks as such.
+is compared with the page of the same host whose URL path is nearest, unless that is
+a copy: the longest common subsequence of their lines is the host's template and is
+deleted, except inside an article that the page itself marks as such.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranking import rank_within
-from .common import corpus_table, saved
+from .common import corpus_table, fingerprints, saved
 from .url_filter import host_and_path
 
 SKIPPED = frozenset({"head", "title", "script", "style", "noscript", "template", "nav", "header",
@@ -34,6 +35,7 @@ VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "l
                   "source", "track", "wbr"})
 ARTICLE = frozenset({"article", "main"})
 BLOCKS = "array<struct<text string, loose int>>"
+NEAR = 128  # pages of a host that one window looks at
 
 
 class Page(HTMLParser):
@@ -119,10 +121,44 @@ def common_lines(lines: list[str], other: list[str]) -> list[int]:
     return found[::-1]
 
 
-def template_lines(lines: list[str], other: list[str]) -> list[int]:
-    """Lines to delete from a page; none if the pages are copies of each other, which
-    say nothing about what belongs to the host."""
-    return [] if list(lines) == list(other) else common_lines(list(lines), list(other))
+def nearest_others(pages: DataFrame) -> DataFrame:
+    """For each of the distinct ``pages(host, path, page)`` the page with different
+    content on its host whose path shares the longest beginning with its own, as
+    ``other_path`` and ``other``; hosts without different pages are left out.
+
+    In the order of paths, that is the last different page before or the first after.
+    ``page`` identifies the content, and runs of equal pages are stepped over.
+    """
+    order = saved(rank_within(pages, ["host"], [F.col("path"), F.col("page")], "rank"), "page-order")
+    last = order.select("host", (F.col("rank") + 1).alias("rank"), F.col("page").alias("last"))
+    # A run of equal pages begins at its first rank. Windows over a few pages each, and one
+    # over their summaries, find the beginnings around every page of a large host.
+    begins = F.when(~F.col("last").eqNullSafe(F.col("page")), F.col("rank"))
+    runs = (order.join(last, ["host", "rank"], "left").withColumn("begin", begins)
+            .withColumn("part", F.floor(F.col("rank") / NEAR)))
+    own, parts = Window.partitionBy("host", "part").orderBy("rank"), Window.partitionBy("host").orderBy("part")
+    first, end = Window.unboundedPreceding, Window.unboundedFollowing
+    around = runs.groupBy("host", "part").agg(F.max("begin").alias("high"), F.min("begin").alias("low")).select(
+        "host", "part", F.max("high").over(parts.rowsBetween(first, -1)).alias("high"),
+        F.min("low").over(parts.rowsBetween(1, end)).alias("low"))
+    runs = (runs.withColumns({"begin": F.max("begin").over(own.rowsBetween(first, 0)),
+                              "next": F.min("begin").over(own.rowsBetween(1, end))})
+            .join(around, ["host", "part"])
+            .select("host", "path", "page", (F.coalesce("begin", "high") - 1).alias("before"),
+                    F.coalesce("next", "low").alias("after")))
+    for side in ("before", "after"):
+        there = order.select("host", F.col("rank").alias(side), F.struct("path", "page").alias(f"{side}_page"))
+        runs = runs.join(there, ["host", side], "left")
+
+    def shared(path: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([-1 if b is None else len(os.path.commonprefix([a, b])) for a, b in zip(path, other)],
+                         dtype="int64")
+
+    length = F.pandas_udf(shared, "long")
+    other = F.when(length("path", "after_page.path") > length("path", "before_page.path"),
+                   F.col("after_page")).otherwise(F.col("before_page"))
+    return (runs.withColumn("found", other).where("found is not null")
+            .select("host", "path", "page", F.col("found.path").alias("other_path"), F.col("found.page").alias("other")))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -130,38 +166,33 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     in page order, joined by an empty line.
 
     Null, empty and unparsable pages have empty text. Pages without a host are compared
-    with each other; repeated URLs count as one page for the comparison, and a host's
-    only page is not compared. An input column named ``text`` is replaced.
+    with each other. Pages with equal blocks are copies, which say nothing about what
+    belongs to the host, so a host that has only copies of one page keeps all lines.
+    An input column named ``text`` is replaced.
     """
     def parse(pages: pd.Series) -> pd.Series:
         return pd.Series([Page(html).blocks if html else [] for html in pages])
 
     def shared(own: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([template_lines(a, b) for a, b in zip(own, other)])
+        return pd.Series([common_lines(list(a), list(b)) for a, b in zip(own, other)])
 
     host, path = host_and_path(F.col(url_col))
     blocks = F.pandas_udf(parse, BLOCKS)(F.col(html_col))
     parsed = saved(pages.select(F.struct(*[c for c in pages.columns if c != html_col]).alias("row"),
                                 host.alias("host"), path.alias("path"), blocks.alias("blocks")), "blocks")
+    parsed = parsed.withColumn("page", F.struct(*[h.alias(f"h{i}") for i, h in enumerate(fingerprints(F.col("blocks")))]))
     loose = F.transform(F.filter("blocks", lambda b: b["loose"].isNotNull()), lambda b: b["text"])
     sites = saved(parsed.where(F.exists("blocks", lambda b: b["loose"].isNotNull()))
-                  .groupBy("host", "path").agg(F.min(loose).alias("lines")), "loose-lines")
-    ranked = rank_within(sites, ["host"], [F.col("path")], "rank")
-    # Neighbours are compared in pairs; an odd last page takes the one before it.
-    before = ranked.select("host", (F.col("rank") + 1).alias("rank"), F.col("lines").alias("before"))
-    after = ranked.select("host", (F.col("rank") - 1).alias("rank"), F.col("lines").alias("after"))
-    paired = (ranked.join(before, ["host", "rank"], "left").join(after, ["host", "rank"], "left")
-              .withColumn("other", F.when(F.col("rank") % 2 == 0, F.col("before"))
-                          .otherwise(F.coalesce("after", "before"))).where("other is not null"))
-    neighbours = saved(paired.select("host", "path", "other"), "neighbours")
-    deleted = (parsed.join(neighbours, ["host", "path"])
-               .select("host", "path", loose.alias("lines"), "other").distinct()
-               .select("host", "path", "lines", F.pandas_udf(shared, "array<int>")("lines", "other").alias("gone"))
-               .where(F.size("gone") > 0))
-    deleted = saved(deleted.select("host", "path", F.xxhash64("lines").alias("key"), "gone"), "template")
+                  .groupBy("host", "path", "page").agg(F.first(loose).alias("lines")), "loose-lines")
+    others = sites.select("host", F.col("path").alias("other_path"), F.col("page").alias("other"),
+                          F.col("lines").alias("other_lines"))
+    compared = (nearest_others(sites.select("host", "path", "page")).join(sites, ["host", "path", "page"])
+                .join(others, ["host", "other_path", "other"]))
+    deleted = saved(compared.select("host", "path", "page", F.pandas_udf(shared, "array<int>")(
+        "lines", "other_lines").alias("gone")).where(F.size("gone") > 0), "template")
     kept = F.filter("blocks", lambda b: b["loose"].isNull() | ~F.array_contains(
         F.coalesce("gone", F.array().cast("array<int>")), b["loose"]))
-    return (parsed.withColumn("key", F.xxhash64(loose)).join(deleted, ["host", "path", "key"], "left")
+    return (parsed.join(deleted, ["host", "path", "page"], "left")
             .select("row.*", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("_text"))
             .withColumn("text", F.col("_text")).drop("_text"))
 
