@@ -83,6 +83,16 @@ def test_nearest_different_page_matches_brute_force(spark):
         assert r.other != r.page and near[r.other_path] == max(near.values())
 
 
+def test_only_skipped_elements_are_left_out():
+    text = lambda html: [t for t, _ in main_text.Page(html).blocks]
+    assert text('<body class="no-sidebar"><div class="content has-sidebar">a</div>') == ["a"]
+    assert text('<body class="sidebar"><article class="comment">a</article><div id="sidebar">b</div>') == ["a"]
+    assert text('<div><p class="notice">a<p>b</div><p class="notice">c<div>d</div>') == ["b", "d"]
+    assert text('<ul><li class="ad">a<ul><li>b</ul>c<li>d</ul><ul><li class="ad">e</ul>f') == ["d", "f"]
+    assert text('<dl><dt class="ad">a<dd>b</dl><table><tr class="ad"><td>c<tr><td class="ad">d<td>e</table>f') == ["b", "e", "f"]
+    assert text("<head><title>a</title><body>b<nav><div>c</nav>d") == ["b", "d"]
+
+
 def test_links_between_embeddings_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((40, 32))

@@ -10,7 +10,7 @@ deleted, except inside an article that the page itself marks as such.
 from __future__ import annotations
 
 import os
-import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -21,13 +21,17 @@ from ..operators.ranking import rank_within
 from .common import corpus_table, fingerprints, saved
 from .url_filter import host_and_path
 
-SKIPPED = frozenset({"head", "title", "script", "style", "noscript", "template", "nav", "header",
+SKIPPED = frozenset({"title", "script", "style", "noscript", "template", "nav", "header",
                      "footer", "aside", "form", "button", "select", "dialog", "iframe", "svg"})
-# Words in class, id and role attributes that mark an element as not the main text.
+# Names in class, id and role attributes that mark an element as not the main text. Only
+# whole names count: "has-sidebar" says something else than "sidebar".
 MARKS = frozenset({"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs",
-                   "comment", "comments", "consent", "cookie", "cookies", "footer", "header", "menu",
-                   "nav", "navigation", "newsletter", "notice", "popup", "promo", "related", "share",
-                   "sidebar", "social", "sponsored", "subscribe"})
+                   "comment", "comments", "consent", "cookie", "cookie-banner", "cookie-notice", "cookies",
+                   "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
+                   "promo", "related", "related-posts", "share", "sidebar", "site-footer", "site-header",
+                   "social", "sponsored", "subscribe"})
+# These hold the main text, whatever their attributes say.
+KEPT = frozenset({"html", "body", "main", "article"})
 INLINE = frozenset({"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "dfn", "em", "font",
                     "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span",
                     "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"})
@@ -35,6 +39,20 @@ VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "l
                   "source", "track", "wbr"})
 ARTICLE = frozenset({"article", "main"})
 BLOCKS = "array<struct<text string, loose int>>"
+# Elements whose end tags may be left out: a start tag ends the nearest open element of
+# the first set, looking outwards up to one of the second.
+_CELLS = frozenset({"td", "th"})
+_GROUPS = frozenset({"tbody", "thead", "tfoot"})
+_TABLE = frozenset({"table"})
+_LIST = (frozenset({"li"}), frozenset({"ul", "ol", "menu"}))
+_TERMS = (frozenset({"dt", "dd"}), frozenset({"dl"}))
+_PARAGRAPH = (frozenset({"p"}), _CELLS | _TABLE | {"button", "caption", "object"})
+ENDED_BY = {"li": _LIST, "dt": _TERMS, "dd": _TERMS, "td": (_CELLS, _TABLE | {"tr"}),
+            "th": (_CELLS, _TABLE | {"tr"}), "tr": (frozenset({"tr"}), _TABLE), **dict.fromkeys(_GROUPS, (_GROUPS, _TABLE))}
+ENDS_PARAGRAPH = frozenset({
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+    "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr",
+    "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"})
 NEAR = 128  # pages of a host that one window looks at
 
 
@@ -46,8 +64,9 @@ class Page(HTMLParser):
         super().__init__()
         self.blocks: list[tuple[str, int | None]] = []
         self.parts: list[str] = []
-        self.loose = self.articles = self.depth = 0
-        self.skipping = ""
+        self.open: list[tuple[str, bool]] = []  # elements from the outermost, and whether each is skipped
+        self.counts: Counter[str] = Counter()  # of open elements: spares most searches among them
+        self.loose = self.articles = self.skipping = 0
         self.feed(html)
         self.close()
         self.end_block()
@@ -59,34 +78,56 @@ class Page(HTMLParser):
             self.blocks.append((text, None if self.articles else self.loose))
             self.loose += not self.articles
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipping:
-            self.depth += tag == self.skipping
+    def leave(self, first: int, last: int | None = None) -> None:
+        for tag, skipped in self.open[first:last]:
+            self.skipping -= skipped
+            self.articles -= tag in ARTICLE
+            self.counts[tag] -= 1
+        del self.open[first:last]
+
+    def end_nearest(self, tags: frozenset[str], within: frozenset[str]) -> None:
+        """End the innermost open element of ``tags`` with all it holds, if there is
+        one inside the innermost element of ``within``."""
+        if not any(self.counts[tag] for tag in tags):
             return
+        for at in range(len(self.open) - 1, -1, -1):
+            tag = self.open[at][0]
+            if tag in tags:
+                self.leave(at)
+                return
+            if tag in within:
+                return
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
-        elif tag == "br":
+            if tag in ENDS_PARAGRAPH:
+                self.end_nearest(*_PARAGRAPH)
+            if tag in ENDED_BY:
+                self.end_nearest(*ENDED_BY[tag])
+        elif tag == "br" and not self.skipping:
             self.parts.append(" ")
-        if tag not in VOID and (tag in SKIPPED or any(
-                k in ("class", "id", "role") and not MARKS.isdisjoint(re.split(r"[\W_]+", (v or "").lower()))
-                for k, v in attrs)):
-            self.skipping, self.depth = tag, 1
-        self.articles += tag in ARTICLE and not self.skipping
+        if tag not in VOID:
+            skipped = tag in SKIPPED or tag not in KEPT and any(
+                k in ("class", "id", "role") and not MARKS.isdisjoint((v or "").lower().split()) for k, v in attrs)
+            self.open.append((tag, skipped))
+            self.skipping += skipped
+            self.articles += tag in ARTICLE
+            self.counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID or not self.skipping:
-            self.handle_starttag(tag, attrs if tag in VOID else [])
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipping:
-            self.depth -= tag == self.skipping
-            if not self.depth:
-                self.skipping = ""
-            return
         if tag not in INLINE:
             self.end_block()
-        if tag in ARTICLE and self.articles:
-            self.articles -= 1
+            # A stray end tag in a cell ends nothing around its table.
+            self.end_nearest(frozenset({tag}), frozenset() if tag in KEPT else _TABLE)
+        elif self.counts[tag]:
+            at = next(at for at in range(len(self.open) - 1, -1, -1) if self.open[at][0] == tag)
+            self.leave(at, at + 1)
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
