@@ -70,6 +70,16 @@ def test_words_that_always_come_with_a_value_disclose_it(spark):
     assert found.where("doc_id >= 10 and size(spans) > 0").count() == 0
 
 
+def test_names_of_any_length_disclose_several_values_at_once(spark):
+    # Made-up contact lines of invented people.
+    rows = [(i, f"{w} ask Zebulon, Kim, 王明 or zeb42: zeb@example.com, +1 555 010 0000, 10.0.0.25 {w}x Akim") for i, w in
+            enumerate(("grain", "roofs", "boats", "lamps"))] + [(i, "ask akim or x " * 9) for i in range(10, 90)]
+    found = personal_data.find_personal_data(table(spark, rows)).where("doc_id < 10").collect()
+    for r in found:
+        terms = {rows[r.doc_id][1][s.start:s.stop] for s in r.spans if s.kind not in personal_data.KINDS}
+        assert terms == {"Zebulon", "Kim", "王明", "zeb42"}
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []

@@ -30,7 +30,9 @@ KINDS = {
 SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}  # no match without them
 TERM = "term"
 NEARBY = 80
-WORD = r"\p{L}{4,}"
+LETTERS = r"\p{L}\p{M}\p{N}"
+WORD = rf"[{LETTERS}]++"
+WHOLE_WORD = rf"(?<=[^{LETTERS}]){WORD}(?=[^{LETTERS}])"
 
 
 def luhn_valid(digits: Column) -> Column:
@@ -56,15 +58,26 @@ def is_valid(kind: Column, value: Column) -> Column:
 
 def located(rows: DataFrame, found: Column) -> DataFrame:
     """Matches with their positions: ``(r1, r2, kind, value, start, stop, before,
-    after)``, in characters, the end exclusive, with the text nearby.
+    after)``, in characters, the end exclusive, with the text nearby. That text has one
+    more character at either end, which tells whether the words there are whole.
 
     ``found`` is an array of ``(kind, gaps, matches)`` for each row's text.
     """
     one = rows.select("r1", "r2", F.explode(found).alias("f")).where(F.size("f.matches") > 0)
+    end = lambda gap, other: F.when(F.char_length(gap) > NEARBY, "").otherwise(F.coalesce(other, F.lit(" ")))
+    one_char, some = F.lit(1), F.lit(NEARBY + 1)
+
+    def before(m: Column, i: Column) -> Column:
+        gap = F.get("f.gaps", i)
+        return F.concat(end(gap, F.right(F.get("f.matches", i - 1), one_char)), F.right(gap, some), F.left(m, one_char))
+
+    def after(m: Column, i: Column) -> Column:
+        gap = F.get("f.gaps", i + 1)
+        return F.concat(F.right(m, one_char), F.left(gap, some), end(gap, F.left(F.get("f.matches", i + 1), one_char)))
+
     each = F.transform("f.matches", lambda m, i: F.struct(
         m.alias("value"), F.char_length(F.get("f.gaps", i)).alias("gap"),
-        F.right(F.get("f.gaps", i), F.lit(NEARBY)).alias("before"),
-        F.left(F.get("f.gaps", i + 1), F.lit(NEARBY)).alias("after")))
+        before(m, i).alias("before"), after(m, i).alias("after")))
     # Repeated rows have equal keys and equal matches.
     matches = (one.select("r1", "r2", "f.kind", F.posexplode(each).alias("at", "m"))
                .select("r1", "r2", "kind", "at", "m.*").distinct())
@@ -89,9 +102,10 @@ def disclosing_terms(rows: DataFrame, base: DataFrame, threshold: float, min_con
     contexts, so copies of one text prove nothing.
     """
     value = F.xxhash64("kind", F.lower("value"))
-    near = base.select(value.alias("entity"), F.xxhash64("before", "after").alias("context"), F.explode(
-        F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit(WORD),
-                                              F.lit(0)))).alias("term"))
+    sides = [F.regexp_extract_all(F.lower(side), F.lit(WHOLE_WORD), F.lit(0)).alias(side) for side in ("before", "after")]
+    near = (base.select("kind", value.alias("entity"), F.xxhash64("before", "after").alias("context"), *sides)
+            .select("*", F.explode(F.array_union("before", "after")).alias("term"))
+            .withColumns({side: F.array_contains(side, F.col("term")).cast("long") for side in ("before", "after")}))
     entities = base.groupBy(value.alias("entity")).agg(F.count(F.lit(1)).alias("n_entity"))
     words = saved(rows.agg(F.sum(F.char_length("text") - F.char_length(F.translate("text", " ", "")) + 1)
                            .alias("n_words")), "words")
@@ -102,9 +116,11 @@ def disclosing_terms(rows: DataFrame, base: DataFrame, threshold: float, min_con
         return pairs.withColumn("disclosure", 1 + F.log(share) / information).where(
             F.col("disclosure") >= threshold)
 
-    # A word occurs at least as often as it stands near any value. That bound already
-    # rules out common words, before the corpus is searched for the others.
-    nearby = near.groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
+    # A word may stand near several values at once, but before only one of each kind and
+    # after only one. So it occurs at least as often as it stands on one side of one kind.
+    # That bound rules out common words before the corpus is searched for the others.
+    nearby = (near.groupBy("kind", "term").agg(F.greatest(F.sum("before"), F.sum("after")).alias("n"))
+              .groupBy("term").agg(F.max("n").alias("n_near")))
     pairs = (near.groupBy("entity", "term").agg(
         F.count_distinct("context").alias("contexts"), F.count(F.lit(1)).alias("together"))
         .where(F.col("contexts") >= min_contexts)
@@ -138,7 +154,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.95, min_contexts: i
     base = saved(located(rows, found).where(is_valid(F.col("kind"), F.col("value"))), "personal-data")
 
     terms = disclosing_terms(rows, base, threshold, min_contexts)
-    word = F.concat(F.lit(r"(?iu)(?<!\p{L})\Q"), F.col("term"), F.lit(r"\E(?!\p{L})"))
+    word = F.concat(F.lit(rf"(?iu)(?<![{LETTERS}])\Q"), F.col("term"), F.lit(rf"\E(?![{LETTERS}])"))
     removed = (rows.join(terms, ["r1", "r2"])
                .withColumns({"kind": F.when(F.col("disclosure") >= 1, "removed").otherwise(TERM)}))
     gaps = F.array(F.struct(F.concat_ws(":", "kind", "term").alias("kind"), F.split("text", word, -1)
