@@ -16,7 +16,6 @@ def test_packed_pieces_give_back_every_token(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = packing.pack_documents(docs, packing.default_ranks(), size=128).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         pieces = sorted((r.start, r.ids) for r in got if r.doc_id == i)
         assert [t for _, ids in pieces for t in ids] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]

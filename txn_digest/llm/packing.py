@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -32,10 +33,12 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids_crc32 long,
 
 
 @lru_cache(maxsize=1)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a byte-pair rank file; names of special tokens are text."""
+def encoding(ranks: bytes, added: bytes) -> tiktoken.Encoding:
+    """The tokenizer of a byte-pair rank file and the JSON file of the same vocabulary,
+    which lists the added tokens."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
+    special = {t["content"]: t["id"] for t in json.loads(added)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=special,
                              mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
 
 
@@ -47,13 +50,22 @@ def tokenize(docs: DataFrame, ranks_path: str, size: int = SIZE, end_id: int = 0
     the ids as little-endian 32-bit integers.
 
     Null and empty text is the closing id alone. Repeated rows and rows without an
-    id are tokenised like any other. The rank file is read where the job is started.
+    id are tokenised like any other. Added tokens such as ``<|endoftext|>`` are single ids
+    wherever the text has them. The rank file and the ``.json`` file beside it are read
+    where the job is started.
     """
-    with open(ranks_path, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(ranks_path, "rb") as file, open(os.path.splitext(ranks_path)[0] + ".json", "rb") as added:
+        files = docs.sparkSession.sparkContext.broadcast((file.read(), added.read()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks.value).encode_ordinary
+        tokenizer = encoding(*files.value)
+        added = tokenizer.special_tokens_set
+
+        def encode(text: str) -> list[int]:
+            if any(token in text for token in added):
+                return tokenizer.encode(text, allowed_special=added, disallowed_special=())
+            return tokenizer.encode_ordinary(text)  # the same ids, sooner
+
         held: list[tuple[int | None, np.ndarray]] = []
         total = 0
         for batch in batches:
