@@ -6,9 +6,11 @@ import os
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txn_digest.llm import embedding_dedup, main_text, packing, url_filter
+from txn_digest.llm.common import fingerprints
 
 
 def test_packed_pieces_give_back_every_token(spark):
@@ -42,11 +44,23 @@ def test_spelling_models_tell_held_out_addresses_apart(spark):
     rng = np.random.default_rng(3)
     word = {"allow": ("garden", "museum", "school"), "block": ("casino", "poker", "bonus")}
     rows = [(v, f"{rng.choice(w)}-{rng.choice(w)}{rng.integers(99)}.net/") for v, w in word.items() for _ in range(300)]
-    judged = spark.createDataFrame(rows, "verdict string, address string")
-    difference, threshold = url_filter.train(judged)
-    for verdict, w in word.items():
-        score = difference[url_filter.grams(f"my{w[0]}{w[1]}.net/")].mean()
-        assert (score >= threshold) == (verdict == "allow")
+    new = {f"my{w[0]}{w[1]}.net/": v for v, w in word.items()}
+    assert spelling_verdicts(spark, rows, new) == new
+
+
+def test_spelling_beyond_latin_letters_counts(spark):
+    rng = np.random.default_rng(3)
+    word = {"allow": ("музеи", "школа", "книги"), "block": ("казик", "покер", "бонус")}
+    rows = [(v, f"a.net/{rng.choice(w)}-{rng.choice(w)}{rng.integers(10, 99)}") for v, w in word.items() for _ in range(300)]
+    new = {f"a.net/{w[0]}-{w[1]}-{w[2]}": v for v, w in word.items()}
+    assert spelling_verdicts(spark, rows, new) == new
+
+
+def spelling_verdicts(spark, judged, new):
+    rows = spark.createDataFrame([*judged, *((None, a) for a in new)], "verdict string, address string")
+    scores, threshold = url_filter.spelling_scores(rows)
+    found = rows.where("verdict is null").withColumns(dict(zip(("r1", "r2"), fingerprints(F.col("address")))))
+    return {r.address: "allow" if r.score >= threshold else "block" for r in found.join(scores, ["r1", "r2"]).collect()}
 
 
 def test_main_text_leaves_out_the_template(spark):

@@ -1,30 +1,27 @@
 """Accept or reject web addresses by rules and, where none fits, by their spelling.
 
-Two character models, one for addresses that the rules accept and one for those they
-reject, give each character a probability after the characters before it, blending
-contexts of every length up to :data:`CONTEXT`. An address is rejected if the mean
-log-likelihood difference per character is below a threshold calibrated on addresses
-held out from the counts.
+Two models, one for addresses that the rules accept and one for those they reject,
+give each byte of an address a probability after the bytes before it, blending
+contexts of every length up to :data:`CONTEXT`. Their counts are a table that grows
+with the addresses, and addresses are joined to it by the grams they hold. An address
+is rejected if the mean log-likelihood difference per byte is below a threshold
+calibrated on addresses held out from the counts.
 """
 
 from __future__ import annotations
 
-import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import ascii_lower, corpus_table
+from .common import ascii_lower, corpus_table, fingerprints, saved
 
-# A fixed alphabet bounds the models' size whatever the corpus holds; code 0 is any
-# other character and the start of an address.
-ALPHABET = string.ascii_lowercase + string.digits + "./-_?="
-SYMBOLS = len(ALPHABET) + 1
-CONTEXT = 3
+CONTEXT = 8
 LIMIT, BINS = 20.0, 1600  # of the score, from -LIMIT to LIMIT
+UNIT = 1e-6  # of a gram's difference; whole numbers add up to the same sum in any order
+VERDICTS = ("allow", "block")
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
          ("allow", "com/fr/"), ("block", "com/de/"))
 
@@ -50,72 +47,75 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found
 
 
-def grams(address: str) -> np.ndarray:
-    """Each character with the :data:`CONTEXT` characters before it, as one number."""
-    codes = np.frombuffer(address.encode("latin-1", "replace"), np.uint8)
-    codes = np.concatenate((np.zeros(CONTEXT, np.int64), _CODES[codes]))
-    return sum(codes[i:len(codes) - CONTEXT + i] * SYMBOLS ** (CONTEXT - i) for i in range(CONTEXT + 1))
+def grams(address: Column) -> Column:
+    """Each byte of a non-empty address with the :data:`CONTEXT` bytes before it; zeros
+    stand before the address."""
+    padded = F.concat(F.lit(bytes(CONTEXT)), address.cast("binary"))
+    return F.transform(F.sequence(F.lit(1), F.octet_length(address)),
+                       lambda at: F.substring(padded, at, F.lit(CONTEXT + 1)))
 
 
-_CODES = np.zeros(256, np.int64)
-_CODES[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(1, SYMBOLS)
+def gram_differences(counts: DataFrame) -> DataFrame:
+    """``(gram, difference)`` for ``counts(gram, allow, block)``: the difference of both
+    blended log-probabilities of a gram's last byte, in :data:`UNIT`.
 
-
-def log_likelihoods(counts: np.ndarray) -> np.ndarray:
-    """The blended log-probability of every gram. A context's counts are trusted as
-    far as they outnumber the different characters seen after it; the rest of the
-    weight goes to the context one character shorter, and at last to an even chance."""
-    chance = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for length in range(CONTEXT + 1):
-        seen = counts.reshape(-1, SYMBOLS ** length, SYMBOLS).sum(axis=0)
-        kinds = np.maximum((seen > 0).sum(axis=1, keepdims=True), 1)
-        shorter = np.tile(chance, (len(seen) // len(chance), 1))
-        chance = (seen + kinds * shorter) / (seen.sum(axis=1, keepdims=True) + kinds)
-    return np.log(chance).ravel().astype(np.float32)
-
-
-def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        for verdict, own in rows.groupby("verdict"):
-            gram, n = np.unique(np.concatenate([grams(a) for a in own["address"]]), return_counts=True)
-            yield pd.DataFrame({"verdict": verdict, "gram": gram, "n": n})
-
-
-def spelling_score(address: Column, difference: np.ndarray) -> Column:
-    """Mean log-likelihood difference per character, above 0 where the address reads
-    like accepted ones; 0 for an empty address."""
-    def score(addresses: pd.Series) -> pd.Series:
-        return pd.Series([float(difference[grams(a)].mean()) if a else 0.0 for a in addresses], dtype="float64")
-
-    return F.pandas_udf(score, "double")(address)
-
-
-def train(judged: DataFrame) -> tuple[np.ndarray, float]:
-    """The log-likelihood difference of every gram and the threshold, from all rows of
-    ``judged(address, verdict)``: four fifths are counted, one fifth, chosen by a hash
-    of the address, sets the threshold that errs least on either verdict. If a verdict
-    has no rows there is nothing to tell apart, and every address is accepted."""
+    A context's counts are trusted as far as they outnumber the different bytes seen
+    after it; the rest of the weight goes to the context one byte shorter, and at last
+    to an even chance.
+    """
+    ends = F.transform(F.sequence(F.lit(1), F.lit(CONTEXT + 1)),
+                       lambda size: F.substring("gram", CONTEXT + 2 - size, size))
+    parts = counts.select("gram", *VERDICTS, F.explode(ends).alias("part"))
+    # At most 256 different bytes follow a context.
+    after = Window.partitionBy(F.substring("part", F.lit(1), F.octet_length("part") - 1), F.octet_length("part"))
+    seen = parts.groupBy("part").agg(*[F.sum(v).alias(v) for v in VERDICTS]).select("part", *[F.struct(
+        F.col(v).alias("n"), F.sum(v).over(after).alias("total"),
+        F.greatest(F.sum((F.col(v) > 0).cast("long")).over(after), F.lit(1)).alias("kinds")).alias(v) for v in VERDICTS])
+    chains = parts.select("gram", "part").join(seen, "part").groupBy("gram").agg(F.sort_array(F.collect_list(
+        F.struct(F.octet_length("part").alias("size"), *VERDICTS))).alias("chain"))
+
+    def chance(verdict: str) -> Column:
+        return F.aggregate("chain", F.lit(1 / 256), lambda shorter, c: (
+            (c[verdict]["n"] + c[verdict]["kinds"] * shorter) / (c[verdict]["total"] + c[verdict]["kinds"])))
+
+    return chains.select("gram", F.round((F.log(chance("allow")) - F.log(chance("block"))) / UNIT)
+                         .cast("long").alias("difference"))
+
+
+def spelling_scores(addresses: DataFrame) -> tuple[DataFrame, float]:
+    """``(r1, r2, score)`` by the address's fingerprints, above 0 where it reads like
+    accepted ones, and the threshold, from all rows of ``addresses(address, verdict)``.
+
+    Of the addresses with a verdict four fifths are counted, and one fifth, chosen by a
+    hash, sets the threshold that errs least on either verdict. Those held out and those
+    without a verdict are scored. If a verdict has no rows there is nothing to tell
+    apart, and every address is accepted.
+    """
+    r1, r2 = fingerprints(F.col("address"))
     held_out = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
-    # At most SYMBOLS ** (CONTEXT + 1) grams for each verdict reach the driver.
-    found = (judged.where(~held_out).where("address != ''")
-             .mapInPandas(_count_grams, "verdict string, gram long, n long")
-             .groupBy("verdict", "gram").agg(F.sum("n").alias("n")).toPandas())
-    sides = {v: np.bincount(own["gram"], own["n"], SYMBOLS ** (CONTEXT + 1))
-             for v, own in found.groupby("verdict")}
-    if set(sides) != {"allow", "block"}:
-        return np.zeros(SYMBOLS ** (CONTEXT + 1), np.float32), -np.inf
-    difference = log_likelihoods(sides["allow"]) - log_likelihoods(sides["block"])
-
-    score = spelling_score(F.col("address"), difference)
-    bins = (judged.where(held_out).select("verdict", F.width_bucket(
-        score, F.lit(-LIMIT), F.lit(LIMIT), F.lit(BINS)).alias("bin")).groupBy("verdict", "bin").count().toPandas())
-    share = {v: np.zeros(BINS + 2) for v in sides}
-    for verdict, own in bins.groupby("verdict"):
-        share[verdict][own["bin"]] = own["count"] / own["count"].sum()
+    known = saved(addresses.where("address != ''").groupBy("address").agg(
+        *[F.count_if(F.col("verdict") == v).alias(v) for v in VERDICTS],
+        F.count_if(F.col("verdict").isNull()).alias("unknown"))
+        .select("address", r1.alias("r1"), r2.alias("r2"), held_out.alias("held_out"), *VERDICTS, "unknown"), "addresses")
+    counted = known.select(grams(F.col("address")).alias("grams"), *[
+        F.when(F.col("held_out"), 0).otherwise(F.col(v)).alias(v) for v in VERDICTS])
+    counts = saved(counted.select(F.explode("grams").alias("gram"), *VERDICTS)
+                   .groupBy("gram").agg(*[F.sum(v).alias(v) for v in VERDICTS]), "grams")
+    held = (known.where("held_out or unknown > 0")
+            .select("r1", "r2", F.explode(grams(F.col("address"))).alias("gram")))
+    scores = saved(held.join(gram_differences(counts), "gram").groupBy("r1", "r2").agg(
+        (F.sum("difference") * UNIT / F.count(F.lit(1))).alias("score")), "scores")
+    if None in counts.agg(*[F.max(F.when(F.col(v) > 0, True)) for v in VERDICTS]).first():
+        return scores, -np.inf
+
+    bins = (known.where("held_out").join(scores, ["r1", "r2"])
+            .groupBy(F.width_bucket("score", F.lit(-LIMIT), F.lit(LIMIT), F.lit(BINS)).alias("bin"))
+            .agg(*[F.sum(v).alias(v) for v in VERDICTS]).toPandas())
+    share = {v: np.bincount(bins["bin"], bins[v], BINS + 2) / max(bins[v].sum(), 1) for v in VERDICTS}
     # Below bin b: accepted addresses lost, rejected ones caught.
     errors = np.cumsum(share["allow"]) - np.cumsum(share["block"])
     best = np.flatnonzero(errors <= errors.min() + 1e-9).mean()  # the middle of the gap
-    return difference, float(LIMIT * (2 * best / BINS - 1))
+    return scores, float(LIMIT * (2 * best / BINS - 1))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_col: str = "url"
@@ -130,9 +130,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_c
     rows = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     rows = rows.select("*", fitting_rule(F.col("host"), F.col("path"), rules).alias("found"),
                        ascii_lower(F.concat("host", "path")).alias("address"))
-    difference, threshold = train(rows.where("found is not null").select("address", "found.verdict"))
-    learned = F.when(spelling_score(F.col("address"), difference) >= threshold, "allow").otherwise("block")
-    return (rows.withColumn("learned", learned)
+    scores, threshold = spelling_scores(rows.select("address", "found.verdict"))
+    r1, r2 = fingerprints(F.col("address"))
+    learned = F.when(F.coalesce("score", F.lit(0.0)) >= threshold, "allow").otherwise("block")
+    return (rows.withColumns({"r1": r1, "r2": r2}).join(scores, ["r1", "r2"], "left").withColumn("learned", learned)
             .select("row.*", F.struct("host", "path", "found.rule", F.coalesce(
                 "found.verdict", "learned").alias("verdict")).alias("_judged"))
             .withColumns({n: F.col("_judged")[n] for n in ("host", "path", "rule", "verdict")})
