@@ -29,11 +29,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
+    """Keep the document with the smallest id of each group of near-copies, and one
+    document of a group without ids."""
     marked = saved(simhash.with_fingerprints(docs), "marked")
     groups = simhash.group_near_copies(marked)
     return (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .dropDuplicates(["component_id"]).select(docs.columns))
+            .dropDuplicates(["group_id"]).select(docs.columns))
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -114,7 +114,8 @@ def group_near_copies(marked: DataFrame, max_bits: int = MAX_BITS, id_col: str =
                       ) -> DataFrame:
     """Rows of :func:`with_fingerprints` with ``component_id``: the smallest id of
     the documents reachable by links of at most ``max_bits`` differing bits (2 to
-    4), replacing any input column of that name.
+    4), and ``group_id``, which tells all groups apart. They replace input columns of
+    these names.
 
     Equal fingerprints are always linked, so repeated rows and texts without words
     each fall into one group. A row without an id belongs to its group but never
@@ -132,9 +133,11 @@ def group_near_copies(marked: DataFrame, max_bits: int = MAX_BITS, id_col: str =
     grouped = (grouped.join(wide.withColumnRenamed("node", "grp"), "grp", "left")
                .select("print", "first", F.coalesce("component", "grp").alias("grp")))
     names = grouped.groupBy("grp").agg(F.min("first").alias("component_id"))
-    named = grouped.join(names, "grp").select(F.col("print").alias("fingerprint"), "component_id")
-    return marked.drop("component_id").join(named, "fingerprint").select(
-        *[c for c in marked.columns if c != "component_id"], "component_id")
+    added = ["component_id", "group_id"]
+    named = grouped.join(names, "grp").select(F.col("print").alias("fingerprint"), "component_id",
+                                              F.col("grp").alias("group_id"))
+    return marked.drop(*added).join(named, "fingerprint").select(
+        *[c for c in marked.columns if c not in added], *added)
 
 
 def near_copy_report(spark: SparkSession, root: str) -> DataFrame:
