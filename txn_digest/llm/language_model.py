@@ -156,11 +156,12 @@ def levels_in(segment: Broadcast, order: int) -> Callable[[Column, Column], Colu
     """One byte for each gram of a text: what earlier segments gave, or else this one."""
     def probe(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, before in batches:
-            own = []
-            for text, known in zip(texts, before):
-                found = segment.value.levels(np.concatenate(gram_keys(text, order)))
-                own.append((found if known is None else found | np.frombuffer(known, np.uint8)).tobytes())
-            yield pd.Series(own)
+            keys = [np.concatenate(gram_keys(text, order)) for text in texts]
+            # Texts share most of their frequent grams, which have the most levels to probe.
+            distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+            found = np.split(segment.value.levels(distinct)[at], np.cumsum([len(k) for k in keys[:-1]]))
+            yield pd.Series([(own if known is None else own | np.frombuffer(known, np.uint8)).tobytes()
+                             for own, known in zip(found, before)])
 
     return F.pandas_udf(probe, "binary")
 
