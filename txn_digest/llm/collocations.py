@@ -15,6 +15,7 @@ never fewer. A last scan counts the text of the frequent ones, so the results ar
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -92,6 +93,20 @@ def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[bytes], np.
         yield joined()
 
 
+class Places:
+    """For each length and place, the scan from which its phrases are frequent. Most never
+    are, so the arrays travel compressed."""
+
+    def __init__(self, longest: int):
+        self.since = np.full((longest, 1 << PLACES), NEVER, np.uint8)
+
+    def __getstate__(self) -> tuple[bytes, tuple[int, ...]]:
+        return zlib.compress(self.since, 1), self.since.shape
+
+    def __setstate__(self, state: tuple[bytes, tuple[int, ...]]) -> None:
+        self.since = np.frombuffer(zlib.decompress(state[0]), np.uint8).reshape(state[1])
+
+
 def count_active(step: int, shards: int, longest: int, bits: int, frequent: Broadcast) -> Callable:
     """Counts of the phrases of a shard whose turn it is, packed by block."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,7 +115,7 @@ def count_active(step: int, shards: int, longest: int, bits: int, frequent: Broa
             for size, own in enumerate(keys, 1):
                 begun = np.zeros(len(own), np.uint8)
                 if size > 1:
-                    parts = frequent.value[size - 2][place(keys[size - 2])]
+                    parts = frequent.value.since[size - 2][place(keys[size - 2])]
                     begun = np.maximum(parts[:-1], parts[1:])
                 active = (own > 0) & (begun <= step) & (step < begun.astype(int) + shards)
                 if active.any():
@@ -138,9 +153,9 @@ def merge_counts(step: int, shards: int, least: int, bits: int) -> Callable[[pd.
     return merge
 
 
-def frequent_places(shard: Callable[[int], DataFrame], shards: int, least: int, longest: int, bits: int) -> np.ndarray:
-    """For each length and place, the scan from which its phrases are frequent."""
-    frequent = np.full((longest, 1 << PLACES), NEVER, np.uint8)
+def frequent_places(shard: Callable[[int], DataFrame], shards: int, least: int, longest: int, bits: int) -> Places:
+    """Scans the shards until every phrase that was worth counting has met all of them."""
+    frequent = Places(longest)
     state, step, last = None, 0, shards
     while step < last:
         part = shard(step % shards)
@@ -149,15 +164,14 @@ def frequent_places(shard: Callable[[int], DataFrame], shards: int, least: int,
         counts = counts if state is None else state.drop("found").union(counts)
         state = saved(counts.groupBy("size", "block").applyInPandas(
             merge_counts(step, shards, least, bits), STATE + ", found binary"), "phrase-counts")
+        known.destroy()
         step += 1
-        frequent = frequent.copy()
         for row in state.where(F.octet_length("found") > 0).select("size", "found").toLocalIterator():
             at = np.frombuffer(row["found"], np.int32)
-            at = at[frequent[row["size"] - 1, at] == NEVER]
-            frequent[row["size"] - 1, at] = step
+            at = at[frequent.since[row["size"] - 1, at] == NEVER]
+            frequent.since[row["size"] - 1, at] = step
             if len(at) and row["size"] < longest:
                 last = max(last, step + shards)
-        known.unpersist()
     return frequent
 
 
@@ -169,7 +183,7 @@ def count_phrases(frequent: Broadcast, longest: int) -> Callable:
             for size, own in enumerate(phrase_keys(words, lang, longest), 1):
                 if size == 1:
                     total = Counter(names[own > 0].tolist())
-                at = np.flatnonzero((own > 0) & (frequent.value[size - 1][place(own)] != NEVER)).tolist()
+                at = np.flatnonzero((own > 0) & (frequent.value.since[size - 1][place(own)] != NEVER)).tolist()
                 phrases = ([words[i] for i in at] if size == 1 else [b" ".join(words[i:i + size]) for i in at])
                 found.update(zip(names[at].tolist(), phrases))
             yield pd.DataFrame({"lang": [k[0] for k in found] + list(total),
