@@ -12,23 +12,22 @@ Queries are sent to the index in packs of a bounded number of terms.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import corpus_table, saved
 
-TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
+# Bytes of terms, A-Z lower-cased; a blank for every other ASCII character.
+TERMS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 SLOPE = 75  # percent of the normaliser that follows a document's length
-BLOCK_TERMS = 1 << 17
+BLOCK_TERMS = 1 << 18
 PACK_TERMS = 1 << 18
 HELD_BLOCKS = 64  # that a task puts in order at a time
 INDEX = "m long, docs {id}, terms array<string>, ends array<int>, tf array<int>, members array<int>"
@@ -38,13 +37,15 @@ def count_terms(texts: DataFrame) -> DataFrame:
     """``texts(id, text)`` as ``(id, n, terms, tf)``: the number of terms with repeats, and
     each term with its occurrences. Terms are runs of letters, digits and non-ASCII
     characters with A-Z lower-cased."""
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts = [Counter(TERM.findall(t.translate(LOWER))) for t in batch]
-            yield pd.DataFrame({"n": [c.total() for c in counts], "terms": [list(c) for c in counts],
-                                "tf": [list(c.values()) for c in counts]})
-
-    counted = F.pandas_udf(count, "n long, terms array<string>, tf array<int>")
+    def count(batch: pa.Array) -> pa.Array:
+        counts = [Counter(t.encode().translate(TERMS).split()) for t in batch.to_pylist()]
+        ends = pa.array(np.cumsum([0, *map(len, counts)]), pa.int32())
+        terms = pa.array(chain.from_iterable(counts), pa.binary()).cast(pa.string())
+        tf = pa.array(chain.from_iterable(c.values() for c in counts), pa.int32())
+        return pa.StructArray.from_arrays([pa.array([c.total() for c in counts], pa.int64()), pa.ListArray.from_arrays(
+            ends, terms), pa.ListArray.from_arrays(ends, tf)], ["n", "terms", "tf"])
+
+    counted = F.arrow_udf(count, "n long, terms array<string>, tf array<int>")
     return texts.select("id", counted(F.coalesce("text", F.lit(""))).alias("c")).select("id", "c.*").where("n > 0")
 
 
@@ -101,68 +102,74 @@ def impact(tf: np.ndarray, m: int) -> np.ndarray:
     return 1_000_000_000 * tf // (1000 * tf + 8 * m)
 
 
+class Pack:
+    """Queries as one list of ``(query, term, factor)``: a term's weight times its
+    occurrences in the query."""
+
+    def __init__(self, queries: list[dict[str, int]]):
+        places: dict[str, int] = {}
+        self.term = np.array([places.setdefault(t, len(places)) for q in queries for t in q], np.int64)
+        self.factor = np.array([f for q in queries for f in q.values()], np.int64)
+        self.starts = np.cumsum([0, *map(len, queries)])
+        self.terms = pa.array(places, pa.string())
+
+
 class Block:
     """The part of an index row that a pack of queries needs."""
 
-    def __init__(self, m: int, docs: list, terms: list[str], ends: np.ndarray, tf: np.ndarray, members: np.ndarray,
-                 weights: dict[str, int], queries: dict[str, list[tuple[int, int]]], n_queries: int):
-        self.docs, self.postings = docs, {}
-        self.bounds = np.zeros(n_queries, np.int64)
-        for at, term in enumerate(terms):
-            if term in queries:
-                own = slice(ends[at - 1] if at else 0, ends[at])
-                values, runs = np.unique(tf[own], return_counts=True)
-                shares = weights[term] * impact(values.astype(np.int64), m)
-                self.postings[term] = members[own], np.repeat(shares, runs)
-                for query, times in queries[term]:
-                    self.bounds[query] += times * shares[-1]
-
-    def best(self, terms: dict[str, int], k: int, least: int) -> list[tuple[int, object]]:
+    def __init__(self, batch: pa.RecordBatch, row: int, pack: Pack):
+        m, docs, terms, ends, tf, members = (batch.column(c)[row] for c in ("m", "docs", "terms", "ends", "tf", "members"))
+        self.docs, self.members = docs.as_py(), members.values.to_numpy()
+        held, ends, tf = pc.index_in(terms.values, pack.terms), ends.values.to_numpy(), tf.values.to_numpy()
+        values, own = np.unique(tf, return_inverse=True)
+        self.shares = impact(values.astype(np.int64), m.as_py())[own]
+        at = np.flatnonzero(held.is_valid().to_numpy(zero_copy_only=False))
+        term = held.drop_null().to_numpy()
+        self.first, self.end = np.zeros((2, len(pack.terms)), np.int64)
+        self.end[term], self.first[term] = ends[at], np.where(at > 0, ends[at - 1], 0)
+        highest = np.zeros(len(pack.terms), np.int64)
+        highest[term] = self.shares[ends[at] - 1]
+        self.bounds = np.add.reduceat(pack.factor * highest[pack.term], pack.starts[:-1])
+
+    def best(self, terms: np.ndarray, factors: np.ndarray, k: int, least: int) -> list[tuple[int, object]]:
         """Up to ``k`` documents of at least the score ``least``, as (-score, id)."""
         scores = np.zeros(len(self.docs), np.int64)
-        for term, times in terms.items():
-            if term in self.postings:
-                members, shares = self.postings[term]
-                scores[members] += times * shares
-        found = np.flatnonzero(scores >= max(1, least))
+        first, end = self.first[terms], self.end[terms]
+        there = end > first
+        for a, b, factor in zip(first[there].tolist(), end[there].tolist(), factors[there].tolist()):
+            scores[self.members[a:b]] += factor * self.shares[a:b]
+        found = np.flatnonzero(scores >= least)
         found = [i for i in found[np.argsort(-scores[found], kind="stable")].tolist() if self.docs[i] is not None]
         return [(-int(scores[i]), self.docs[i]) for i in found[:k]]
 
 
-def visit(queries: list[dict[str, int]], weights: dict[str, int], k: int) -> Callable:
+def visit(pack: Pack, k: int) -> Callable:
     """The ``k`` best documents of a task's blocks for each query, as ``(query, score, doc)``."""
-    holders: dict[str, list[tuple[int, int]]] = {}
-    for at, terms in enumerate(queries):
-        for term, times in terms.items():
-            holders.setdefault(term, []).append((at, times))
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: list[list[tuple[int, object]]] = [[] for _ in queries]
+        best: list[list[tuple[int, object]]] = [[] for _ in pack.starts[1:]]
         kind, held = None, []
 
         def settle() -> None:
-            bounds = np.array([b.bounds for b in held]).reshape(len(held), len(queries))
-            for at, terms in enumerate(queries):
-                for block in np.argsort(-bounds[:, at], kind="stable").tolist():
-                    least = -best[at][-1][0] if len(best[at]) == k else 1
-                    if bounds[block, at] < least:
+            bounds = np.array([b.bounds for b in held])
+            for query, (a, b) in enumerate(zip(pack.starts, pack.starts[1:])):
+                for at in np.argsort(-bounds[:, query], kind="stable").tolist():
+                    least = -best[query][-1][0] if len(best[query]) == k else 1
+                    if bounds[at, query] < least:
                         break
-                    best[at] = sorted(best[at] + held[block].best(terms, k, least))[:k]
+                    more = held[at].best(pack.term[a:b], pack.factor[a:b], k, least)
+                    best[query] = sorted(best[query] + more)[:k]
             held.clear()
 
         for batch in batches:
             kind = batch.schema.field("docs").type.value_type
-            columns = [batch.column(c) for c in ("ends", "tf", "members")]
-            for i in range(len(batch)):
-                held.append(Block(batch.column("m")[i].as_py(), batch.column("docs")[i].as_py(),
-                                  batch.column("terms")[i].as_py(), *(c[i].values.to_numpy() for c in columns),
-                                  weights, holders, len(queries)))
+            for row in range(len(batch)):
+                held.append(Block(batch, row, pack))
                 if len(held) == HELD_BLOCKS:
                     settle()
         if held:
             settle()
         if kind is not None:
-            rows = [(at, -score, doc) for at, own in enumerate(best) for score, doc in own]
+            rows = [(query, -score, doc) for query, own in enumerate(best) for score, doc in own]
             query, score, doc = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(score, pa.int64()), pa.array(
                 doc, kind)], ["query", "score", "doc"])
@@ -188,11 +195,10 @@ def search(index: DataFrame, n_docs: int, queries: DataFrame, k: int = 10, id_co
     doc = index.schema["docs"].dataType.elementType.simpleString()
     found = []
     for pack in packs(saved(known, "packs")):
-        own = [{t["term"]: t["times"] for t in r["terms"]} for r in pack]
-        weight = {t["term"]: t["weight"] for t in chain.from_iterable(r["terms"] for r in pack)}
+        own = Pack([{t["term"]: t["times"] * t["weight"] for t in r["terms"]} for r in pack])
         names = index.sparkSession.createDataFrame(
             [(i, r["id"][0]) for i, r in enumerate(pack)], "query long, id " + asked.schema["id"].dataType[0].dataType.simpleString())
-        best = index.mapInArrow(visit(own, weight, k), f"query long, score long, doc {doc}")
+        best = index.mapInArrow(visit(own, k), f"query long, score long, doc {doc}")
         order = Window.partitionBy("query").orderBy(F.col("score").desc(), "doc")
         found.append(best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).join(names, "query"))
     if not found:
