@@ -179,16 +179,17 @@ def count_phrases(frequent: Broadcast, longest: int) -> Callable:
     """Exact counts of the phrases in frequent places, and of all words as a null phrase."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words, lang, names in gathered(batches):
-            found: Counter[tuple[str, str | None]] = Counter()
-            for size, own in enumerate(phrase_keys(words, lang, longest), 1):
-                if size == 1:
-                    total = Counter(names[own > 0].tolist())
-                at = np.flatnonzero((own > 0) & (frequent.value.since[size - 1][place(own)] != NEVER)).tolist()
-                phrases = ([words[i] for i in at] if size == 1 else [b" ".join(words[i:i + size]) for i in at])
-                found.update(zip(names[at].tolist(), phrases))
-            yield pd.DataFrame({"lang": [k[0] for k in found] + list(total),
-                                "phrase": [k[1].decode() for k in found] + [None] * len(total),
-                                "n": [*found.values(), *total.values()]})
+            keys = phrase_keys(words, lang, longest)
+            listed = np.array(words, object)
+            for name in set(names):
+                own = names == name
+                found: Counter[bytes] = Counter()
+                for size, key in enumerate(keys, 1):
+                    at = np.flatnonzero(own[:len(key)] & (key > 0) & (frequent.value.since[size - 1][place(key)] != NEVER))
+                    parts = [listed[at + i].tolist() for i in range(size)]
+                    found.update(parts[0] if size == 1 else map(b" ".join, zip(*parts)))
+                yield pd.DataFrame({"lang": name, "phrase": [p.decode() for p in found] + [None],
+                                    "n": [*found.values(), int((own & (keys[0] > 0)).sum())]})
 
     return count
 
