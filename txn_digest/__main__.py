@@ -14,11 +14,11 @@ import inspect
 from datetime import datetime
 from decimal import Decimal
 
-from .plans import activity, confirmations, quality, reports, text
+from .plans import activity, confirmations, notices, quality, reports, text
 from .session import build_session
 from .streaming import jobs as streaming
 
-MODULES = (confirmations, reports, quality, activity, text, streaming)
+MODULES = (confirmations, notices, reports, quality, activity, text, streaming)
 
 
 def jobs() -> dict:
@@ -41,6 +41,7 @@ def main(argv=None) -> None:
     parser.add_argument("--first-as-of")
     parser.add_argument("--last-as-of")
     parser.add_argument("--out", help="folder for the tables the job writes")
+    parser.add_argument("--log", help="folder kept by transactions_by_day, for runs to read only their days")
     parser.add_argument("--files-dir", help="folder of export files (account=<id>/<file>)")
     parser.add_argument("--save", help="write the job's result here as Parquet")
     parser.add_argument("--days", type=int, help="look-back of a run")
@@ -59,6 +60,8 @@ def main(argv=None) -> None:
             kwargs[name] = datetime.fromisoformat(value)
     if args.out and "out" in params:
         kwargs["out"] = args.out
+    if args.log and "log" in params:
+        kwargs["log"] = args.log
     if args.files_dir and "files_dir" in params:
         kwargs["files_dir"] = args.files_dir
     for name in ("days", "minimum", "purchase_types", "compat"):

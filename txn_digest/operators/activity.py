@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import CLOSED_SIP_STATUSES, LIVE_SIP_STATUSES, PURCHASE_TYPES
@@ -142,3 +142,43 @@ def sip_installment_calendar(registry: DataFrame, horizon: date) -> DataFrame:
             .where(F.col("due_date") <= F.lit(horizon))
             .select("sip_reg_no", (k + 1).cast("long").alias("installment_no"), "account",
                     "due_date", parse_amount_text("installment_amt").alias("amount")))
+
+
+def sip_book_by_month(sips: DataFrame) -> DataFrame:
+    """Each account's live SIPs month by month: how many it opened with, gained, lost
+    and closed with, and their instalment value at the end.
+
+    Only a registration's last listing of a month tells its state when the next one
+    begins. Comparing it with the one before gives what changed in which account's
+    book, and running totals over an account's months give the rest.
+    """
+    state = F.struct("exported_at", "source_file", "row_no", "account",
+                     F.col("sip_status").isin(list(LIVE_SIP_STATUSES)).alias("live"),
+                     F.coalesce(parse_amount_text("installment_amt"), F.lit(0)).alias("amount"))
+    month = F.trunc("exported_at", "month")
+    states = sips.groupBy("sip_reg_no", month.alias("month")).agg(F.max(state).alias("now"))
+    states = states.withColumn("then", F.lag("now").over(
+        Window.partitionBy("sip_reg_no").orderBy("month")))
+    held = F.coalesce(F.col("then.live"), F.lit(False))
+    moved = ~(held & F.col("now.live") & (F.col("then.account") == F.col("now.account")))
+    count = lambda c: c.cast("long")
+    changes = states.select("month", F.explode(F.array(
+        F.struct(F.col("now.account").alias("account"), count(F.col("now.live") & moved).alias("gained"),
+                 F.lit(0).cast("long").alias("lost"),
+                 F.when(F.col("now.live"), F.col("now.amount")).otherwise(0).alias("value")),
+        F.struct(F.coalesce("then.account", "now.account").alias("account"), F.lit(0).cast("long").alias("gained"),
+                 count(held & moved).alias("lost"),
+                 F.when(held, -F.col("then.amount")).otherwise(0).alias("value")))).alias("c"))
+    changes = changes.groupBy("c.account", "month").agg(*[F.sum(f"c.{c}").alias(c) for c in ("gained", "lost", "value")])
+
+    # One row per account and month: they do not grow with the registrations.
+    months = sips.groupBy("account").agg(F.min(month).alias("first"), F.max(month).alias("last"))
+    last = months.agg(F.max("last")).first()[0]
+    calendar = months.select("account", F.explode(
+        F.sequence("first", F.lit(last).cast("date"), F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("account").orderBy("month")
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0))).over(so_far)
+    gained, lost = (F.coalesce(c, F.lit(0)) for c in ("gained", "lost"))
+    book = calendar.join(changes, ["account", "month"], "left").withColumn("n_closing", total("gained") - total("lost"))
+    return book.select("account", "month", (F.col("n_closing") - gained + lost).alias("n_opening"), gained.alias("n_gained"),
+                       lost.alias("n_lost"), "n_closing", total("value").cast(MONEY_TOTAL).alias("closing_value"))

@@ -245,11 +245,15 @@ def run_pairs(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, schedule
     master in a single join, so the master is read and shuffled once.
 
     ``amount_text`` holds each row's amount as exported; ``family`` tells
-    the kinds apart.
+    the kinds apart. Rows whose ``submitted_at`` or ``txn_day`` is parsed already are
+    taken as they are.
     """
+    submitted = (F.col("submitted_at") if "submitted_at" in sips.columns
+                 else parse_date_text("submission_date"))
+    traded = F.col("txn_day") if "txn_day" in lumpsums.columns else parse_date_day("txn_date")
     s = sips.select("account", "ucc", F.lit("sip").alias("family"), "scheme",
                     F.col("installment_amt").alias("amount_text"), "start_date",
-                    parse_date_text("submission_date").alias("submitted_at"),
+                    submitted.alias("submitted_at"),
                     F.col("source_file").alias("txn_file"), F.col("row_no").alias("txn_row"))
     s = with_runs(s, time_window_slots(F.col("submitted_at"), schedule, config.days),
                   schedule).drop("submitted_at")
@@ -260,7 +264,7 @@ def run_pairs(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, schedule
             .select("account", "ucc", F.lit("lumpsum").alias("family"), "scheme",
                     F.col("investment_amt").alias("amount_text"),
                     F.lit(None).cast("string").alias("start_date"),
-                    parse_date_day("txn_date").alias("txn_day"),
+                    traded.alias("txn_day"),
                     F.col("source_file").alias("txn_file"), F.col("row_no").alias("txn_row")))
     lump = with_runs(lump, day_window_slots(F.col("txn_day"), schedule, config.days),
                      schedule).drop("txn_day")

@@ -13,6 +13,7 @@ from ..operators import activity as A
 from ..operators import ledger as L
 from ..operators.identity import client_identity_groups as _identity_groups
 from ..session import fresh_dir, prepare
+from ..sources.daily import TransactionLog
 from ..sources.tables import Tables
 
 
@@ -114,3 +115,16 @@ def heavy_hitter_schemes(spark: SparkSession, root: str, share: float = 0.01) ->
 def client_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     """Client codes linked across accounts by shared addresses."""
     return _identity_groups(_tables(spark, root).client_master)
+
+
+def sip_book_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's live SIPs month by month: opened with, gained, lost, closed with."""
+    return A.sip_book_by_month(_tables(spark, root).sip_registrations)
+
+
+def transactions_by_day(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load newly landed transaction files into the log by day at ``out``, which runs can
+    read in place of the landed tables, and return all rows that it holds."""
+    log = TransactionLog(prepare(spark), out or fresh_dir(spark, "transactions"))
+    log.add_landed(root)
+    return log.read()

@@ -8,7 +8,7 @@ checkpoint folder unless given ``out``.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from ..operators import digests as D
 from ..operators import transactions as X
 from . import runs as R
 from ..session import fresh_dir, prepare
+from ..sources.daily import TransactionLog
 from ..sources.tables import Tables
 
 
@@ -76,26 +77,40 @@ def digest_items(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_
 
 
 def weekly_outbox_run(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_AS_OF,
-                      out: str | None = None, **settings) -> DataFrame:
+                      out: str | None = None, log: str | None = None, **settings) -> DataFrame:
     """One scheduled run for every account, written to the outbox table.
-    ``settings`` are those of :class:`RunConfig`."""
+    ``settings`` are those of :class:`RunConfig`. With ``log``, the folder that
+    ``transactions_by_day`` keeps, only the transactions of the run's days are read."""
     t = _tables(spark, root)
-    out = out or fresh_dir(spark, "outbox")
-    return R.weekly_outbox_run(t.client_master, t.sip_registrations, t.lumpsum_txns, t.accounts,
-                               out, RunConfig(as_of=as_of, **settings))
+    out, config = out or fresh_dir(spark, "outbox"), RunConfig(as_of=as_of, **settings)
+    sips, lumpsums = run_transactions(spark, t, Schedule.single(as_of), config, log)
+    return R.weekly_outbox_run(t.client_master, sips, lumpsums, t.accounts, out, config)
+
+
+def run_transactions(spark: SparkSession, tables: Tables, schedule: Schedule, config: RunConfig,
+                     log: str | None) -> tuple[DataFrame, DataFrame]:
+    """The SIP and lump-sum rows for a schedule's runs: the landed tables, or the days of
+    all windows from a log. Compatibility mode parses the exported texts itself."""
+    if log is None:
+        return tables.sip_registrations, tables.lumpsum_txns
+    if config.compat:
+        raise ValueError("runs in compatibility mode read the landed tables")
+    dates = schedule.run_dates()
+    return TransactionLog(spark, log).run_tables(dates[0] - timedelta(days=config.days), dates[-1])
 
 
 def outbox_backfill_weekly(spark: SparkSession, root: str,
                            first_as_of: datetime = C.EXAMPLE_FIRST_AS_OF,
                            last_as_of: datetime = C.EXAMPLE_LAST_AS_OF,
-                           out: str | None = None, stop_after=None, **settings) -> DataFrame:
+                           out: str | None = None, stop_after=None, log: str | None = None,
+                           **settings) -> DataFrame:
     """Weekly runs over a date range, resumable after a stop. ``settings`` are those
-    of :class:`RunConfig`."""
+    of :class:`RunConfig`, ``log`` is as for :func:`weekly_outbox_run`."""
     t = _tables(spark, root)
-    out = out or fresh_dir(spark, "outbox")
-    return R.backfill(t.client_master, t.sip_registrations, t.lumpsum_txns, t.accounts, out,
-                      Schedule(first_as_of, last_as_of), RunConfig(as_of=first_as_of, **settings),
-                      stop_after=stop_after)
+    out, config = out or fresh_dir(spark, "outbox"), RunConfig(as_of=first_as_of, **settings)
+    schedule = Schedule(first_as_of, last_as_of)
+    sips, lumpsums = run_transactions(spark, t, schedule, config, log)
+    return R.backfill(t.client_master, sips, lumpsums, t.accounts, out, schedule, config, stop_after=stop_after)
 
 
 def _messages(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:

@@ -2,14 +2,16 @@
 
 A run at ``as_of`` confirms SIPs submitted in ``[as_of - days, as_of]`` and
 lump sums traded on the days ``date(as_of) - days .. date(as_of)``. The
-outbox is a Parquet table partitioned by ``account`` and ``run_date``; a run
-replaces only its own partitions, and its message ids are content hashes, so
-writing a run again leaves the same rows.
+outbox is a Parquet table partitioned by ``account``, ``run_date`` and ``series``
+(confirmations, reminders and so on); a run replaces only its own partitions of its
+own series, and its message ids are content hashes, so writing a run again leaves
+the same rows.
 """
 
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -37,6 +39,7 @@ OUTBOX_SCHEMA = T.StructType([
 ])
 OUTBOX_COLUMNS = tuple(f.name for f in OUTBOX_SCHEMA.fields)
 COMPLETED_RUNS = "_completed_runs"
+CONFIRMATIONS = "confirmations"
 
 
 def union_messages(*digests: DataFrame) -> DataFrame:
@@ -66,26 +69,29 @@ def digest_id() -> Column:
                       F.col("investor"), F.col("to_address"))
 
 
-def build_envelope(digests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Wrap digests as messages from their account's sender address.
+def build_envelope(digests: DataFrame, accounts: DataFrame, subject: str | None = None, keep=()
+                   ) -> DataFrame:
+    """Wrap digests as messages from their account's sender address, with the
+    subject of their transactions unless one is given. ``keep`` names further columns.
 
     ``accounts`` has one row per distributor and does not grow with the
     transaction volume, so it is broadcast.
     """
     senders = accounts.select("account", F.col("sender_email").alias("from_address"))
     d = digests.join(F.broadcast(senders), "account", "left")
-    subject = F.when(F.col("kind") == "lumpsum", LUMPSUM_SUBJECT).otherwise(SIP_SUBJECT)
+    subject = F.lit(subject) if subject else F.when(
+        F.col("kind").startswith("lumpsum"), LUMPSUM_SUBJECT).otherwise(SIP_SUBJECT)
     return d.select("account", "run_date", digest_id().alias("message_id"), "kind", "investor",
                     "from_address", "to_address", subject.alias("subject"),
-                    F.lit(CONTENT_TYPE).alias("content_type"), "body", "n_items", "deliverable")
+                    F.lit(CONTENT_TYPE).alias("content_type"), "body", "n_items", "deliverable", *keep)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_date"),
-                      run_dates=()) -> None:
+                      run_dates=(), series: str | None = None) -> None:
     """Write ``df`` replacing only the partitions it holds and those of ``run_dates``.
 
-    A partition that an earlier attempt at one of these runs wrote and ``df`` lacks is
-    replaced by one blank row, which :func:`without_blanks` leaves out. So a rerun
+    A partition that an earlier attempt at one of these runs (of the same ``series``,
+    if the table has several) wrote and ``df`` lacks is emptied. So a rerun
     withdraws what no longer holds, other runs stay as they are, and a write that is
     cut short is made good by the next. There is at most one such partition per
     account and run.
@@ -95,45 +101,51 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_da
     a partition that is too large, such as one big account's week, over
     several tasks and packs small ones together.
     """
-    held = None
-    if run_dates:
-        keys = df.select(*partition_by)
-        try:
-            old = (df.sparkSession.read.schema(df.schema).parquet(path).select(*partition_by)
-                   .where(F.col("run_date").isin(list(run_dates))).distinct().collect())
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            old = []
-        if old:
-            held = df = df.persist(StorageLevel.MEMORY_AND_DISK)  # for its keys, then its rows
-            stale = set(old) - set(df.select(*partition_by).distinct().collect())
-            df = df.unionByName(df.sparkSession.createDataFrame(list(stale), keys.schema),
-                                allowMissingColumns=True)
+    old = _written(df, path, partition_by, run_dates, series) if run_dates else {}
+    held = df.persist(StorageLevel.MEMORY_AND_DISK) if old else None  # for its keys, then its rows
     try:
+        if held is not None:
+            df = held
+            for key in df.select(*partition_by).distinct().collect():
+                old.pop(tuple(key), None)
         (df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(path))
+        for folder in old.values():
+            (df.drop(*partition_by).limit(0).coalesce(1).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").parquet(folder))
     finally:
         if held is not None:
             held.unpersist()
 
 
-def without_blanks(df: DataFrame, partition_by=("account", "run_date")) -> DataFrame:
-    """Rows that hold more than their partition's keys."""
-    return df.where(F.coalesce(*[F.col(c).cast("string") for c in df.columns
-                                 if c not in partition_by]).isNotNull())
-
-
-def write_outbox(messages: DataFrame, path: str, run_dates=()) -> None:
-    """Write the messages of ``run_dates`` into the outbox at ``path``, replacing all
-    that these runs wrote before."""
-    write_partitioned(messages.select(*OUTBOX_COLUMNS), path, run_dates=run_dates)
-
-
-def read_outbox(spark: SparkSession, path: str, run_dates=None) -> DataFrame:
-    """Read the outbox with its declared schema, optionally only some runs."""
-    df = spark.read.schema(OUTBOX_SCHEMA).parquet(path).where(F.col("message_id").isNotNull())
+def _written(df: DataFrame, path: str, partition_by, run_dates, series: str | None) -> dict[tuple, str]:
+    """The partitions with rows that these runs wrote before, and their folders."""
+    try:
+        rows = df.sparkSession.read.schema(df.schema).parquet(path).where(F.col("run_date").isin(list(run_dates)))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    if series is not None:
+        rows = rows.where(F.col("series") == series)
+    files = rows.groupBy(*partition_by).agg(F.min("_metadata.file_path").alias("file")).collect()
+    return {tuple(r[c] for c in partition_by): unquote(r["file"]).rpartition("/")[0] for r in files}
+
+
+def write_outbox(messages: DataFrame, path: str, run_dates=(), series: str = CONFIRMATIONS) -> None:
+    """Write a series of messages of ``run_dates`` into the outbox at ``path``, replacing all
+    that these runs wrote of it before."""
+    write_partitioned(messages.select(*OUTBOX_COLUMNS, F.lit(series).alias("series")), path,
+                      ("account", "run_date", "series"), run_dates, series)
+
+
+def read_outbox(spark: SparkSession, path: str, run_dates=None, series: str | None = CONFIRMATIONS) -> DataFrame:
+    """Read a series of the outbox, or all with None, with its declared schema, optionally
+    only some runs."""
+    df = spark.read.schema(T.StructType([*OUTBOX_SCHEMA.fields, T.StructField("series", T.StringType())])).parquet(path)
+    if series is not None:
+        df = df.where(F.col("series") == series)
     if run_dates is not None:
         df = df.where(F.col("run_date").isin(list(run_dates)))
     return df.select(*OUTBOX_COLUMNS)
