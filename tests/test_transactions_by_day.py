@@ -54,6 +54,5 @@ def test_runs_give_the_same_messages_and_open_only_their_days(spark, scratch):
     assert listed(confirmations.weekly_outbox_run(spark, root, as_of, log=log)) == direct and direct
     sips, lumpsums = TransactionLog(spark, log).run_tables(date(2024, 4, 8), date(2024, 4, 15))
     for rows in (sips, lumpsums):
-        files = rows.select("row_no", "_metadata.file_path") if "_metadata" in rows.columns else rows
-        plan = files._jdf.queryExecution().executedPlan().toString()
-        assert "PartitionFilters" in plan and "day#" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+        scan = rows._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1]
+        assert "day#" in scan.split("PushedFilters")[0]

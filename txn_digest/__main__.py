@@ -14,11 +14,11 @@ import inspect
 from datetime import datetime
 from decimal import Decimal
 
-from .plans import activity, confirmations, notices, quality, reports, text
+from .plans import activity, confirmations, notices, quality, reports, text, tracking
 from .session import build_session
 from .streaming import jobs as streaming
 
-MODULES = (confirmations, notices, reports, quality, activity, text, streaming)
+MODULES = (confirmations, notices, reports, quality, activity, text, tracking, streaming)
 
 
 def jobs() -> dict:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from .functions.render import DEFAULT_TEMPLATE, MessageTemplate
+
 # Portal text that the digests test for or print, exactly as the portal and
 # the mail subjects spell it.
 PURCHASE_TYPE = "Purchase (PIP)"
@@ -35,7 +37,8 @@ class RunConfig:
     threshold; ``purchase_types`` the accepted lump-sum transaction types.
     ``compat`` selects compatibility mode: grouping by name only, blank client
     codes matching each other, blank lump-sum text filled with ``0`` and the
-    first-row zero guard, for outputs that must match earlier mail runs.
+    first-row zero guard, for outputs that must match earlier mail runs. ``template``
+    is the firm's wording around the items.
     """
 
     as_of: datetime = EXAMPLE_AS_OF
@@ -43,6 +46,7 @@ class RunConfig:
     minimum: Decimal = Decimal("10000")
     purchase_types: tuple[str, ...] = (PURCHASE_TYPE,)
     compat: bool = False
+    template: MessageTemplate = DEFAULT_TEMPLATE
 
     @property
     def run_date(self) -> date:
@@ -104,6 +108,8 @@ LUMPSUM_LAYOUT = ReportLayout(
              ("Transaction Type", "txn_type")),
     required=("Client Code ( UCC )", "Investor", "Scheme", "Investment Amt", "Transaction Date"),
 )
+# Earlier mail runs left out the second data line of every client master.
+COMPAT_MASTER_LAYOUT = replace(CLIENT_MASTER_LAYOUT, dropped_lines=(3,))
 SIP_LAYOUT = ReportLayout(
     report="sip", header_line=1, footer_lines=1,
     columns=(("UCC", "ucc"), ("Scheme", "scheme"), ("Installment Amt", "installment_amt"),

@@ -288,7 +288,7 @@ def run_digest_table(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame,
     """SIP and lump-sum digests of every run from one join and one grouping;
     a recipient with both kinds gets one digest of each."""
     items = run_items(run_pairs(clients, sips, lumpsums, schedule, config), config)
-    return group_digests(items, by_family=True)
+    return group_digests(items, template=config.template, by_family=True)
 
 
 def run_digest_counts(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame,
@@ -309,7 +309,7 @@ def sip_digests(clients: DataFrame, sips: DataFrame, schedule: Schedule,
                 config: RunConfig = RunConfig(), compat: bool = False) -> DataFrame:
     """SIP digests of every run in ``schedule``."""
     pairs = sip_pairs(clients, sips, schedule, config.days, compat)
-    return group_digests(select_message_fields(pairs, "sip"), by_address=not compat)
+    return group_digests(select_message_fields(pairs, "sip"), by_address=not compat, template=config.template)
 
 
 def lumpsum_digests(clients: DataFrame, lumpsums: DataFrame, schedule: Schedule,
@@ -317,4 +317,4 @@ def lumpsum_digests(clients: DataFrame, lumpsums: DataFrame, schedule: Schedule,
     """Lump-sum digests of every run in ``schedule``."""
     pairs = lumpsum_pairs(clients, lumpsums, schedule, config, compat)
     return group_digests(select_message_fields(pairs, "lumpsum", config, compat),
-                         by_address=not compat)
+                         by_address=not compat, template=config.template)

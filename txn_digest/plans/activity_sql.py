@@ -137,3 +137,71 @@ SELECT account, CAST(s AS DATE) AS day, count(*) AS n_rows,
 FROM (SELECT *, {S.date_text('submission_date')} AS s FROM sip_registrations)
 WHERE s IS NOT NULL AND exported_at <= s + INTERVAL 7 DAY
 GROUP BY ALL"""
+
+
+def _by_day(source: str, table: str, key: str, time: str, amount: str, start: str, kind: str) -> str:
+    return f"""
+SELECT '{source}' AS source, {key} AS txn_id, account, ucc, scheme, {S.date_text(time)} AS txn_at,
+       {S.date_day(time)} AS day, {S.amount_text(amount)} AS amount, {amount} AS amount_text,
+       {start} AS start_date, {kind} AS txn_type, exported_at, source_file, row_no
+FROM {table}"""
+
+
+TRANSACTIONS_BY_DAY = (
+    _by_day("sip", "sip_registrations", "sip_reg_no", "submission_date", "installment_amt", "start_date", "NULL")
+    + "\nUNION ALL" + _by_day("lumpsum", "lumpsum_txns", "order_no", "txn_date", "investment_amt", "NULL", "txn_type"))
+
+# The state of every registration at the start of every month, looked up month by month.
+SIP_BOOK_BY_MONTH = f"""
+WITH months AS (
+  SELECT account, CAST(unnest(generate_series(date_trunc('month', min(exported_at)),
+         (SELECT date_trunc('month', max(exported_at)) FROM sip_registrations), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM sip_registrations GROUP BY account),
+edges AS (SELECT DISTINCT month AS edge FROM months UNION SELECT CAST(month + INTERVAL 1 MONTH AS DATE) FROM months),
+states AS (
+  SELECT edge, sip_reg_no, arg_max(account, (exported_at, source_file, row_no)) AS account,
+         arg_max(sip_status, (exported_at, source_file, row_no)) AS status,
+         arg_max_null({S.amount_text('installment_amt')}, (exported_at, source_file, row_no)) AS amount
+  FROM edges JOIN sip_registrations ON exported_at < edge GROUP BY ALL),
+live AS (SELECT * FROM states WHERE status IN ('Registered', 'Active')),
+changes AS (
+  SELECT m.account, m.month, a.sip_reg_no AS before, b.sip_reg_no AS after, b.amount
+  FROM months m JOIN (SELECT * FROM live) b ON b.account = m.account AND b.edge = m.month + INTERVAL 1 MONTH
+  LEFT JOIN live a ON a.account = m.account AND a.edge = m.month AND a.sip_reg_no = b.sip_reg_no
+  UNION ALL
+  SELECT m.account, m.month, a.sip_reg_no, NULL, NULL
+  FROM months m JOIN live a ON a.account = m.account AND a.edge = m.month
+  WHERE NOT EXISTS (SELECT 1 FROM live b WHERE b.account = m.account AND b.edge = m.month + INTERVAL 1 MONTH
+                    AND b.sip_reg_no = a.sip_reg_no))
+SELECT account, month, count(before) AS n_opening, count(*) FILTER (WHERE before IS NULL AND after IS NOT NULL) AS n_gained,
+       count(*) FILTER (WHERE after IS NULL AND before IS NOT NULL) AS n_lost, count(after) AS n_closing,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS closing_value
+FROM months LEFT JOIN changes USING (account, month) GROUP BY ALL"""
+
+SPLIT_PURCHASES = f"""
+WITH small AS (
+  SELECT * FROM ({_PURCHASES}) WHERE txn_type = 'Purchase (PIP)' AND ucc IS NOT NULL AND amount < 10000),
+marked AS (
+  SELECT *, CASE WHEN txn_day - lag(txn_day) OVER w <= 3 THEN 0 ELSE 1 END AS starts
+  FROM small WINDOW w AS (PARTITION BY account, ucc ORDER BY txn_day, order_no)),
+grouped AS (SELECT *, sum(starts) OVER (PARTITION BY account, ucc ORDER BY txn_day, order_no) AS grp FROM marked)
+SELECT account, ucc, min(txn_day) AS first_day, max(txn_day) AS last_day, count(*) AS n_purchases,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS total, list(order_no ORDER BY order_no) AS order_nos
+FROM grouped GROUP BY account, ucc, grp HAVING sum(amount) >= 10000"""
+
+DROPPED_REGISTRATIONS = """
+WITH exports AS (
+  SELECT account, source_file, row_number() OVER (PARTITION BY account ORDER BY max(exported_at), source_file) AS no
+  FROM sip_registrations GROUP BY account, source_file),
+listed AS (SELECT DISTINCT s.account, sip_reg_no, no, s.source_file FROM sip_registrations s JOIN exports USING (account, source_file))
+SELECT l.account, l.sip_reg_no, l.source_file AS last_file, e.source_file AS missing_from,
+       (SELECT arg_min(r.source_file, r.no) FROM listed r
+        WHERE r.account = l.account AND r.sip_reg_no = l.sip_reg_no AND r.no > l.no) AS returned_in,
+       (SELECT arg_max_null(s.ucc, s.row_no) FROM sip_registrations s WHERE s.account = l.account
+        AND s.source_file = l.source_file AND s.sip_reg_no = l.sip_reg_no) AS ucc,
+       (SELECT arg_max(s.scheme, s.row_no) FROM sip_registrations s WHERE s.account = l.account
+        AND s.source_file = l.source_file AND s.sip_reg_no = l.sip_reg_no) AS scheme,
+       (SELECT arg_max(s.sip_status, s.row_no) FROM sip_registrations s WHERE s.account = l.account
+        AND s.source_file = l.source_file AND s.sip_reg_no = l.sip_reg_no) AS sip_status
+FROM listed l JOIN exports e ON e.account = l.account AND e.no = l.no + 1
+WHERE NOT EXISTS (SELECT 1 FROM listed n WHERE n.account = l.account AND n.sip_reg_no = l.sip_reg_no AND n.no = l.no + 1)"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..config import (CLIENT_MASTER_LAYOUT, LUMPSUM_LAYOUT, SIP_LAYOUT, ReportLayout, RunConfig,
+from ..config import (CLIENT_MASTER_LAYOUT, COMPAT_MASTER_LAYOUT, LUMPSUM_LAYOUT, SIP_LAYOUT, ReportLayout, RunConfig,
                       Schedule)
 from ..functions.text import parse_amount_text, parse_date_day, parse_date_text, ts_lit
 from ..operators import digests as D
@@ -137,7 +137,7 @@ def run_reports(spark: SparkSession, files: DataFrame, accounts: DataFrame, conf
     paths = [r.path for r in chosen.collect()]
     picked = load(paths) if load and paths else files.where(F.col("path").isin(paths))
     grid = RF.classified_grid(picked).persist(StorageLevel.MEMORY_AND_DISK)
-    clients = (RF.decode_report(grid, CLIENT_MASTER_LAYOUT)
+    clients = (RF.decode_report(grid, COMPAT_MASTER_LAYOUT if config.compat else CLIENT_MASTER_LAYOUT)
                .withColumnRenamed("path", "source_file"))
     sips = (RF.decode_report(grid, SIP_LAYOUT).withColumnRenamed("path", "source_file")
             .withColumn("sip_reg_no", F.lit(None).cast("long")))
@@ -198,6 +198,14 @@ def report_files_to_outbox(spark: SparkSession, root: str,
                            RunConfig(as_of=as_of, **settings), load)
 
 
+def report_files_to_outbox_compat(spark: SparkSession, root: str, as_of: datetime = C.EXAMPLE_FILES_AS_OF,
+                                  out: str | None = None, files_dir: str | None = None, **settings) -> DataFrame:
+    """:func:`report_files_to_outbox` with the choices of earlier mail runs: the older of two
+    files of a class, one message per name sent to the last item's address, and the zero
+    guard. ``template`` among the settings is the firm's wording."""
+    return report_files_to_outbox(spark, root, as_of, out, files_dir, **{**settings, "compat": True})
+
+
 def export_health(files: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
     """Per account and report class, the export a run would use and its state.
 

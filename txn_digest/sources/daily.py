@@ -22,7 +22,7 @@ from .tables import as_timestamps, table_path
 
 ROWS = ("source string, txn_id bigint, account string, ucc string, scheme string, txn_at timestamp, "
         "amount decimal(18,2), amount_text string, start_date string, txn_type string, "
-        "exported_at timestamp, source_file string, row_no bigint, day date, load string")
+        "exported_at timestamp, source_file string, row_no bigint")
 COLUMNS = ("source", "txn_id", "account", "ucc", "scheme", "txn_at", "day", "amount", "amount_text",
            "start_date", "txn_type", "exported_at", "source_file", "row_no")
 # Landed table: name of its rows in the log, and its columns for id, time, amount,
@@ -44,11 +44,12 @@ def typed_rows(rows: DataFrame, table: str) -> DataFrame:
                     "exported_at", "source_file", "row_no"))
 
 
-class TransactionLog:
-    """The log kept under ``path``."""
+class DailyLog:
+    """Rows by day under ``path``, with a journal of the files or batches that they come from.
+    ``schema`` lists the columns besides ``day``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.schema = spark, schema
         self.rows, self.journal = os.path.join(path, "rows"), os.path.join(path, "journal")
 
     def _loaded(self) -> list:
@@ -59,8 +60,18 @@ class TransactionLog:
                 raise
             return []
 
+    def new_rows(self, root: str, table: str) -> tuple[DataFrame, list[str]]:
+        """The rows of the files of a landed table that the journal lacks, and these files.
+        Landed files are taken never to change."""
+        landed = self.spark.read.parquet(table_path(root, table))
+        files = landed.inputFiles()
+        new = sorted(set(files) - {r.batch for r in self._loaded()})
+        if new and len(new) < len(files):
+            landed = self.spark.read.schema(landed.schema).parquet(*new)
+        return as_timestamps(landed), new
+
     def add(self, rows: DataFrame, batches: list[str]) -> None:
-        """Write ``rows`` of :func:`typed_rows` and record that they hold ``batches``."""
+        """Write ``rows`` and record that they hold ``batches``."""
         load = uuid.uuid4().hex
         # A day that many rows share is split over several writers.
         (rows.withColumn("load", F.lit(load)).hint("rebalance", "day").sortWithinPartitions("day", "account")
@@ -68,6 +79,27 @@ class TransactionLog:
         (self.spark.createDataFrame([(load, b) for b in batches], "load string, batch string").coalesce(1)
          .write.mode("append").parquet(self.journal))
 
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """All recorded rows, or those of the days from ``first`` to ``last``; only the
+        folders of these days are opened."""
+        loads = sorted({r.load for r in self._loaded()})
+        schema = self.schema + ", day date, load string"
+        if not loads:
+            return self.spark.createDataFrame([], schema).drop("load")
+        rows = self.spark.read.schema(schema).parquet(self.rows).where(F.col("load").isin(loads))
+        if first is not None:
+            rows = rows.where(F.col("day") >= F.lit(first))
+        if last is not None:
+            rows = rows.where(F.col("day") <= F.lit(last))
+        return rows.drop("load")
+
+
+class TransactionLog(DailyLog):
+    """The typed rows of both transaction tables."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ROWS)
+
     def add_batch(self, rows: DataFrame, table: str, batch: str) -> bool:
         """Parse and write rows of a landed table that arrived as ``batch``, unless that
         was done before. Says whether they were written."""
@@ -78,30 +110,17 @@ class TransactionLog:
 
     def add_landed(self, root: str) -> list[str]:
         """Load the files of both transaction tables under ``root`` that are new since the
-        last load, and return them. Landed files are taken never to change."""
-        done, added = {r.batch for r in self._loaded()}, []
+        last load, and return them."""
+        added = []
         for table in TABLES:
-            landed = self.spark.read.parquet(table_path(root, table))
-            new = sorted(set(landed.inputFiles()) - done)
+            rows, new = self.new_rows(root, table)
             if new:
-                files = landed if len(new) == len(landed.inputFiles()) else self.spark.read.schema(
-                    landed.schema).parquet(*new)
-                self.add(typed_rows(as_timestamps(files), table), new)
+                self.add(typed_rows(rows, table), new)
                 added += new
         return added
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        """All loaded rows, or those of the days from ``first`` to ``last``; only the folders
-        of these days are opened."""
-        loads = sorted({r.load for r in self._loaded()})
-        if not loads:
-            return self.spark.createDataFrame([], ROWS).select(*COLUMNS)
-        rows = self.spark.read.schema(ROWS).parquet(self.rows).where(F.col("load").isin(loads))
-        if first is not None:
-            rows = rows.where(F.col("day") >= F.lit(first))
-        if last is not None:
-            rows = rows.where(F.col("day") <= F.lit(last))
-        return rows.select(*COLUMNS)
+        return super().read(first, last).select(*COLUMNS)
 
     def run_tables(self, first: date, last: date) -> tuple[DataFrame, DataFrame]:
         """SIP and lump-sum rows of some days, with the columns that confirmation runs read;
