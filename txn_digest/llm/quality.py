@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import corpus_table
+from .common import corpus_table, fingerprints, saved
 
 # Common English insults, matched as whole lower-case words.
 INSULTS = frozenset({"clown", "disgusting", "idiot", "loser", "moron", "pathetic",
@@ -124,8 +124,8 @@ def fit_scorer(features: list[np.ndarray], bad: np.ndarray, rounds: int = 150, d
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, id_col: str = "doc_id",
           text_col: str = "text") -> tuple[dict[int, float], float]:
     """Fit the scorer. Vote patterns are counted over all documents; the linear
-    model is fitted on about ``max_rows`` of those that a reviewer judged or a
-    heuristic rejects, chosen by a hash of the text.
+    model is fitted on at most ``max_rows`` different ones of those that a reviewer judged or
+    a heuristic rejects, chosen by a hash.
 
     ``labels`` holds ``doc_id``, ``quality`` (0 is bad) and ``toxic`` (1 is bad); of
     several labels for a document the worst counts, and nulls are no label.
@@ -133,17 +133,20 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, id_col:
     judged = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).when(
         F.coalesce("quality", "toxic").isNotNull(), 0)
     reviews = labels.groupBy(F.col("doc_id").alias("id")).agg(F.max(judged).alias("review"))
-    rows = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-            .join(reviews, "id", "left")
-            .select("text", F.coalesce("review", F.lit(ABSTAIN)).alias("review")))
-    rows = rows.withColumn("pattern", _votes_of(F.col("text")) + 32 * F.col("review"))
+    r1, r2 = fingerprints(F.col(id_col), F.col(text_col))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                        r1.alias("r1"), r2.alias("r2"))
+    # The labels meet the votes, not the texts.
+    voted = saved(texts.select("id", "r1", "r2", _votes_of(F.col("text")).alias("votes")), "votes")
+    pattern = F.col("votes") + 32 * F.coalesce("review", F.lit(ABSTAIN))
+    rows = saved(voted.join(reviews, "id", "left").select("r1", "r2", pattern.alias("pattern")), "patterns")
     counts = {r["pattern"]: r["count"] for r in rows.groupBy("pattern").count().collect()}
-    silent = 32 * ABSTAIN
-    telling = sum(n for p, n in counts.items() if p != silent)
-    share = min(1.0, max_rows / max(1, telling))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = (rows.where(chosen).where(F.col("pattern") != silent)
-              .select("pattern", _features_of(F.col("text")).alias("features")).toPandas())
+    chosen = saved(rows.where(F.col("pattern") != 32 * ABSTAIN).groupBy("r1", "r2").agg(F.min("pattern").alias("pattern"))
+                   .orderBy(F.xxhash64("r1", "r2"), "r1", "r2").limit(max_rows), "chosen")
+    # At most ``max_rows`` short rows are broadcast, and as many features come back.
+    sample = (texts.join(F.broadcast(chosen), ["r1", "r2"]).select("r1", "r2", "pattern", _features_of(F.col("text")).alias("features"))
+              .groupBy("r1", "r2").agg(F.first("pattern").alias("pattern"), F.first("features").alias("features"))
+              .select("pattern", "features").toPandas())
     bad = posteriors(counts)
     features = [np.frombuffer(own, np.int32) for own in sample["features"]]
     return fit_scorer(features, sample["pattern"].map(bad).to_numpy(dtype=float))
