@@ -60,6 +60,13 @@ def test_personal_data_has_the_positions_that_plain_patterns_give(spark):
     assert found.text.startswith("é <email><email> <card>, 10.0.0.256 <ip>.<ip> <phone>")
 
 
+def test_overlapping_values_leave_nothing_readable(spark):
+    # A made-up address that runs into a public test card number.
+    docs = spark.createDataFrame([(1, "to me@x.com-4111 1111 1111 1111 now", "x")], SCHEMA + ", found string")
+    found = personal_data.find_personal_data(docs).first()
+    assert found.text == "to <email> now" and found.found == "x"
+
+
 def test_words_that_always_come_with_a_value_disclose_it(spark):
     # Made-up correspondence of an invented person.
     rows = [(i, f"{w} please write to Zebulon at zeb@example.com about {w}") for i, w in

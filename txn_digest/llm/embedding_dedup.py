@@ -167,14 +167,14 @@ def link_near_duplicates(vectors: DataFrame, cosine: float = 0.9, id_col: str =
              .join(near, "id", "left").join(counts, "id", "left")
              .withColumn("grp", F.coalesce("grp", "id")))
     names = named.groupBy("grp").agg(F.min("first").alias("component"))
-    found = named.join(names, "grp").select("vector", "component", (
-        F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    found = named.join(names, "grp").select("vector", F.col("component").alias("_component"), (
+        F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links"))
     return (vectors.withColumn("_key", F.when(usable, vector))
             .join(found.withColumnRenamed("vector", "_key"), "_key", "left")
-            .withColumn("n_links", F.coalesce("links", F.lit(0)).cast("long"))
-            .withColumn("component_id", F.coalesce("component", id_col))
+            .withColumn("n_links", F.coalesce("_links", F.lit(0)).cast("long"))
+            .withColumn("component_id", F.coalesce("_component", id_col))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
-            .drop("_key", "links", "component"))
+            .drop("_key", "_links", "_component"))
 
 
 def embedding_report(spark: SparkSession, root: str) -> DataFrame:

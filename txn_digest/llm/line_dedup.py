@@ -56,7 +56,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .join(dropped, ["r1", "r2"], "left")
             .select("row.*", F.array_join(kept, "\n").alias("_kept"),
                     F.size("lines").cast("long").alias("_n_lines"),
-                    F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("_n_dropped"))
+                    F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("_n_dropped"))
             .withColumns({text_col: F.col("_kept"), "n_lines": F.col("_n_lines"),
                           "n_dropped": F.col("_n_dropped")})
             .drop("_kept", "_n_lines", "_n_dropped"))

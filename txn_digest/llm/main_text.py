@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ SKIPPED = frozenset({"title", "script", "style", "noscript", "template", "nav",
 # Names in class, id and role attributes that mark an element as not the main text. Only
 # whole names count: "has-sidebar" says something else than "sidebar".
 MARKS = frozenset({"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs",
-                   "comment", "comments", "consent", "cookie", "cookie-banner", "cookie-notice", "cookies",
+                   "comment", "comment-list", "comment-respond", "comments", "comments-area", "consent", "cookie", "cookie-banner", "cookie-notice", "cookies",
                    "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                    "promo", "related", "related-posts", "share", "sidebar", "site-footer", "site-header",
                    "social", "sponsored", "subscribe"})
@@ -54,6 +56,7 @@ ENDS_PARAGRAPH = frozenset({
     "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr",
     "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"})
 NEAR = 128  # pages of a host that one window looks at
+HELD_BITS = 1 << 28  # of a comparison whose rows are all kept
 
 
 class Page(HTMLParser):
@@ -129,27 +132,57 @@ class Page(HTMLParser):
             at = next(at for at in range(len(self.open) - 1, -1, -1) if self.open[at][0] == tag)
             self.leave(at, at + 1)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if IE]>`` are comments, whatever they hold."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.parts.append(data)
 
 
-def common_lines(lines: list[str], other: list[str]) -> list[int]:
-    """Positions in ``lines`` of a longest common subsequence with ``other``.
-
-    Each row of the comparison is one large integer with a bit for every line of
-    ``other``, unset where the subsequence grows, so long pages stay fast.
-    """
+def subsequence_rows(lines: list[str], other: list[str]) -> Iterator[int]:
+    """For each line, the comparison with ``other`` so far as one large integer: its bits
+    are unset where a longest common subsequence grows, so long pages stay fast."""
     places: dict[str, int] = {}
     for at, line in enumerate(other):
         places[line] = places.get(line, 0) | 1 << at
-    full = (1 << len(other)) - 1
-    row, rows = full, []
+    full = row = (1 << len(other)) - 1
     for line in lines:
         same = row & places.get(line, 0)
         row = (row + same | row - same) & full
-        rows.append(row)
-    found = []
+        yield row
+
+
+def common_lines(lines: list[str], other: list[str]) -> list[int]:
+    """Positions in ``lines`` of a longest common subsequence with ``other``.
+
+    Equal beginnings and ends are set aside. Pages too long for all rows of the comparison
+    to be kept are halved where the halves have most in common, so memory does not grow
+    with the square of their length.
+    """
+    start = len(os.path.commonprefix([lines, other]))
+    tail = len(os.path.commonprefix([lines[start:][::-1], other[start:][::-1]]))
+    ends = [*range(len(lines) - tail, len(lines))]
+    own, rest = lines[start:len(lines) - tail], other[start:len(other) - tail]
+    if len(own) < 2 or len(own) * len(rest) < HELD_BITS:
+        return [*range(start), *(start + at for at in _traced(own, rest)), *ends]
+    half = len(own) // 2
+    lengths = [_lengths(own[:half], rest), _lengths(own[half:][::-1], rest[::-1])[::-1]]
+    cut = int((lengths[0] + lengths[1]).argmax())
+    found = common_lines(own[:half], rest[:cut]) + [half + at for at in common_lines(own[half:], rest[cut:])]
+    return [*range(start), *(start + at for at in found), *ends]
+
+
+def _lengths(lines: list[str], other: list[str]) -> np.ndarray:
+    """How long a subsequence ``lines`` share with each beginning of ``other``."""
+    *_, row = subsequence_rows(lines, other)
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(other) // 8 + 1, "little"), np.uint8), bitorder="little")
+    return np.concatenate(([0], np.cumsum(1 - bits[:len(other)].astype(int))))
+
+
+def _traced(lines: list[str], other: list[str]) -> list[int]:
+    rows, found = [*subsequence_rows(lines, other)], []
     i, j = len(lines), len(other)
     while i and j:
         if rows[i - 1] >> (j - 1) & 1:

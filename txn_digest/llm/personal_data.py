@@ -141,7 +141,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.95, min_contexts: i
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``spans``, the personal data and disclosing words in the text as
     ``(start, stop, kind)`` in order, and the text with them replaced by their kind;
-    words that never occur without the value they disclose are removed.
+    words that never occur without the value they disclose are removed. Values that overlap are
+    replaced together.
 
     Null text is empty. Repeated rows get the same spans. An input column named
     ``spans`` is replaced.
@@ -171,19 +172,20 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.95, min_contexts: i
     inside = F.filter("all", lambda s: (s["order"] < len(KINDS)) | ~F.exists("all", lambda b: (
         (b["order"] < len(KINDS)) & (b["start"] < s["stop"]) & (s["start"] < b["stop"]))))
     spans = spans.select("r1", "r2", F.transform(inside, lambda s: F.struct(
-        s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))).alias("found"))
+        s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))).alias("_found"))
 
     label = lambda s: F.when(s["kind"] == "removed", "").otherwise(F.concat(F.lit("<"), s["kind"], F.lit(">")))
-    clean = F.aggregate("found", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
-                        lambda a, s: F.when(s["start"] < a["at"], a).otherwise(F.struct(F.concat(
+    clean = F.aggregate("_found", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
+                        lambda a, s: F.when(s["start"] < a["at"], F.struct(a["text"].alias("text"), F.greatest(
+                            a["at"], s["stop"]).alias("at"))).otherwise(F.struct(F.concat(
                             a["text"], F.substring(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")),
                             label(s)).alias("text"), s["stop"].alias("at"))),
                         lambda a: F.concat(a["text"], F.substring(text, (a["at"] + 1).cast("int"), F.char_length(text))))
     empty = F.array().cast("array<struct<start:bigint,stop:bigint,kind:string>>")
     return (docs.withColumns({"_r1": r1, "_r2": r2})
             .join(spans.withColumnsRenamed({"r1": "_r1", "r2": "_r2"}), ["_r1", "_r2"], "left")
-            .withColumn("found", F.coalesce("found", empty))
-            .withColumn(text_col, clean).withColumn("spans", F.col("found")).drop("_r1", "_r2", "found"))
+            .withColumn("_found", F.coalesce("_found", empty))
+            .withColumn(text_col, clean).withColumn("spans", F.col("_found")).drop("_r1", "_r2", "_found"))
 
 
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
