@@ -79,12 +79,15 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return docs.sparkSession.createDataFrame([], INDEX.format(id=kind)), 0
     longer = F.expr(f"({SLOPE} * n * {n_docs}L) div {n_terms}L")
     counted = counted.withColumn("m", 100 - SLOPE + longer)
-    # One row for each different length, whatever the number of documents.
+    # Different lengths add up to at least half their number's square, so with a trillion
+    # terms there are fewer than two million of them to broadcast.
     sizes = counted.groupBy("m").agg(F.ceil(F.sum("n") / BLOCK_TERMS).alias("blocks"))
-    dealt = counted.join(sizes, "m").withColumn(
+    dealt = counted.join(F.broadcast(sizes), "m").withColumn(
         "block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("blocks")))
     kind = counted.select(F.array("id")).schema[0].dataType.simpleString()
-    return saved(dealt.select("m", "block", "id", "terms", "tf").groupBy("m", "block").applyInArrow(
+    # Left to itself, Spark may keep all blocks of a stratum in one task.
+    dealt = dealt.select("m", "block", "id", "terms", "tf").repartition("m", "block")
+    return saved(dealt.groupBy("m", "block").applyInArrow(
         stratum_block, INDEX.format(id=kind)), "index"), n_docs
 
 
