@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import html
 import os
 from collections import defaultdict
 from datetime import date, datetime, timedelta
@@ -131,6 +132,29 @@ def test_reminders_hold_each_instalment_of_the_next_week(spark, folder, as_of):
     assert got == by_recipient(root, txns, key=lambda i: (i[2], i[0])) and got
 
 
+@pytest.mark.parametrize("month", [date(2024, 4, 1), date(2024, 2, 1)])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_statements_add_up_the_orders_of_a_month(spark, folder, month):
+    root, first = data_dir(folder), {}
+    for r in rows(root, "lumpsum_txns", f"{S.date_day('txn_date')} AS day, {S.amount_text('investment_amt')} AS value"):
+        key = r["exported_at"], r["source_file"], r["row_no"]
+        if r["order_no"] not in first or key < first[r["order_no"]][0]:
+            first[r["order_no"]] = key, r
+    known, sums = people(root), defaultdict(lambda: defaultdict(list))
+    for _, r in first.values():
+        if r["day"] and r["day"].replace(day=1) == month and r["value"] is not None and r["txn_type"] is not None:
+            for investor, email in known.get((r["account"], r["ucc"]), ()):
+                scheme = " ".join(x for x in r["scheme"].upper().split(" ") if x)
+                sums[r["account"], "statement", investor, email][scheme, r["txn_type"]].append(r["value"])
+    expected = {k: [(*what, len(v), sum(v)) for what, v in sorted(own.items())] for k, own in sums.items()}
+    df = notices.monthly_investor_statements(spark, root, month)
+    assert sent(df, ("scheme_key", "txn_type", "n_orders", "total")) == expected and expected
+    for r in df.collect():
+        assert r.run_date == month.replace(day=calendar.monthrange(month.year, month.month)[1])
+        assert all(html.escape(i.scheme_key, quote=False).replace('"', "&quot;") in r.body and f"{i.total:,.2f}" in r.body
+                   for i in r["items"])
+
+
 def test_series_replace_only_themselves(spark, scratch):
     root, out = data_dir("sf0.001"), os.path.join(scratch, "outbox")
     confirmed = {r.message_id for r in confirmations.weekly_outbox_run(spark, root, AS_OF, out).collect()}

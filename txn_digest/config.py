@@ -26,6 +26,7 @@ EXAMPLE_FIRST_AS_OF = datetime(2024, 1, 8, 9, 0, 0)
 EXAMPLE_LAST_AS_OF = datetime(2024, 6, 30, 9, 0, 0)
 EXAMPLE_FIRST_DAY = date(2024, 1, 1)
 EXAMPLE_LAST_DAY = date(2024, 6, 30)
+EXAMPLE_MONTH = date(2024, 4, 1)
 EXAMPLE_HORIZON = date(2024, 12, 31)
 
 

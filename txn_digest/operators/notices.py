@@ -7,6 +7,7 @@ Each function finds the transactions in one pass over their listings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ..config import CLOSED_SIP_STATUSES, LIVE_SIP_STATUSES, RunConfig, Schedule
 from ..functions.render import MessageTemplate, render_template
 from ..functions.text import (format_amount, is_good_email, parse_amount_text, parse_date_day, parse_date_text,
-                              ts_lit)
+                              scheme_key, ts_lit)
 from .transactions import day_window_slots, time_window_slots
 
 LISTING = ("exported_at", "source_file", "row_no")
@@ -39,10 +40,18 @@ def recipient_messages(txns: DataFrame, clients: DataFrame, order: tuple[str, ..
     grouped = (txns.join(recipients(clients), ["account", "ucc"])
                .groupBy("account", "kind", "investor", F.col("email").alias("to_address"))
                .agg(F.sort_array(F.collect_set(entry)).alias("entries")))
+    return message_rows(grouped, fields, run_date, template, line)
+
+
+def message_rows(grouped: DataFrame, fields: tuple[str, ...], run_date: date, template: MessageTemplate, line: str,
+                 show: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """Messages of ``grouped(account, kind, investor, to_address, entries)``, whose entries are
+    in order. ``show`` says how the body writes a field, where that is not as it is."""
     items = F.transform("entries", lambda e, i: F.struct(
         (i + 1).cast("long").alias("item_no"), *[e[f].alias(f) for f in fields]))
+    as_is = lambda c: c
     lines = F.array_join(F.transform("items", lambda x: render_template(
-        line, {f: x[f] for f in ("item_no", *fields)})), "")
+        line, {f: (show or {}).get(f, as_is)(x[f]) for f in ("item_no", *fields)})), "")
     body = render_template(template.wrap(), {"investor": F.col("investor"), "items": lines}, raw=frozenset({"items"}))
     return grouped.withColumn("items", items).select(
         "account", F.lit(run_date).alias("run_date"), "kind", "investor", "to_address",
@@ -50,6 +59,27 @@ def recipient_messages(txns: DataFrame, clients: DataFrame, order: tuple[str, ..
         is_good_email("to_address").alias("deliverable"))
 
 
+def scheme_totals(orders: DataFrame, clients: DataFrame, first: date, last: date) -> DataFrame:
+    """What each recipient traded on the days ``first`` to ``last``, by scheme and type, from
+    ``orders`` with one row an order; orders without a type, day or valid amount are left out.
+
+    ``entries`` holds ``(scheme_key, txn_type, n_orders, total)``, sorted. Orders are added
+    up by client before the join, so it carries a few sums for each client.
+    """
+    by_scheme = ["scheme_key", "txn_type"]
+    own = (orders.where(F.col("txn_type").isNotNull() & parse_date_day("txn_date").between(F.lit(first), F.lit(last)))
+           .select("account", "ucc", scheme_key("scheme").alias("scheme_key"), "txn_type",
+                   parse_amount_text("investment_amt").alias("amount")).where("amount is not null")
+           .groupBy("account", "ucc", *by_scheme).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    person = ["account", "investor", F.col("email").alias("to_address")]
+    return (own.join(recipients(clients), ["account", "ucc"])
+            .groupBy(*person, *by_scheme)
+            .agg(F.sum("n").alias("n_orders"), F.sum("amount").cast("decimal(38,2)").alias("total"))
+            .groupBy("account", "investor", "to_address")
+            .agg(F.sort_array(F.collect_list(F.struct(*by_scheme, "n_orders", "total"))).alias("entries"))
+            .withColumn("kind", F.lit("statement")))
+
+
 def missed_transactions(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, schedule: Schedule,
                         config: RunConfig = RunConfig()) -> DataFrame:
     """Transactions that no run of ``schedule`` confirmed because each run whose window holds

@@ -1,17 +1,20 @@
 """Jobs that write messages of their own kinds into the outbox, beside a run's
-confirmations: late confirmations, instalment reminders and reversal notices."""
+confirmations: late confirmations, instalment reminders, reversal notices and monthly
+statements."""
 
 from __future__ import annotations
 
+import calendar
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import config as C
 from ..config import RunConfig, Schedule
 from ..functions.render import MessageTemplate
 from ..operators import notices as N
-from ..operators.ledger import sip_registry
+from ..operators.ledger import order_ledger, sip_registry
 from ..session import fresh_dir, prepare, shared_dir
 from ..sources.tables import Tables
 from . import runs as R
@@ -20,10 +23,13 @@ LATE = MessageTemplate(intro="The following transactions reached us too late for
 REMINDER = MessageTemplate(intro="The following SIP instalments fall due within the next week.",
                            closing="Please keep enough money in your bank account on these days.")
 REVERSAL = MessageTemplate(intro="The following SIP registrations will not go ahead as we had reported.")
+STATEMENT = MessageTemplate(intro="These are your mutual fund transactions of the month, added up by scheme.")
 LATE_LINE = "<p>{item_no}. {scheme}<br>Amount: ₹{amount}</p>"
 REMINDER_LINE = "<p>{item_no}. {scheme}<br>Due on {due_date}: ₹{amount}</p>"
 REVERSAL_LINE = "<p>{item_no}. {scheme}<br>Registration {sip_reg_no}: {sip_status}</p>"
 
+STATEMENT_LINE = "<p>{item_no}. {scheme_key}<br>{txn_type}: ₹{total} (orders: {n_orders})</p>"
+
 
 def _sent(messages: DataFrame, accounts: DataFrame, out: str, run_date: date, series: str,
           subject: str | None = None) -> DataFrame:
@@ -68,3 +74,16 @@ def sip_reversal_notices(spark: SparkSession, root: str, as_of: datetime = C.EXA
                                     as_of.date(), REVERSAL, REVERSAL_LINE)
     return _sent(messages, t.accounts, out or fresh_dir(spark, "outbox"), as_of.date(), "reversals",
                  "SIP registrations that will not go ahead")
+
+
+def monthly_investor_statements(spark: SparkSession, root: str, month: date = C.EXAMPLE_MONTH,
+                                out: str | None = None) -> DataFrame:
+    """Send each investor the sums of their orders of the month that starts on ``month``, by
+    scheme and transaction type."""
+    t = Tables(prepare(spark), root)
+    last = month.replace(day=calendar.monthrange(month.year, month.month)[1])
+    totals = N.scheme_totals(order_ledger(t.lumpsum_txns), t.client_master, month, last)
+    messages = N.message_rows(totals, ("scheme_key", "txn_type", "n_orders", "total"), last, STATEMENT, STATEMENT_LINE,
+                              {"total": lambda c: F.format_number(c, 2)})
+    return _sent(messages, t.accounts, out or fresh_dir(spark, "outbox"), last, "statements",
+                 f"Mutual Fund Statement {month:%m/%Y}")

@@ -16,6 +16,7 @@ from ..functions.text import parse_date_day, ts_lit
 from ..operators import tracking as K
 from ..operators.digests import run_digest_table
 from ..operators.ledger import order_ledger
+from ..operators.trace import confirmation_trace as trace
 from ..session import fresh_dir, prepare
 from ..sources.daily import TABLES, DailyLog
 from ..sources.tables import Tables
@@ -40,6 +41,15 @@ def dropped_registrations(spark: SparkSession, root: str) -> DataFrame:
     return K.dropped_registrations(_tables(spark, root).sip_registrations)
 
 
+def confirmation_trace(spark: SparkSession, root: str, first_as_of: datetime = C.EXAMPLE_FIRST_AS_OF,
+                       last_as_of: datetime = C.EXAMPLE_LAST_AS_OF, **settings) -> DataFrame:
+    """For every transaction the weekly run that confirmed it, or what kept it from being
+    confirmed. ``settings`` are those of :class:`RunConfig`."""
+    t = _tables(spark, root)
+    return trace(t.client_master, t.sip_registrations, t.lumpsum_txns, Schedule(first_as_of, last_as_of),
+                 RunConfig(as_of=last_as_of, **settings))
+
+
 def client_code_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Master codes that one typing error turns into an unknown transaction code."""
     t = _tables(spark, root)
