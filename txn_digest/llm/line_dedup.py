@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import BLANKS, ascii_lower, corpus_table, fingerprints
+from .common import BLANKS, ascii_lower, corpus_table, fingerprints, saved
 
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -41,8 +41,10 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # distinct count, which would need another shuffle.
     spread = (F.min("id") != F.max("id") if min_docs == 2
               else F.count_distinct("id") >= min_docs)
-    shared = (lines.groupBy("k1", "k2").agg(F.min("id").alias("keeper"), spread.alias("shared"))
-              .where("shared").drop("shared"))
+    # A join with a written table, unlike one with an aggregation, can be split by Spark
+    # where one line fills a large part of the corpus.
+    shared = saved(lines.groupBy("k1", "k2").agg(F.min("id").alias("keeper"), spread.alias("shared"))
+                   .where("shared").drop("shared"), "shared-lines")
     dropped = (lines.join(shared, ["k1", "k2"]).where("id != keeper")
                .groupBy("r1", "r2").agg(F.sort_array(F.collect_set("pos")).alias("gone")))
 
