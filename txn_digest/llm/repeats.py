@@ -102,12 +102,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                        text[a:last], text[first + length:b + length])
 
     found = saved(_over(docs, RUN + ", core long, h1 long, h2 long", runs), "runs")
-    shared_cores = found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    # Keys to join on are written first: Spark can then split a passage that very many
+    # texts share, which it cannot beside an aggregation on the same key.
+    shared_cores = saved(found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"), "cores")
     found = saved(found.join(shared_cores, "core"), "shared-runs")
 
     classes = saved(found.groupBy("h1", "h2", "core").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("r1", "r2", "start", "stop")).alias("one")), "classes")
-    unclear = classes.where("n = 1").select("core").distinct()
+    unclear = saved(classes.where("n = 1").select("core").distinct(), "unclear-cores")
     todo = saved(classes.join(unclear, "core").select("one.*").groupBy("r1", "r2").agg(
         F.collect_set(F.struct("start", "stop")).alias("todo")), "todo")
     parts = saved(_over(docs.join(todo, ["r1", "r2"]), RUN + ", last int, h1 long, h2 long, "
@@ -115,8 +117,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kind = ["h1", "h2", "before", "after"]
     kinds = saved(parts.groupBy(kind).agg(F.count(F.lit(1)).alias("n"), F.min(
         F.struct("r1", "r2", "start", "stop", "last")).alias("one")), "cell-kinds")
-    unclear = (kinds.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
-               .where("kinds > 1 and least = 1").select("h1", "h2"))
+    unclear = saved(kinds.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+                    .where("kinds > 1 and least = 1").select("h1", "h2"), "unclear-cells")
     # What a window adds to the bytes that its cell shares: some before, the rest after.
     own = F.concat(F.expr("substring(before, at - start + 1, last - at)"),
                    F.expr(f"substring(after, 1, at - last + {cell - 1})"))
@@ -124,7 +126,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         *kind, "one.*", F.explode(F.sequence("one.start", "one.stop")).alias("at"))
         .select("r1", "r2", "at", "h1", "h2", (F.col("last") - F.col("at")).alias("ahead"), own.alias("own")), "windows")
     window = ["h1", "h2", "ahead", "own"]
-    twice = windows.groupBy(window).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(window)
+    twice = saved(windows.groupBy(window).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(window), "repeated")
 
     covered = (found.join(classes.where("n > 1").select("h1", "h2", "core"), ["h1", "h2", "core"])
                .select("r1", "r2", "start", "stop")
