@@ -126,14 +126,16 @@ def disclosing_terms(rows: DataFrame, base: DataFrame, threshold: float, min_con
         .where(F.col("contexts") >= min_contexts)
         .join(entities, "entity").join(nearby, "term").join(F.broadcast(words)))
     pairs = saved(telling(pairs, "n_near").drop("disclosure"), "pairs")
-    # The candidates are a written table, so Spark broadcasts them only if they are small.
+    # The candidates are a written table, so Spark broadcasts them if they are small and can
+    # split a common word's rows if not.
+    candidates = saved(pairs.select("term").distinct(), "candidates")
     tokens = rows.select("r1", "r2", F.explode(
         F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
-    places = saved(tokens.join(pairs.select("term").distinct(), "term")
+    places = saved(tokens.join(candidates, "term")
                    .groupBy("r1", "r2", "term").agg(F.count(F.lit(1)).alias("n")), "places")
     totals = places.groupBy("term").agg(F.sum("n").alias("n_term"))
-    terms = (telling(pairs.join(totals, "term"), "n_term")
-             .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+    terms = saved(telling(pairs.join(totals, "term"), "n_term")
+                  .groupBy("term").agg(F.max("disclosure").alias("disclosure")), "terms")
     return places.join(terms, "term").select("r1", "r2", "term", "disclosure")
 
 

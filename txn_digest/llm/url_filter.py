@@ -103,7 +103,9 @@ def spelling_scores(addresses: DataFrame) -> tuple[DataFrame, float]:
                    .groupBy("gram").agg(*[F.sum(v).alias(v) for v in VERDICTS]), "grams")
     held = (known.where("held_out or unknown > 0")
             .select("r1", "r2", F.explode(grams(F.col("address"))).alias("gram")))
-    scores = saved(held.join(gram_differences(counts), "gram").groupBy("r1", "r2").agg(
+    # Most addresses share their first bytes; Spark can split the join with a written table.
+    differences = saved(gram_differences(counts), "differences")
+    scores = saved(held.join(differences, "gram").groupBy("r1", "r2").agg(
         (F.sum("difference") * UNIT / F.count(F.lit(1))).alias("score")), "scores")
     if None in counts.agg(*[F.max(F.when(F.col(v) > 0, True)) for v in VERDICTS]).first():
         return scores, -np.inf
