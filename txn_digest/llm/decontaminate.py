@@ -142,12 +142,19 @@ def contaminated(n_hit: Column, n_words: Column) -> Column:
     return (n_hit > 0) & (20 * n_hit >= n_words)
 
 
-def decontamination_report(spark: SparkSession, root: str) -> DataFrame:
+def decontamination_report(spark: SparkSession, root: str, slop: int = 2) -> DataFrame:
     """Per document of ``documents``: words, words inside passages of
-    ``benchmark``, the items they come from, and the verdict."""
+    ``benchmark``, the items they come from, and the verdict.
+
+    ``near_items`` lists the items of which the document holds a passage only in part or
+    changed: its rarest words stand within ``slop`` words of their places. They do not
+    count towards the verdict.
+    """
     found = find_benchmark_text(corpus_table(spark, root, "documents").select("doc_id", "text"),
-                                corpus_table(spark, root, "benchmark"))
+                                corpus_table(spark, root, "benchmark"), slop=slop)
+    near = F.array_except(F.flatten(F.transform("nearby", lambda m: m["items"])), "items")
     names = F.sort_array(F.transform("items", lambda i: i.cast("string")))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
-                        contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+                        contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+                        F.sort_array(near).alias("near_items"))
