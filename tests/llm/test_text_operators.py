@@ -50,6 +50,19 @@ def test_near_phrases_are_found_within_the_slop(spark):
     assert not got[1].phrases and got[2].phrases[0].start == 39
 
 
+def test_changed_passages_are_near_but_not_exact(spark):
+    words = LONG.split()[:13]
+    common = [w for w in words if w not in ("word10", "word11")]  # leaves these two as the rarest
+    texts = [words[:4] + ["extra"] + words[4:], words[:5] + ["other"] + words[6:], ["none"] * 10 + words[10:12] + ["none"],
+             words, common[::-1] * 2]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = table(spark, [(i, " ".join(["lead", *t])) for i, t in enumerate(texts)])
+    found = {r.doc_id: r for r in decontaminate.find_benchmark_text(docs, items, slop=2).collect()}
+    assert [bool(found[i].nearby) for i in range(5)] == [True, True, False, False, False]
+    assert [found[i].n_hit for i in range(5)] == [0, 0, 0, 13, 0]
+    assert not any(r.nearby for r in decontaminate.find_benchmark_text(docs, items).collect())
+
+
 def test_personal_data_has_the_positions_that_plain_patterns_give(spark):
     # Made-up addresses and numbers; the card number is a public test value.
     text = "é a.b%c@d.e_f@g.hi 4111 1111-1111 1111, 10.0.0.256 10.0.0.25.1.2.3.4 +1 (555) 010-0000 😀 x@y.z"

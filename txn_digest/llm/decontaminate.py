@@ -94,7 +94,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
 
     Adds ``n_words``, ``phrases`` (exact occurrences: items, start word, number
     of words), ``nearby`` (with ``slop`` over 0, the start words and items of
-    windows whose two rarest words stand within ``slop`` words of their places),
+    windows that stand there changed: their two rarest words within ``slop`` words of
+    their places, and four fifths of all their words around; a passage that lacks
+    one of the two is not found),
     ``n_hit`` (words inside any exact occurrence) and ``items``. Null text has no
     words; repeated rows are each reported; benchmark rows without an id are
     left out. Input columns with these names are replaced.
@@ -109,8 +111,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
                   .groupBy("r1", "r2").agg(F.collect_set(F.struct(
                       "start", "distance", "window", "items")).alias("found")), "candidates")
 
-    exact = F.filter("found", lambda m: (m["distance"] == 0) & (
-        F.slice("words", m["start"] + 1, F.size(m["window"])) == m["window"]))
+    is_exact = lambda m: (m["distance"] == 0) & (F.slice("words", m["start"] + 1, F.size(m["window"])) == m["window"])
+    exact = F.filter("found", is_exact)
+    around = lambda m: F.slice("words", F.greatest(m["start"] + 1 - slop, F.lit(1)).cast("int"),
+                               F.size(m["window"]) + 2 * slop)
+    near = F.filter("found", lambda m: F.lit(slop > 0) & ~is_exact(m) & (
+        5 * F.size(F.array_intersect(m["window"], around(m))) >= 4 * F.size(F.array_distinct(m["window"]))))
     spans = F.array_sort(F.transform("phrases", lambda p: F.struct(
         p["start"].alias("start"), (p["start"] + p["length"]).alias("stop"))))
     covered = F.aggregate(
@@ -126,7 +132,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
                 m["items"].alias("items"))))
             .select("row.*", F.struct(
                 F.size("words").cast("long").alias("n_words"), "phrases",
-                F.transform(F.filter("found", lambda m: m["distance"] > 0), lambda m: F.struct(
+                F.transform(near, lambda m: F.struct(
                     m["start"].alias("start"), m["distance"].alias("distance"),
                     m["items"].alias("items"))).alias("nearby"),
                 covered.alias("n_hit"),
@@ -147,8 +153,7 @@ def decontamination_report(spark: SparkSession, root: str, slop: int = 2) -> Dat
     ``benchmark``, the items they come from, and the verdict.
 
     ``near_items`` lists the items of which the document holds a passage only in part or
-    changed: its rarest words stand within ``slop`` words of their places. They do not
-    count towards the verdict.
+    changed by up to ``slop`` words. They do not count towards the verdict.
     """
     found = find_benchmark_text(corpus_table(spark, root, "documents").select("doc_id", "text"),
                                 corpus_table(spark, root, "benchmark"), slop=slop)
