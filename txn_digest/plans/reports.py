@@ -17,6 +17,7 @@ from ..functions.text import parse_amount_text, parse_date_day, parse_date_text,
 from ..operators import digests as D
 from ..session import fresh_dir, prepare
 from ..sources import report_files as RF
+from ..sources.landing import ExportTables
 from ..sources.snapshots import LUMPSUM_SNAPSHOT_SCHEMA, SIP_SNAPSHOT_SCHEMA, write_snapshot
 from ..sources.tables import as_timestamps, read_table, table_path
 from . import runs as R
@@ -252,3 +253,13 @@ def account_export_health(spark: SparkSession, root: str,
     prepare(spark)
     files = as_timestamps(spark.read.parquet(table_path(root, "report_files")))
     return export_health(files, read_table(spark, root, "accounts"), as_of)
+
+
+def export_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load every export under ``root``, CSV or workbook, that the report tables at ``out``
+    do not hold yet, and return the rows of all reports. See :class:`ExportTables`."""
+    prepare(spark)
+    tables = ExportTables(spark, out or fresh_dir(spark, "exports"))
+    for name in ("report_files", "report_workbooks"):
+        tables.add(read_table(spark, root, name))
+    return tables.read()

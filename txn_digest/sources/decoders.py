@@ -16,6 +16,7 @@ import io
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from itertools import islice
@@ -36,6 +37,9 @@ _BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 _EPOCH = datetime(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 _BINARY_WORKBOOK = b"\xd0\xcf\x11\xe0"  # how legacy .xls files begin
+# What reading a workbook or CSV file that is cut short or damaged can raise.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, csv.Error, LookupError, ValueError,
+           AttributeError, TypeError, EOFError, NotImplementedError, RuntimeError)
 
 
 def _cell(text: str) -> str | None:
@@ -160,6 +164,14 @@ def decode_any(content: bytes, most: int | None = None) -> Lines:
     return decode_xlsx(content) if is_xlsx(content) else decode_csv(content, most)
 
 
+def decode_undamaged(content: bytes, most: int | None = None) -> Lines:
+    """As :func:`decode_any`, but a damaged file gives no lines instead of an error."""
+    try:
+        return decode_any(content, most)
+    except _DAMAGE:
+        return []
+
+
 def decode_files(with_header: bool, decoder=decode_any, keep=()):
     """A ``mapInPandas`` function from file rows ``(path, account, content,
     header_line)`` to their lines; each file is decoded whole, in one task,
