@@ -87,11 +87,11 @@ def build_envelope(digests: DataFrame, accounts: DataFrame, subject: str | None
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_date"),
-                      run_dates=(), series: str | None = None) -> None:
+                      run_dates=(), **within: str) -> None:
     """Write ``df`` replacing only the partitions it holds and those of ``run_dates``.
 
-    A partition that an earlier attempt at one of these runs (of the same ``series``,
-    if the table has several) wrote and ``df`` lacks is emptied. So a rerun
+    A partition that an earlier attempt at one of these runs wrote and ``df`` lacks is
+    emptied; ``within`` limits this to partitions with the given values, such as a ``series``. So a rerun
     withdraws what no longer holds, other runs stay as they are, and a write that is
     cut short is made good by the next. There is at most one such partition per
     account and run.
@@ -101,7 +101,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_da
     a partition that is too large, such as one big account's week, over
     several tasks and packs small ones together.
     """
-    old = _written(df, path, partition_by, run_dates, series) if run_dates else {}
+    old = _written(df, path, partition_by, run_dates, within) if run_dates else {}
     held = df.persist(StorageLevel.MEMORY_AND_DISK) if old else None  # for its keys, then its rows
     try:
         if held is not None:
@@ -119,7 +119,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_da
             held.unpersist()
 
 
-def _written(df: DataFrame, path: str, partition_by, run_dates, series: str | None) -> dict[tuple, str]:
+def _written(df: DataFrame, path: str, partition_by, run_dates, within: dict[str, str]) -> dict[tuple, str]:
     """The partitions with rows that these runs wrote before, and their folders."""
     try:
         rows = df.sparkSession.read.schema(df.schema).parquet(path).where(F.col("run_date").isin(list(run_dates)))
@@ -127,8 +127,8 @@ def _written(df: DataFrame, path: str, partition_by, run_dates, series: str | No
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return {}
-    if series is not None:
-        rows = rows.where(F.col("series") == series)
+    for column, value in within.items():
+        rows = rows.where(F.col(column) == value)
     files = rows.groupBy(*partition_by).agg(F.min("_metadata.file_path").alias("file")).collect()
     return {tuple(r[c] for c in partition_by): unquote(r["file"]).rpartition("/")[0] for r in files}
 
@@ -137,7 +137,7 @@ def write_outbox(messages: DataFrame, path: str, run_dates=(), series: str = CON
     """Write a series of messages of ``run_dates`` into the outbox at ``path``, replacing all
     that these runs wrote of it before."""
     write_partitioned(messages.select(*OUTBOX_COLUMNS, F.lit(series).alias("series")), path,
-                      ("account", "run_date", "series"), run_dates, series)
+                      ("account", "run_date", "series"), run_dates, series=series)
 
 
 def read_outbox(spark: SparkSession, path: str, run_dates=None, series: str | None = CONFIRMATIONS) -> DataFrame:
