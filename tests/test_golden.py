@@ -76,8 +76,8 @@ def test_files_to_outbox_matches_hand_worked_messages(spark, scratch):
         ("sip_single", "Dropped Row", "drop@example.com", 1),
     ]
     lump = [r for r in out.collect() if r.kind == "lumpsum"][0]
-    assert "SCHEME 1: Alpha" in lump.body and "₹10,000.00" in lump.body
-    assert "SCHEME 2: Beta" in lump.body and "₹123,456.50" in lump.body
+    assert "1. Alpha" in lump.body and "₹10,000.00" in lump.body
+    assert "2. Beta" in lump.body and "₹123,456.50" in lump.body
     assert lump.from_address == "desk@a1.example"
     quarantined = spark.read.schema(
         "path string, account string, report string, missing array<string>, run_date date"

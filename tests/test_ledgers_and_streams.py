@@ -9,12 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+import rows
 from compare import norm
 from conftest import data_dir
 from txn_digest.operators import ledger as L
 from txn_digest.plans import activity
 from txn_digest.sources.tables import read_table, table_path
-from txn_digest.streaming import landed
+from txn_digest.streaming import jobs, landed
 
 
 def _rows(df):
@@ -168,3 +169,10 @@ def test_a_corrected_client_code_is_confirmed(spark, scratch):
     _land_sips(spark, landing, "b", (1, "7", "05-01-2024", 9))
     digests = spark.read.parquet(landed.confirm_on_arrival(spark, landing, schema, clients, out))
     assert [r.investor for r in digests.collect()] == ["Asha"]
+
+
+def test_confirmations_of_an_empty_export_table_are_an_empty_table(spark, scratch):
+    rows.clients(spark, []).write.parquet(os.path.join(scratch, "client_master.parquet"))
+    rows.sips(spark, []).write.parquet(os.path.join(scratch, "sip_registrations.parquet"))
+    out = jobs.sip_confirmations_on_arrival(spark, scratch)
+    assert out.count() == 0 and out.columns[:3] == ["batch_id", "account", "run_date"]

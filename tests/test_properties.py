@@ -62,7 +62,7 @@ def date_texts():
     named = st.builds(lambda d, m, y: f"{d:02d}-{m}-{y}", day,
                       st.sampled_from(MONTHS + ["apr", "Sep", "Foo"]), year)
     iso = st.builds(lambda d, m, y: f"{y}-{m:02d}-{d:02d}", day, month, year)
-    junk = st.sampled_from(["TBD", "N/A", "45123", "", "  ", "2024/01/02", "1-1-24"])
+    junk = st.sampled_from(["TBD", "N/A", "45123", "", "  ", "2024/01/02", "1-1-24", "1-1-2024\n"])
     spaced = st.builds(lambda s: f"  {s} ", dash)
     return st.one_of(dash, timed, slash, named, iso, junk, spaced, st.none())
 

@@ -18,12 +18,10 @@ from .text import html_escape
 
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
-# Item labels of the confirmation messages, per message kind.
-SIP_SINGLE_ITEM = ("<div><p>SIP Scheme: {scheme}<br>Start Date:{start_date}<br>"
-                   "Amount: ₹{amount}</p></div>")
-SIP_MULTI_ITEM = ("<div><p>SIP {item_no}: {scheme}<br>Start Date: {start_date}<br>"
-                  "Amount: ₹{amount}</p></div>")
-LUMPSUM_ITEM = "<div><p>SCHEME {item_no}: {scheme}<br>Amount: ₹{amount}</p></div>"
+# How the confirmation messages show an item, per message kind.
+SIP_SINGLE_ITEM = "<div><p>{scheme}<br>Instalment: ₹{amount}<br>First due: {start_date}</p></div>"
+SIP_MULTI_ITEM = "<div><p>{item_no}. {scheme}<br>Instalment: ₹{amount}<br>First due: {start_date}</p></div>"
+LUMPSUM_ITEM = "<div><p>{item_no}. {scheme}<br>Invested: ₹{amount}</p></div>"
 
 
 @dataclass(frozen=True)

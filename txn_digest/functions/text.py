@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN",
                        "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
-# Accepted date-text layouts, day first.
-_DMY_DASH = r"^(\d{1,2})-(\d{1,2})-(\d{4})( (\d{2}):(\d{2}):(\d{2}))?$"
-_DMY_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_DMONY = r"^(\d{2})-([A-Za-z]{3})-(\d{4})$"
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})$"
-_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_GOOD_EMAIL = r"^[^@\s]+@[^@\s]+$"
+# Accepted date-text layouts, day first. They end in \z, as $ would allow a line feed.
+_DMY_DASH = r"^(\d{1,2})-(\d{1,2})-(\d{4})( (\d{2}):(\d{2}):(\d{2}))?\z"
+_DMY_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+_DMONY = r"^(\d{2})-([A-Za-z]{3})-(\d{4})\z"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})\z"
+_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+_GOOD_EMAIL = r"^[^@\s]+@[^@\s]+\z"
 
 AMOUNT_TYPE = "decimal(18,2)"
 FIELD_SEPARATOR = "\u001f"

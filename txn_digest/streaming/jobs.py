@@ -8,13 +8,15 @@ folder in the shared folder unless given, and returns what they hold.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import ledger as L
 from ..session import fresh_dir, prepare
 from ..sources.tables import read_table, table_path
 from . import landed
 
+DIGESTS = ("batch_id bigint, account string, run_date date, kind string, investor string, to_address string, "
+           "n_items bigint, items array<struct<item_no: bigint, scheme: string, start_date: string, amount: string>>, "
+           "body string, deliverable boolean")
 
 def _schema(spark: SparkSession, root: str, table: str):
     return spark.read.parquet(table_path(root, table)).schema
@@ -65,6 +67,6 @@ def sip_confirmations_on_arrival(spark: SparkSession, root: str, out: str | None
     clients = read_table(spark, root, "client_master")
     sink = landed.confirm_on_arrival(spark, root, _schema(spark, root, "sip_registrations"),
                                      clients, out)
-    return spark.read.parquet(sink).select(
+    return spark.read.schema(DIGESTS).parquet(sink).select(
         "batch_id", "account", "run_date", "kind", "investor", "to_address", "n_items", "items",
-        "body", "deliverable").withColumn("batch_id", F.col("batch_id").cast("long"))
+        "body", "deliverable")
