@@ -4,6 +4,7 @@ funnels a whole table through one partition."""
 from __future__ import annotations
 
 from conftest import data_dir
+from txn_digest.operators.tracking import client_code_suggestions
 from txn_digest.plans import confirmations, reports
 
 
@@ -27,3 +28,10 @@ def test_scans_read_only_the_columns_they_use(spark):
     assert "sip_status" not in plan and "tax_status" not in plan
     listing = _plan(reports.report_file_listing(spark, root))
     assert "content" not in listing.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_code_spellings_are_not_broadcast(spark):
+    clients = spark.createDataFrame([("a", "C1001")], "account string, ucc string")
+    txns = spark.createDataFrame([("a", "C1002")], "account string, ucc string")
+    joins = [line for line in _plan(client_code_suggestions(clients, txns)).split("\n") if "Join" in line and "key#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

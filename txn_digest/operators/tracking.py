@@ -83,7 +83,9 @@ def client_code_suggestions(clients: DataFrame, txns: DataFrame) -> DataFrame:
     plain = F.upper(F.trim("ucc"))
     asked = unknown.select("account", "ucc", "n_rows", F.explode(_spellings(plain, ("longer", "shorter"))).alias("key"))
     offered = known.select("account", F.col("ucc").alias("suggestion"), F.explode(_spellings(plain, ("shorter", "longer"))).alias("key"))
-    found = (asked.join(offered, ["account", "key"]).groupBy("account", "ucc", "suggestion", "n_rows")
+    # Sizes are estimated before the keys are exploded: without the hint Spark would
+    # broadcast a table many times larger than it looks.
+    found = (asked.hint("merge").join(offered, ["account", "key"]).groupBy("account", "ucc", "suggestion", "n_rows")
              .agg(F.min(F.when(F.col("key.kind") == "same", 0).otherwise(1)).cast("long").alias("distance")))
     return found.select("account", "ucc", "suggestion", "distance", "n_rows",
                         F.count(F.lit(1)).over(Window.partitionBy("account", "ucc")).alias("n_suggestions"))
