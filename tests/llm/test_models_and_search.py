@@ -135,3 +135,13 @@ def test_long_pages_are_compared_in_parts(monkeypatch):
 def test_marked_sections_and_comments_leave_the_rest_of_a_page():
     html = "<article><![foo[bar]]><p>Kept</p><![if IE]><p>too</p><div class='comments-area'>reader</div></article>"
     assert [text for text, _ in main_text.Page(html).blocks] == ["Kept", "too"]
+
+
+def test_texts_are_scored_where_their_last_grams_are_looked_up(spark):
+    texts = spark.createDataFrame([("one two three",), ("one two",)], "text string")
+    filled = language_model.count_grams(texts, 2, 1).groupBy("block").applyInPandas(
+        language_model.fill_block, "block long, bits binary, words binary, n binary, n_words long, n_tokens long")
+    rows, last = language_model.with_levels(texts, filled, 2, 1)
+    assert "ArrowEvalPython" not in rows._jdf.queryExecution().executedPlan().toString()
+    found = language_model.text_levels(last.value, 2, ["one two"], [None])[0]
+    assert found.tolist() == [2, 2, 2, 2, 2, 2, 1]

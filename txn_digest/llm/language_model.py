@@ -152,30 +152,34 @@ class Segment:
         return found
 
 
-def levels_in(segment: Broadcast, order: int) -> Callable[[Column, Column], Column]:
+def text_levels(segment: Segment, order: int, texts: pd.Series, before: pd.Series) -> list[np.ndarray]:
     """One byte for each gram of a text: what earlier segments gave, or else this one."""
+    keys = [np.concatenate(gram_keys(text, order)) for text in texts]
+    # Texts share most of their frequent grams, which have the most levels to probe.
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    found = np.split(segment.levels(distinct)[at], np.cumsum([len(k) for k in keys[:-1]]))
+    return [own if known is None else own | np.frombuffer(known, np.uint8) for own, known in zip(found, before)]
+
+
+def levels_in(segment: Broadcast, order: int) -> Callable[[Column, Column], Column]:
     def probe(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, before in batches:
-            keys = [np.concatenate(gram_keys(text, order)) for text in texts]
-            # Texts share most of their frequent grams, which have the most levels to probe.
-            distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-            found = np.split(segment.value.levels(distinct)[at], np.cumsum([len(k) for k in keys[:-1]]))
-            yield pd.Series([(own if known is None else own | np.frombuffer(known, np.uint8)).tobytes()
-                             for own, known in zip(found, before)])
+            yield pd.Series([own.tobytes() for own in text_levels(segment.value, order, texts, before)])
 
     return F.pandas_udf(probe, "binary")
 
 
-def with_levels(rows: DataFrame, filled: DataFrame, order: int, blocks: int) -> DataFrame:
-    """``rows(text, ...)`` with ``levels``, those of all grams of the text."""
+def with_levels(rows: DataFrame, filled: DataFrame, order: int, blocks: int) -> tuple[DataFrame, Broadcast]:
+    """``rows(text, ...)`` with ``levels``, those of the text's grams in all segments but the
+    last, and the last segment. Whoever scores the texts looks it up in the same step: one
+    more would need a second Python process for each task."""
     rows = rows.withColumn("levels", F.lit(None).cast("binary"))
     for first in range(0, blocks, SEGMENT_BLOCKS):
         part = filled.where(F.col("block").between(first, first + SEGMENT_BLOCKS - 1)).select("block", "bits")
         segment = rows.sparkSession.sparkContext.broadcast(Segment(first, blocks, part.collect()))
-        rows = rows.withColumn("levels", levels_in(segment, order)("text", "levels"))
-        if blocks > SEGMENT_BLOCKS:
-            rows = saved(rows, "levels")
-    return rows
+        if first + SEGMENT_BLOCKS < blocks:
+            rows = saved(rows.withColumn("levels", levels_in(segment, order)("text", "levels")), "levels")
+    return rows, segment
 
 
 def log_probabilities(levels: np.ndarray, n_tokens: int, order: int, base: float) -> np.ndarray:
@@ -227,23 +231,24 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER, frequent:
     common = words.where(F.col("n") > least).toPandas().sort_values("word")  # at most ``frequent`` rows
     table = spark.sparkContext.broadcast((common["word"].to_numpy(np.int64), np.log10(common["n"].to_numpy(float) + 1)))
 
+    leveled, last = with_levels(rows, filled, order, blocks)
+
     def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         known, logs = table.value
-        for texts, levels in batches:
+        for texts, before in batches:
             found = []
-            for text, own in zip(texts, levels):
+            for text, own in zip(texts, text_levels(last.value, order, texts, before)):
                 tokens = gram_keys(text, 1)[0][1:].view(np.int64)
                 at = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
                 there = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
                 rare, n = np.unique(tokens[~there], return_counts=True)
                 found.append((len(tokens), int(there.sum()), float(logs[at[there]].sum()),
-                              log_probabilities(np.frombuffer(own, np.uint8), len(tokens), order, base),
+                              log_probabilities(own, len(tokens), order, base),
                               rare if least else rare[:0], n if least else n[:0]))
             yield pd.DataFrame(found, columns=["n_tokens", "n_known", "logs", "scores", "rare", "n"])
 
     kind = "n_tokens long, n_known long, logs double, scores array<double>, rare array<long>, n array<long>"
-    scored = saved(with_levels(rows, filled, order, blocks)
-                   .withColumn("s", F.pandas_udf(score, kind)("text", "levels"))
+    scored = saved(leveled.withColumn("s", F.pandas_udf(score, kind)("text", "levels"))
                    .select("row", "seen", "s", F.monotonically_increasing_id().alias("at")), "scored")
     sums = scored.where(~F.col("seen")).agg(*[F.sum(F.col("s.scores")[i]) for i in range(len(TRUST))]).first()
     best = max(range(len(TRUST)), key=lambda i: (-np.inf if sums[i] is None else sums[i], i))
