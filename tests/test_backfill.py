@@ -58,3 +58,12 @@ def test_a_rerun_withdraws_messages_that_no_longer_hold(spark, scratch):
     assert _rows(R.weekly_outbox_run(*fewer, scratch, config)) == kept
     assert _rows(R.weekly_outbox_run(t.client_master.limit(0), *args[1:], scratch, config)) == []
     assert _rows(R.read_outbox(spark, scratch, [earlier.run_date])) == before
+
+
+def test_messages_of_a_run_that_was_not_recorded_are_replaced(spark, scratch):
+    t = Tables(spark, data_dir("sf0.001"))
+    args = (t.client_master, t.sip_registrations, t.lumpsum_txns, t.accounts)
+    schedule, out = Schedule(FIRST, LAST), os.path.join(scratch, "stopped")
+    R.weekly_outbox_run(*args, out, RunConfig(as_of=schedule.as_of(5)))
+    resumed = R.backfill(*args, out, schedule, runs_per_job=3)
+    assert _rows(resumed) == _rows(R.backfill(*args, os.path.join(scratch, "full"), schedule))

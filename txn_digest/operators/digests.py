@@ -28,6 +28,7 @@ from .transactions import day_window_slots, master_rows, time_window_slots, with
 ITEM_KEY = ("master_file", "master_row", "txn_file", "txn_row")
 ITEM_COLUMNS = ("run_date", "account", "family", "investor", "email", "scheme", "start_date",
                 "amount") + ITEM_KEY
+SHARE_ROWS = 1_000_000
 DIGEST_COLUMNS = ("account", "run_date", "kind", "investor", "to_address", "n_items", "items",
                   "body", "deliverable")
 
@@ -186,6 +187,25 @@ def rank_by_frequency(counts: DataFrame) -> DataFrame:
                                              F.col("email").asc_nulls_first()], "freq_rank")
 
 
+def account_shares(*transactions: DataFrame) -> DataFrame:
+    """Into how many shares each account's recipients are dealt: one for every
+    ``SHARE_ROWS`` transactions listed. One row per account."""
+    listed = transactions[0].select("account")
+    for table in transactions[1:]:
+        listed = listed.unionByName(table.select("account"))
+    return listed.groupBy("account").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(SHARE_ROWS)).cast("int").alias("shares"))
+
+
+def deal_items(items: DataFrame, shares: DataFrame) -> DataFrame:
+    """Bring the items of each account together in one task, or in several when the account
+    has more than one share. All items of a recipient come together, so grouping them and
+    writing a partition per account and run need no further shuffle."""
+    share = F.pmod(F.hash("investor", "email"), F.col("shares"))
+    return (items.join(F.broadcast(shares), "account").withColumn("share", share).drop("shares")
+            .repartition("account", "share"))
+
+
 def collect_items(items: DataFrame, by_address: bool = True, by_family: bool = False
                   ) -> DataFrame:
     """One row per recipient and run (and family, with ``by_family``) with its
@@ -197,6 +217,8 @@ def collect_items(items: DataFrame, by_address: bool = True, by_family: bool = F
     entry = F.struct(*[F.col(c) for c in ITEM_KEY], "scheme", "start_date", "amount", "email",
                      "family")
     keys = ["run_date", *recipient_keys(by_address)] + (["family"] if by_family else [])
+    if "share" in items.columns:  # a recipient has one share, so this only keeps the items where they are
+        keys.append("share")
     return items.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
 
@@ -284,10 +306,14 @@ def run_items(pairs: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
 
 
 def run_digest_table(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame,
-                     schedule: Schedule, config: RunConfig = RunConfig()) -> DataFrame:
+                     schedule: Schedule, config: RunConfig = RunConfig(),
+                     shares: DataFrame | None = None) -> DataFrame:
     """SIP and lump-sum digests of every run from one join and one grouping;
-    a recipient with both kinds gets one digest of each."""
+    a recipient with both kinds gets one digest of each. With the ``shares`` of
+    :func:`account_shares` the digests come dealt by account."""
     items = run_items(run_pairs(clients, sips, lumpsums, schedule, config), config)
+    if shares is not None:
+        items = deal_items(items, shares)
     return group_digests(items, template=config.template, by_family=True)
 
 

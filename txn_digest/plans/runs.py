@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ..config import CONTENT_TYPE, LUMPSUM_SUBJECT, SIP_SUBJECT, RunConfig, Schedule
 from ..functions.text import message_id
-from ..operators.digests import lumpsum_digests, run_digest_table, sip_digests
+from ..operators.digests import account_shares, lumpsum_digests, run_digest_table, sip_digests
 
 OUTBOX_SCHEMA = T.StructType([
     T.StructField("account", T.StringType()),
@@ -51,14 +51,15 @@ def union_messages(*digests: DataFrame) -> DataFrame:
 
 
 def run_digests(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, schedule: Schedule,
-                config: RunConfig = RunConfig()) -> DataFrame:
+                config: RunConfig = RunConfig(), shares: DataFrame | None = None) -> DataFrame:
     """SIP and lump-sum digests of every run in ``schedule``.
 
-    By default both kinds share one join to the master and one grouping; in
-    compatibility mode each kind runs its own plan, as their rules differ.
+    By default both kinds share one join to the master and one grouping, and with ``shares``
+    the digests come dealt by account; in compatibility mode each kind runs its
+    own plan, as their rules differ.
     """
     if not config.compat:
-        return run_digest_table(clients, sips, lumpsums, schedule, config)
+        return run_digest_table(clients, sips, lumpsums, schedule, config, shares)
     return union_messages(sip_digests(clients, sips, schedule, config, compat=True),
                           lumpsum_digests(clients, lumpsums, schedule, config, compat=True))
 
@@ -87,7 +88,7 @@ def build_envelope(digests: DataFrame, accounts: DataFrame, subject: str | None
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_date"),
-                      run_dates=(), **within: str) -> None:
+                      run_dates=(), dealt: bool = False, **within: str) -> None:
     """Write ``df`` replacing only the partitions it holds and those of ``run_dates``.
 
     A partition that an earlier attempt at one of these runs wrote and ``df`` lacks is
@@ -99,7 +100,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_da
     The ``rebalance`` hint shuffles rows by the partition columns so each
     output partition is written by few tasks (few files), while AQE splits
     a partition that is too large, such as one big account's week, over
-    several tasks and packs small ones together.
+    several tasks and packs small ones together. Rows that come ``dealt`` by account
+    already are written where they are.
+
+    Where these runs have written nothing yet, there is nothing to replace and the
+    partitions are added as they are, which spares the driver a step for each.
     """
     old = _written(df, path, partition_by, run_dates, within) if run_dates else {}
     held = df.persist(StorageLevel.MEMORY_AND_DISK) if old else None  # for its keys, then its rows
@@ -108,8 +113,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_da
             df = held
             for key in df.select(*partition_by).distinct().collect():
                 old.pop(tuple(key), None)
-        (df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        placed = df if dealt else df.hint("rebalance", *partition_by)
+        (placed.sortWithinPartitions(*partition_by)
+         .write.mode("append" if run_dates and held is None else "overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(path))
         for folder in old.values():
             (df.drop(*partition_by).limit(0).coalesce(1).write.mode("overwrite")
@@ -133,11 +140,12 @@ def _written(df: DataFrame, path: str, partition_by, run_dates, within: dict[str
     return {tuple(r[c] for c in partition_by): unquote(r["file"]).rpartition("/")[0] for r in files}
 
 
-def write_outbox(messages: DataFrame, path: str, run_dates=(), series: str = CONFIRMATIONS) -> None:
+def write_outbox(messages: DataFrame, path: str, run_dates=(), series: str = CONFIRMATIONS,
+                 dealt: bool = False) -> None:
     """Write a series of messages of ``run_dates`` into the outbox at ``path``, replacing all
-    that these runs wrote of it before."""
+    that these runs wrote of it before. ``dealt`` is as for :func:`write_partitioned`."""
     write_partitioned(messages.select(*OUTBOX_COLUMNS, F.lit(series).alias("series")), path,
-                      ("account", "run_date", "series"), run_dates, series=series)
+                      ("account", "run_date", "series"), run_dates, dealt, series=series)
 
 
 def read_outbox(spark: SparkSession, path: str, run_dates=None, series: str | None = CONFIRMATIONS) -> DataFrame:
@@ -151,13 +159,19 @@ def read_outbox(spark: SparkSession, path: str, run_dates=None, series: str | No
     return df.select(*OUTBOX_COLUMNS)
 
 
+def _write_runs(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, accounts: DataFrame,
+                out: str, schedule: Schedule, config: RunConfig) -> None:
+    """Compute the messages of a schedule's runs and write them into the outbox at ``out``."""
+    shares = None if config.compat else account_shares(sips, lumpsums)
+    messages = build_envelope(run_digests(clients, sips, lumpsums, schedule, config, shares), accounts)
+    write_outbox(messages, out, schedule.run_dates(), dealt=shares is not None)
+
+
 def weekly_outbox_run(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame,
                       accounts: DataFrame, out: str, config: RunConfig = RunConfig()) -> DataFrame:
     """One run: compute its messages, write them into the outbox at ``out`` and
     return the run's rows as written."""
-    schedule = Schedule.single(config.as_of)
-    messages = build_envelope(run_digests(clients, sips, lumpsums, schedule, config), accounts)
-    write_outbox(messages, out, [config.run_date])
+    _write_runs(clients, sips, lumpsums, accounts, out, Schedule.single(config.as_of), config)
     return read_outbox(accounts.sparkSession, out, [config.run_date])
 
 
@@ -203,8 +217,6 @@ def backfill(clients: DataFrame, sips: DataFrame, lumpsums: DataFrame, accounts:
         if stop_after is not None and i >= stop_after:
             break
         part = Schedule(schedule.as_of(batch[0]), schedule.as_of(batch[-1]), schedule.every_days)
-        messages = build_envelope(run_digests(clients, sips, lumpsums, part, config), accounts)
-        dates = [schedule.as_of(k).date() for k in batch]
-        write_outbox(messages, out, dates)
-        _record_runs(spark, out, dates)
+        _write_runs(clients, sips, lumpsums, accounts, out, part, config)
+        _record_runs(spark, out, part.run_dates())
     return read_outbox(spark, out, schedule.run_dates())
