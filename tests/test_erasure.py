@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,12 @@ def test_a_shared_message_keeps_the_others_items_and_nothing_else_is_written(spa
     assert listed(store.read("outbox")) == again
 
 
+def test_stored_runs_are_packed_tightly(spark, scratch):
+    erasure.store_runs(Small(prepare(spark)), scratch, RUNS)
+    data = [name for name in files(scratch) if "account=" in name]
+    assert {pq.read_metadata(name).row_group(0).column(0).compression for name in data} == {"ZSTD"}
+
+
 @pytest.mark.parametrize("stop_at", ["outbox", "lumpsum_snapshot"])
 def test_a_stopped_erasure_is_finished_by_the_next(spark, scratch, monkeypatch, stop_at):
     tables = Small(prepare(spark))

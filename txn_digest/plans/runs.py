@@ -97,11 +97,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_da
     cut short is made good by the next. There is at most one such partition per
     account and run.
 
-    The ``rebalance`` hint shuffles rows by the partition columns so each
+    The ``rebalance`` hint shuffles rows by the first partition column so each
     output partition is written by few tasks (few files), while AQE splits
-    a partition that is too large, such as one big account's week, over
-    several tasks and packs small ones together. Rows that come ``dealt`` by account
-    already are written where they are.
+    what is too large for one task, such as a big account, over several tasks
+    and packs small ones together. A client's rows of all runs stay side by side, which
+    compresses better than dealing them by run as well. Rows that come ``dealt`` in this
+    way already are written where they are.
 
     Where these runs have written nothing yet, there is nothing to replace and the
     partitions are added as they are, which spares the driver a step for each.
@@ -113,10 +114,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("account", "run_da
             df = held
             for key in df.select(*partition_by).distinct().collect():
                 old.pop(tuple(key), None)
-        placed = df if dealt else df.hint("rebalance", *partition_by)
+        placed = df if dealt else df.hint("rebalance", partition_by[0])
         (placed.sortWithinPartitions(*partition_by)
          .write.mode("append" if run_dates and held is None else "overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+         .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
          .partitionBy(*partition_by).parquet(path))
         for folder in old.values():
             (df.drop(*partition_by).limit(0).coalesce(1).write.mode("overwrite")
